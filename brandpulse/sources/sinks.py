@@ -56,6 +56,19 @@ def merge_by_key(batch: DataFrame, table: str, version: int, keys: list[str],
     return target
 
 
+def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+               fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and return the stored table.
+
+    Reading the written table back also cuts the lineage of long plans.
+    """
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return df.sparkSession.read.format(fmt).load(path)
+
+
 def dedup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop repeated keys within one load (a key appearing twice keeps one row)."""
     return df.dropDuplicates(keys)
