@@ -15,8 +15,13 @@ def sentiment_by_product(scored: DataFrame, product: str = "product",
                          prediction: str = "prediction") -> DataFrame:
     """Mentions per product and class, and each class's share of the product."""
     counts = scored.groupBy(product, prediction).agg(F.count(F.lit(1)).alias("mentions"))
-    total = F.sum("mentions").over(Window.partitionBy(product))
-    return counts.withColumn("share", F.col("mentions") / total)
+    return with_shares(counts, product, "mentions")
+
+
+def with_shares(counts: DataFrame, group: str, count: str) -> DataFrame:
+    """Add ``share``: each row's ``count`` over the total of its ``group``."""
+    total = F.sum(count).over(Window.partitionBy(group))
+    return counts.withColumn("share", F.col(count) / total)
 
 
 def sentiment_by_day(scored: DataFrame) -> DataFrame:
