@@ -71,6 +71,6 @@ def stream_message_dedup(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedup_cards(spark: SparkSession, base: str) -> DataFrame:
     """Tweet cards of streamed pages without tweets already seen within 7 days."""
     sink, checkpoint = _locations(spark, "card_dedup", base)
-    pages = jobs.file_stream(spark, base, "timeline_pages.parquet", jobs.PAGE_SCHEMA)
+    pages = jobs.file_stream(spark, base, "timeline_pages*.parquet", jobs.PAGE_SCHEMA)
     jobs.append_to_files(jobs.dedup_cards(parse_cards(pages)), sink, checkpoint)
     return spark.read.parquet(sink)

@@ -58,7 +58,7 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str,
     return reader.load()
 
 
-def topic_stream(spark: SparkSession, folder: str, glob: str = "topic_records.parquet") -> DataFrame:
+def topic_stream(spark: SparkSession, folder: str, glob: str = "topic_records*.parquet") -> DataFrame:
     return file_stream(spark, folder, glob, KAFKA_SCHEMA)
 
 
