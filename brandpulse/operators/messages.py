@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.functions.text import clean_tweet, normalized_product, parse_day
-from brandpulse.operators.scoring import LinearModel, add_prediction
+from brandpulse.functions.text import clean_forum, clean_tweet, normalized_product, parse_day
+from brandpulse.operators.scoring import LinearModel, add_prediction, predict_cleaned
 from brandpulse.sources.topics import KEY_COLUMNS, REDDITS, TWEETS, decode_forum, decode_tweets
 
 TWEET_COLUMNS = KEY_COLUMNS + ["product", "text", "prediction"]
@@ -42,13 +42,19 @@ def score_forum_records(records: DataFrame, model: LinearModel, keep: list[str]
 
 def scored_mentions(records: DataFrame, model: LinearModel,
                     keep: list[str] | None = None) -> DataFrame:
-    """Both topics scored, as ``product`` (normalized, blank dropped) and ``prediction``."""
+    """Both topics scored, as ``product`` (normalized, blank dropped) and ``prediction``.
+
+    A tweet message's fields are a subset of a forum message's, so both topics
+    are decoded with the forum schema in a single pass over the log, and each
+    record is cleaned with its own topic's profile.
+    """
     keep = keep if keep is not None else []
-    tweets = score_tweet_records(records, model, keep).select(*keep, "product", "prediction")
-    forum = score_forum_records(records, model, keep).select(*keep, "product", "prediction")
-    both = tweets.unionByName(forum)
-    return (both.withColumn("product", normalized_product("product"))
-            .where(F.col("product").isNotNull()))
+    both = records.where(F.col("topic").isin(TWEETS, REDDITS))
+    decoded = decode_forum(both, list(dict.fromkeys(keep + ["topic"])))
+    decoded = decoded.withColumn("product", normalized_product("product")) \
+        .where(F.col("product").isNotNull())
+    cleaned = F.when(F.col("topic") == TWEETS, clean_tweet("text")).otherwise(clean_forum("text"))
+    return predict_cleaned(decoded, model, cleaned).select(*keep, "product", "prediction")
 
 
 def scored_forum_days(records: DataFrame, model: LinearModel) -> DataFrame:

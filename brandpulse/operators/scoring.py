@@ -125,8 +125,15 @@ def add_prediction(df: DataFrame, model: LinearModel, text: str, profile: str,
 
     With ``with_margins`` the margins, softmax probabilities and the index are kept.
     """
-    tokens = split_spaces(clean(F.col(text), profile))
-    out = df.withColumn("__margins", model.margins(tokens))
+    return predict_cleaned(df, model, clean(F.col(text), profile), prediction, with_margins)
+
+
+def predict_cleaned(df: DataFrame, model: LinearModel, cleaned: Column,
+                    prediction: str = "prediction", with_margins: bool = False) -> DataFrame:
+    """Add the predicted class name for already cleaned text split on single spaces."""
+    # Tokens are computed once and shared by the per-class folds.
+    out = df.withColumn("__tokens", split_spaces(cleaned))
+    out = out.withColumn("__margins", model.margins(F.col("__tokens"))).drop("__tokens")
     out = out.withColumn("__index", argmax(F.col("__margins")))
     out = out.withColumn(prediction, model.class_name(F.col("__index")))
     if with_margins:

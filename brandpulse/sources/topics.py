@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brandpulse.functions.text import parse_day
+from brandpulse.sources.tables import spread
 
 TWEETS = "tweets"
 REDDITS = "reddits"
@@ -64,7 +65,7 @@ def read_topic(spark: SparkSession, source: str, topic: str | None = None,
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load()
-    df = spark.read.format(fmt).options(**(options or {})).load(source)
+    df = spread(spark.read.format(fmt).options(**(options or {})).load(source))
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df
@@ -76,12 +77,16 @@ def payload_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+def _decoded(records: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
+    """Parse each payload once into a struct column, then expand its fields."""
+    parsed = records.select(*keep, F.from_json(payload_text(), schema, JSON_OPTIONS).alias("__msg"))
+    return parsed.select(*keep, *[F.col("__msg")[f.name].alias(f.name) for f in schema])
+
+
 def decode_tweets(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``product`` and ``text`` of each tweets-topic record; bad rows stay as nulls."""
     keep = keep if keep is not None else KEY_COLUMNS
-    data = F.from_json(payload_text(), TWEET_MESSAGE, JSON_OPTIONS)
-    return records.select(*keep, data.getField("product").alias("product"),
-                          data.getField("text").alias("text"))
+    return _decoded(records, keep, TWEET_MESSAGE)
 
 
 def decode_forum(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -91,8 +96,7 @@ def decode_forum(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     that is not JSON nulls all five fields.
     """
     keep = keep if keep is not None else KEY_COLUMNS
-    data = F.from_json(payload_text(), FORUM_MESSAGE, JSON_OPTIONS)
-    return records.select(*keep, *[data.getField(f.name).alias(f.name) for f in FORUM_MESSAGE])
+    return _decoded(records, keep, FORUM_MESSAGE)
 
 
 def message_errors(records: DataFrame) -> DataFrame:

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from brandpulse.operators.messages import score_forum_records, score_tweet_records
+from brandpulse.operators.messages import score_forum_records, score_tweet_records, scored_mentions
 from brandpulse.operators.scoring import LinearModel
-from brandpulse.sources.topics import KAFKA_SCHEMA, KEY_COLUMNS
-from brandpulse.functions.text import normalized_product, parse_day
+from brandpulse.functions.text import parse_day
+from brandpulse.sources.topics import KAFKA_SCHEMA
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -111,13 +111,7 @@ def current_values(changelog: DataFrame, keys: list[str]) -> DataFrame:
 
 def scored_products(records: DataFrame, model: LinearModel, keep: list[str]) -> DataFrame:
     """Both topics scored, with the normalized product; blank products dropped."""
-    tweets = score_tweet_records(records, model, keep + KEY_COLUMNS).select(
-        *keep, "product", "prediction")
-    forum = score_forum_records(records, model, keep + KEY_COLUMNS).select(
-        *keep, "product", "prediction")
-    both = tweets.unionByName(forum)
-    return both.withColumn("product", normalized_product("product")) \
-        .where(F.col("product").isNotNull())
+    return scored_mentions(records, model, keep)
 
 
 def product_totals(records: DataFrame, model: LinearModel) -> DataFrame:
