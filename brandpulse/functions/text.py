@@ -126,5 +126,5 @@ def parse_day(text: Column | str) -> Column:
 
 def normalized_product(product: Column | str) -> Column:
     """Product names compared without case and surrounding spaces; blank gives null."""
-    p = F.lower(F.trim(_col(product)))
+    p = F.lower(F.regexp_replace(_col(product), f"^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+$", ""))
     return F.when(p != F.lit(""), p)

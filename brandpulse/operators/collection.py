@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.text import UNICODE_SPACE, is_relevant, utc_day_string
+from brandpulse.session import checkpoint_root
 
 DEFAULT_COMMUNITY = "gadgets"
 DEFAULT_POST_LIMIT = 10
@@ -85,7 +86,10 @@ def collect_mentions(requests: DataFrame, posts: DataFrame, comments: DataFrame)
     entries = request_entries(requests)
     max_limit = entries.agg(F.max("post_limit")).first()[0] or 0
     top = limit_per_entry(keyword_matches(entries, posts), max_limit)
-    kept = top.where(is_relevant("title"))
+    # The kept posts (at most the summed post limits) feed both the post rows and
+    # the comment lookup; checkpointing them computes the ranking once.
+    checkpoint_root(requests.sparkSession)
+    kept = top.where(is_relevant("title")).checkpoint(eager=True)
     kept_posts = kept.select(
         "request_id", "position", F.col("entry").alias("community"), F.lit("post").alias("kind"),
         F.col("post_id").alias("item_id"), "post_id", F.col("keyword").alias("product"),

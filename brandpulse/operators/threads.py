@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.session import checkpoint_root
+from brandpulse.session import checkpoint_root, scratch_location
+from brandpulse.sources.sinks import save_table
 
 OPEN, DONE, ORPHAN = 0, 1, 2
 
@@ -99,11 +100,13 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
     """Direct replies and all descendants of every comment.
 
     Links to absent comments are ignored, so such comments start trees of
-    their own. Levels come from pointer jumping over the comment forest; sums
-    then flow from the deepest level up, one level per round. Comments on a
-    parent cycle get their direct replies and the descendants below the cycle.
+    their own. Levels come from pointer jumping over the comment forest and are
+    written once, partitioned by level, so each bottom-up round reads only its
+    own level; each round appends its sums to a result table. Comments on a
+    parent cycle get their direct replies as both counts.
     Returns ``comment_id, replies, descendants``.
     """
+    spark = comments.sparkSession
     ids = comments.select(F.col("comment_id").alias("pid"))
     linked = (comments.select("comment_id", _parent_comment().alias("pid"))
               .join(ids.withColumn("present", F.lit(True)), "pid", "left")
@@ -115,33 +118,33 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNull(), F.lit("t3_forest"))
          .otherwise(F.concat(F.lit("t1_"), F.col("parent"))).alias("parent_id"))
     levels = resolve_depth(as_threads).select("comment_id", "depth")
-    nodes = _checkpoint(linked.join(levels, "comment_id"))
+    run = scratch_location(spark, "subtree_sizes")
+    nodes = save_table(linked.join(levels, "comment_id"), f"{run}/nodes", partition_by=["depth"])
     max_level = nodes.agg(F.max("depth")).first()[0]
-    result = None
+    result = f"{run}/sizes"
     below = None
-    if max_level is not None:
-        for level in range(max_level, 0, -1):
-            here = nodes.where(F.col("depth") == level).select("comment_id", "parent")
-            if below is not None:
-                sums = (below.groupBy(F.col("parent").alias("comment_id"))
-                        .agg(F.count(F.lit(1)).alias("replies"),
-                             F.sum(F.col("descendants") + 1).alias("descendants")))
-                here = here.join(sums, "comment_id", "left")
-            else:
-                here = here.withColumn("replies", F.lit(None)).withColumn("descendants", F.lit(None))
-            here = _checkpoint(here.select(
-                "comment_id", "parent",
-                F.coalesce(F.col("replies").cast("bigint"), F.lit(0).cast("bigint")).alias("replies"),
-                F.coalesce(F.col("descendants").cast("bigint"), F.lit(0).cast("bigint"))
-                 .alias("descendants")))
-            out = here.select("comment_id", "replies", "descendants")
-            result = out if result is None else result.unionByName(out)
-            below = here
+    for level in range(max_level or 0, 0, -1):
+        here = nodes.where(F.col("depth") == level).select("comment_id", "parent")
+        if below is not None:
+            sums = (below.groupBy(F.col("parent").alias("comment_id"))
+                    .agg(F.count(F.lit(1)).alias("replies"),
+                         F.sum(F.col("descendants") + 1).alias("descendants")))
+            here = here.join(sums, "comment_id", "left")
+        else:
+            here = here.withColumn("replies", F.lit(None)).withColumn("descendants", F.lit(None))
+        here = _checkpoint(here.select(
+            "comment_id", "parent",
+            F.coalesce(F.col("replies").cast("bigint"), F.lit(0).cast("bigint")).alias("replies"),
+            F.coalesce(F.col("descendants").cast("bigint"), F.lit(0).cast("bigint"))
+             .alias("descendants")))
+        here.select("comment_id", "replies", "descendants").write.mode("append").parquet(result)
+        below = here
     # Comments on or under a parent cycle have no level.
-    cyc = nodes.where(F.col("depth").isNull()).select("comment_id", "parent")
+    cyc = nodes.where(F.col("depth").isNull()).select("comment_id")
     direct = linked.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("comment_id")) \
         .agg(F.count(F.lit(1)).alias("replies"))
     cyc = cyc.join(direct, "comment_id", "left").select(
         "comment_id", F.coalesce("replies", F.lit(0)).cast("bigint").alias("replies"),
         F.coalesce("replies", F.lit(0)).cast("bigint").alias("descendants"))
-    return cyc if result is None else result.unionByName(cyc)
+    cyc.write.mode("append").parquet(result)
+    return spark.read.parquet(result)

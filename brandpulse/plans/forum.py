@@ -24,18 +24,27 @@ from brandpulse.sources.topics import REDDITS, publish, to_message
 CLASS_COLUMNS = ["Negative", "Positive", "Neutral", "Irrelevant"]
 
 
-def _posts(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.latest_posts(read_table(spark, base, "forum_posts"))
+POST_COLUMNS = ["community", "title", "selftext", "author", "score", "created_utc"]
+COMMENT_COLUMNS = ["post_id", "parent_id", "body", "author", "score", "created_utc"]
 
 
-def _comments(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.latest_comments(read_table(spark, base, "forum_comments"))
+def _posts(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest fetch of every post with only ``columns``, so unread text is never scanned."""
+    cols = ["post_id", "fetched_at"] + [c for c in (columns or POST_COLUMNS) if c != "post_id"]
+    return snapshots.latest_posts(read_table(spark, base, "forum_posts").select(*cols))
 
 
-def _comments_with_community(spark: SparkSession, base: str) -> DataFrame:
+def _comments(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest fetch of every comment with only ``columns``."""
+    cols = ["comment_id", "fetched_at"] + [c for c in (columns or COMMENT_COLUMNS) if c != "comment_id"]
+    return snapshots.latest_comments(read_table(spark, base, "forum_comments").select(*cols))
+
+
+def _comments_with_community(spark: SparkSession, base: str,
+                             columns: list[str] | None = None) -> DataFrame:
     """Latest comments with the lower-cased community of their post's latest fetch."""
-    posts = _posts(spark, base).select("post_id", F.lower("community").alias("community"))
-    return _comments(spark, base).join(posts, "post_id")
+    posts = _posts(spark, base, ["community"]).select("post_id", F.lower("community").alias("community"))
+    return _comments(spark, base, columns).join(posts, "post_id")
 
 
 def latest_post_snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -56,9 +65,10 @@ def latest_comment_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 def forum_utc_days(spark: SparkSession, base: str) -> DataFrame:
     """UTC creation day of every post and comment, independent of the session zone."""
-    posts = _posts(spark, base).select(F.lit("post").alias("kind"), F.col("post_id").alias("item_id"),
+    posts = _posts(spark, base, ["created_utc"]).select(
+        F.lit("post").alias("kind"), F.col("post_id").alias("item_id"),
                                        utc_day_string("created_utc").alias("created"))
-    comments = _comments(spark, base).select(F.lit("comment").alias("kind"),
+    comments = _comments(spark, base, ["created_utc"]).select(F.lit("comment").alias("kind"),
                                              F.col("comment_id").alias("item_id"),
                                              utc_day_string("created_utc").alias("created"))
     return posts.unionByName(comments)
@@ -66,7 +76,7 @@ def forum_utc_days(spark: SparkSession, base: str) -> DataFrame:
 
 def relevance_filter(spark: SparkSession, base: str) -> DataFrame:
     """Whether the collector would keep each comment (no link, emoji, GIF or deletion)."""
-    return _comments(spark, base).select("comment_id", is_relevant("body").alias("relevant"))
+    return _comments(spark, base, ["body"]).select("comment_id", is_relevant("body").alias("relevant"))
 
 
 def clean_forum_text(spark: SparkSession, base: str) -> DataFrame:
@@ -77,24 +87,28 @@ def clean_forum_text(spark: SparkSession, base: str) -> DataFrame:
 
 def thread_expand(spark: SparkSession, base: str) -> DataFrame:
     """Every comment whose post was crawled, with the post's community and title."""
-    return threads.thread_expand(_comments(spark, base), _posts(spark, base))
+    return threads.thread_expand(_comments(spark, base, ["post_id", "body", "author", "score"]),
+                                 _posts(spark, base, ["community", "title"]))
 
 
 def top_posts_per_community(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
     """The highest-scored posts of each community over the whole crawl."""
-    return collection.top_posts_per_community(_posts(spark, base), limit)
+    return collection.top_posts_per_community(_posts(spark, base, ["community", "title", "score"]), limit)
 
 
 def keyword_search_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts each watch request's search returns per community entry, before limits."""
     entries = collection.request_entries(read_table(spark, base, "watch_requests"))
-    matches = collection.keyword_matches(entries, _posts(spark, base))
+    matches = collection.keyword_matches(entries, _posts(spark, base, ["community", "title", "score",
+                                                                       "created_utc", "author"]))
     return matches.select("request_id", "position", "post_id", "title", "score", "created_utc")
 
 
 def forum_mentions(spark: SparkSession, base: str) -> DataFrame:
     requests = read_table(spark, base, "watch_requests")
-    return collection.collect_mentions(requests, _posts(spark, base), _comments(spark, base))
+    posts = _posts(spark, base, ["community", "title", "score", "created_utc", "author"])
+    comments = _comments(spark, base, ["post_id", "body", "author", "score", "created_utc"])
+    return collection.collect_mentions(requests, posts, comments)
 
 
 def collect_forum_mentions(spark: SparkSession, base: str) -> DataFrame:
@@ -131,9 +145,10 @@ def forum_csv_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scored_items(spark: SparkSession, base: str) -> DataFrame:
-    posts = _posts(spark, base)
+    posts = _posts(spark, base, ["community", "title"])
     post_items = posts.select(F.lower("community").alias("community"), F.col("title").alias("text"))
-    comment_items = _comments_with_community(spark, base).select("community", F.col("body").alias("text"))
+    comment_items = _comments_with_community(spark, base, ["post_id", "body"]).select(
+        "community", F.col("body").alias("text"))
     return add_prediction(post_items.unionByName(comment_items), fixed_model(spark, base), "text", "forum")
 
 
@@ -146,8 +161,8 @@ def community_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def thread_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread, its comments' split across sentiment classes."""
-    posts = _posts(spark, base).select("post_id")
-    comments = _comments(spark, base).join(posts, "post_id", "left_semi")
+    posts = _posts(spark, base, ["post_id"]).select("post_id")
+    comments = _comments(spark, base, ["post_id", "body"]).join(posts, "post_id", "left_semi")
     scored = add_prediction(comments.select("post_id", "body"), fixed_model(spark, base), "body", "forum")
     counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
     out = scored.groupBy("post_id").agg(F.count(F.lit(1)).alias("comments"), *counts)
@@ -156,19 +171,20 @@ def thread_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def author_activity(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
     """The most active commenters per community with comment count and total score."""
-    comments = _comments_with_community(spark, base).where(F.col("author").isNotNull())
+    comments = _comments_with_community(spark, base, ["post_id", "author", "score"]) \
+        .where(F.col("author").isNotNull())
     return activity.top_authors(comments, limit)
 
 
 def author_activity_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Each author's comments grouped into sessions split by 30 minutes of silence."""
-    comments = _comments(spark, base).where(F.col("author").isNotNull())
+    comments = _comments(spark, base, ["author", "created_utc"]).where(F.col("author").isNotNull())
     return activity.activity_sessions(comments)
 
 
 def comment_thread_depth(spark: SparkSession, base: str) -> DataFrame:
     """Depth and root post of every comment, orphans flagged."""
-    comments = _comments(spark, base).select("comment_id", "post_id", "parent_id")
+    comments = _comments(spark, base, ["post_id", "parent_id"]).select("comment_id", "post_id", "parent_id")
     depth = threads.resolve_depth(comments.select("comment_id", "parent_id"))
     return comments.select("comment_id", "post_id").join(depth, "comment_id") \
         .select("comment_id", "post_id", "root_post_id", "depth", "orphan")
@@ -176,12 +192,12 @@ def comment_thread_depth(spark: SparkSession, base: str) -> DataFrame:
 
 def comment_subtree_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Direct replies and replies at any depth of every comment."""
-    return threads.subtree_sizes(_comments(spark, base).select("comment_id", "parent_id"))
+    return threads.subtree_sizes(_comments(spark, base, ["parent_id"]).select("comment_id", "parent_id"))
 
 
 def approx_score_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of comment scores per community."""
-    comments = _comments_with_community(spark, base)
+    comments = _comments_with_community(spark, base, ["post_id", "score"])
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
     return comments.groupBy("community").agg(F.count(F.lit(1)).alias("comments"), q.alias("q")) \
         .select("community", "comments", F.col("q")[0].cast("int").alias("p50"),
@@ -196,7 +212,7 @@ def approx_top_terms(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """
     stop = sorted({w.lower() for w in MODEL_STOP_WORDS} | {""})
     tokens = F.split(clean_forum("body"), " ", -1)
-    terms = _comments(spark, base).select(F.explode(tokens).alias("term")) \
+    terms = _comments(spark, base, ["body"]).select(F.explode(tokens).alias("term")) \
         .where(~F.col("term").isin(stop))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("estimate"))
     return counts.orderBy(F.desc("estimate"), "term").limit(n)
