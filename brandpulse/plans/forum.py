@@ -216,3 +216,13 @@ def approx_top_terms(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
         .where(~F.col("term").isin(stop))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("estimate"))
     return counts.orderBy(F.desc("estimate"), "term").limit(n)
+
+
+def author_sentiment_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per comment author: comments and the share predicted as each class, to spot
+    accounts that are consistently negative or off-topic."""
+    comments = _comments(spark, base, ["author", "body"]).where(F.col("author").isNotNull())
+    scored = add_prediction(comments, fixed_model(spark, base), "body", "forum")
+    shares = [(F.count(F.when(F.col("prediction") == c, 1)) / F.count(F.lit(1))).alias(
+        f"{c.lower()}_share") for c in CLASS_COLUMNS]
+    return scored.groupBy("author").agg(F.count(F.lit(1)).alias("comments"), *shares)

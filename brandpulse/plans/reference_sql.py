@@ -77,16 +77,20 @@ _SCORE = (f"CASE WHEN {_VALID} AND json_type(v, '$.score') IN ('BIGINT', 'UBIGIN
           "AND TRY_CAST(json_extract_string(v, '$.score') AS BIGINT) BETWEEN -2147483648 AND 2147483647 "
           "THEN CAST(json_extract_string(v, '$.score') AS INTEGER) END")
 
-DECODED_TWEETS = f"""
-  SELECT topic, "partition", "offset", {_field('product')} AS product, {_field('text')} AS text
-  FROM (SELECT topic, "partition", "offset", decode(value) AS v FROM topic_records
-        WHERE topic = 'tweets')"""
+def decoded_sql(topic: str, extra: str = "") -> str:
+    """Decoded payload fields of one topic; ``extra`` adds record columns such as the timestamp."""
+    fields = [f"{_field('product')} AS product", f"{_field('text')} AS text"]
+    if topic == "reddits":
+        fields += [f"{_field('author')} AS author", f"{_SCORE} AS score", f"{_field('created')} AS created"]
+    more = f"{extra}, " if extra else ""
+    return f"""
+  SELECT topic, "partition", "offset", {more}{', '.join(fields)}
+  FROM (SELECT topic, "partition", "offset", {more}decode(value) AS v FROM topic_records
+        WHERE topic = '{topic}')"""
+
 
-DECODED_FORUM = f"""
-  SELECT topic, "partition", "offset", {_field('product')} AS product, {_field('text')} AS text,
-         {_field('author')} AS author, {_SCORE} AS score, {_field('created')} AS created
-  FROM (SELECT topic, "partition", "offset", decode(value) AS v FROM topic_records
-        WHERE topic = 'reddits')"""
+DECODED_TWEETS = decoded_sql("tweets")
+DECODED_FORUM = decoded_sql("reddits")
 
 
 def _scored(items: str, key: str, clean: str) -> str:
@@ -119,6 +123,14 @@ SCORED_TWEETS = _scored(
 SCORED_FORUM = _scored(
     f"SELECT *, {clean_forum_sql('text')} AS clean FROM ({DECODED_FORUM})", _KEY, "clean")
 
+SCORED_TWEETS_TS = _scored(
+    f"SELECT topic, \"partition\", \"offset\", \"timestamp\", product, {clean_tweet_sql('text')} AS clean "
+    f"FROM ({decoded_sql('tweets', '\"timestamp\"')})", _KEY, "clean")
+
+SCORED_FORUM_TS = _scored(
+    f"SELECT topic, \"partition\", \"offset\", \"timestamp\", product, {clean_forum_sql('text')} AS clean "
+    f"FROM ({decoded_sql('reddits', '\"timestamp\"')})", _KEY, "clean")
+
 DECODE_TWEET_MESSAGES = DECODED_TWEETS
 DECODE_FORUM_MESSAGES = DECODED_FORUM
 
@@ -402,6 +414,28 @@ EVALUATE_FIXED_MODEL = f"""
   UNION ALL SELECT 'weightedRecall', sum(r * support) / sum(support) FROM f
   UNION ALL SELECT 'weightedF1', sum(f1 * support) / sum(support) FROM f"""
 
+PRODUCT_SHARE_OF_VOICE = f"""
+  WITH m AS (
+    SELECT "timestamp", {norm_product_sql('product')} AS product, prediction FROM ({SCORED_TWEETS_TS})
+    UNION ALL
+    SELECT "timestamp", {norm_product_sql('product')} AS product, prediction FROM ({SCORED_FORUM_TS})),
+  d AS (SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS DATE) AS day,
+               product, count(*) AS mentions, count(*) FILTER (WHERE prediction = 'Negative') AS negative
+        FROM m WHERE product IS NOT NULL GROUP BY ALL)
+  SELECT day, product, mentions, mentions / sum(mentions) OVER (PARTITION BY day) AS share_of_voice,
+         negative / mentions AS negative_share FROM d"""
+
+AUTHOR_SENTIMENT_PROFILE = f"""
+  WITH s AS ({_scored(
+      "SELECT comment_id, author, " + clean_forum_sql('body') + " AS clean FROM (" + _LATEST_COMMENTS
+      + ") WHERE author IS NOT NULL", "comment_id", "clean")})
+  SELECT author, count(*) AS comments,
+         count(*) FILTER (WHERE prediction = 'Negative') / count(*) AS negative_share,
+         count(*) FILTER (WHERE prediction = 'Positive') / count(*) AS positive_share,
+         count(*) FILTER (WHERE prediction = 'Neutral') / count(*) AS neutral_share,
+         count(*) FILTER (WHERE prediction = 'Irrelevant') / count(*) AS irrelevant_share
+  FROM s GROUP BY author"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_tweet_messages": DECODE_TWEET_MESSAGES,
@@ -438,6 +472,8 @@ REFERENCE_SQL = {
     "index_labels": INDEX_LABELS,
     "confusion_matrix_fixed": CONFUSION_MATRIX_FIXED,
     "evaluate_fixed_model": EVALUATE_FIXED_MODEL,
+    "product_share_of_voice": PRODUCT_SHARE_OF_VOICE,
+    "author_sentiment_profile": AUTHOR_SENTIMENT_PROFILE,
 }
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.functions.text import clean_tweet, normalized_product, parse_day
+from brandpulse.functions.text import clean_tweet, normalized_product, parse_day, utc_day
 from brandpulse.operators import reports
 from brandpulse.operators.messages import (
     FORUM_COLUMNS, TWEET_COLUMNS, score_forum_records, score_tweet_records, scored_forum_days,
@@ -175,3 +175,17 @@ def upsert_scored_mentions(spark: SparkSession, base: str) -> DataFrame:
         scored = score_forum_records(batch.select(*records.columns), model).select(*FORUM_COLUMNS)
         path = merge_by_key(scored, table, version, KEY_COLUMNS)
     return spark.read.parquet(path)
+
+
+def product_share_of_voice(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's share of all mentions per UTC day of producer time, with its
+    negative share; both topics, blank products left out."""
+    mentions = scored_mentions(topic_records(spark, base), fixed_model(spark, base), ["timestamp"])
+    daily = mentions.select(utc_day(F.unix_micros("timestamp") / F.lit(1_000_000)).alias("day"),
+                            "product", "prediction") \
+        .groupBy("day", "product").agg(
+            F.count(F.lit(1)).alias("mentions"),
+            F.count(F.when(F.col("prediction") == "Negative", 1)).alias("negative"))
+    shared = reports.with_shares(daily, "day", "mentions")
+    return shared.select("day", "product", "mentions", F.col("share").alias("share_of_voice"),
+                         (F.col("negative") / F.col("mentions")).alias("negative_share"))
