@@ -2,8 +2,8 @@
 
 Each job keeps its checkpoint and sink in stable folders derived from the
 input folder, so running a job again resumes where the last run stopped and
-adds nothing for input already processed. ``STATE_VERSION`` names the layout
-of those folders; it changes whenever a job's state or output schema does.
+adds nothing for input already processed. The folders carry the session's
+layout version, which changes whenever a job's state or output schema does.
 """
 
 from __future__ import annotations
@@ -18,11 +18,8 @@ from brandpulse.session import table_location
 from brandpulse.sources.pages import parse_cards
 from brandpulse.streaming import jobs
 
-STATE_VERSION = "v1"
-
-
 def _locations(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
-    root = table_location(spark, f"stream-{name}-{STATE_VERSION}", base)
+    root = table_location(spark, f"stream-{name}", base)
     return f"{root}/sink", f"{root}/checkpoint"
 
 

@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Names the layout of stored results and stream state; a change of what a job
+# stores or of a stream's plan gets a new version, so old state is never reused.
+LAYOUT_VERSION = "2"
 OUTPUT_CONF = "spark.brandpulse.output.dir"
 
 _local_fallback: dict[str, str] = {}
@@ -74,7 +77,7 @@ def table_location(spark: SparkSession, name: str, source: str) -> str:
     earlier run stored and idempotent writers can skip rows already there.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/tables/{name}-{digest}"
+    return f"{output_root(spark)}/tables/v{LAYOUT_VERSION}/{name}-{digest}"
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
