@@ -44,11 +44,10 @@ class LinearModel:
     def from_table(cls, table: DataFrame, stop_words=MODEL_STOP_WORDS,
                    max_rows: int = MAX_INLINE_WEIGHTS) -> "LinearModel":
         """Collect a weight table after checking that it is small enough to inline."""
-        rows_needed = table.limit(max_rows + 1).count()
-        if rows_needed > max_rows:
+        rows = table.select("class_index", "class_name", "term", "weight").limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
             raise ValueError(f"weight table has more than {max_rows} rows; "
                              "use score_by_join for large vocabularies")
-        rows = table.select("class_index", "class_name", "term", "weight").collect()
         k = max(r.class_index for r in rows) + 1
         names = [None] * k
         intercepts = [0.0] * k
@@ -73,12 +72,19 @@ class LinearModel:
         stop = {w.lower() for w in self.stop_words}
         return {t: w for t, w in self.weights[c].items() if t.lower() not in stop and w != 0.0}
 
-    def margins(self, tokens: Column) -> Column:
-        """Array of class margins for an array-of-strings column of raw tokens.
+    def scored_vocabulary(self) -> list[str]:
+        """Terms with a non-zero weight for some class, stop words left out."""
+        return sorted({t for c in range(self.num_classes) for t in self._scored_terms(c)})
 
-        Stop words are excluded by leaving them out of the weight maps, which
-        is the same as filtering them from the tokens first.
-        """
+    def vocabulary_hits(self, tokens: Column) -> Column:
+        """The tokens that carry weight, in order; one pass over the row's tokens."""
+        vocab = self.scored_vocabulary()
+        if not vocab:
+            return F.array().cast("array<string>")
+        return F.filter(tokens, lambda t: t.isin(vocab))
+
+    def margins_of_hits(self, hits: Column) -> Column:
+        """Class margins from the weighted tokens of a row (see ``vocabulary_hits``)."""
         per_class = []
         for c in range(self.num_classes):
             terms = self._scored_terms(c)
@@ -88,9 +94,17 @@ class LinearModel:
                 continue
             wmap = F.create_map(*[x for t, w in sorted(terms.items())
                                   for x in (F.lit(t), F.lit(float(w)))])
-            per_class.append(F.aggregate(tokens, start, _adder(wmap)))
+            per_class.append(F.aggregate(hits, start, _adder(wmap)))
         return F.array(*per_class)
 
+    def margins(self, tokens: Column) -> Column:
+        """Array of class margins for an array-of-strings column of raw tokens.
+
+        Stop words are excluded by leaving them out of the weight maps, which
+        is the same as filtering them from the tokens first.
+        """
+        return self.margins_of_hits(self.vocabulary_hits(tokens))
+
     def class_name(self, index: Column) -> Column:
         return F.element_at(F.array(*[F.lit(n) for n in self.class_names]), index + 1)
 
@@ -133,7 +147,8 @@ def predict_cleaned(df: DataFrame, model: LinearModel, cleaned: Column,
     """Add the predicted class name for already cleaned text split on single spaces."""
     # Tokens are computed once and shared by the per-class folds.
     out = df.withColumn("__tokens", split_spaces(cleaned))
-    out = out.withColumn("__margins", model.margins(F.col("__tokens"))).drop("__tokens")
+    out = out.withColumn("__hits", model.vocabulary_hits(F.col("__tokens")))
+    out = out.withColumn("__margins", model.margins_of_hits(F.col("__hits"))).drop("__tokens", "__hits")
     out = out.withColumn("__index", argmax(F.col("__margins")))
     out = out.withColumn(prediction, model.class_name(F.col("__index")))
     if with_margins:
