@@ -15,7 +15,7 @@ from brandpulse.operators.messages import (
     scored_mentions)
 from brandpulse.operators.scoring import LinearModel, term_counts, tokens_expr
 from brandpulse.session import scratch_location, table_location
-from brandpulse.sources.sinks import append_new, merge_by_key
+from brandpulse.sources.sinks import append_new_records, merge_records
 from brandpulse.sources.tables import read_table, table_path
 from brandpulse.sources.topics import (
     KEY_COLUMNS, REDDITS, TWEETS, decode_forum, decode_tweets, message_errors, read_topic)
@@ -55,16 +55,16 @@ def score_tweet_topic(spark: SparkSession, base: str) -> DataFrame:
     offsets appends nothing.
     """
     scored = score_tweet_records(topic_records(spark, base, TWEETS), fixed_model(spark, base))
-    stored = append_new(scored.select(*TWEET_COLUMNS),
-                        table_location(spark, "scored_tweets", base), KEY_COLUMNS)
+    stored = append_new_records(scored.select(*TWEET_COLUMNS),
+                                table_location(spark, "scored_tweets", base))
     return stored.select(*TWEET_COLUMNS)
 
 
 def score_forum_topic(spark: SparkSession, base: str) -> DataFrame:
     """Score the reddits topic with the fixed model, keeping the original fields, and store it."""
     scored = score_forum_records(topic_records(spark, base, REDDITS), fixed_model(spark, base))
-    stored = append_new(scored.select(*FORUM_COLUMNS),
-                        table_location(spark, "scored_forum", base), KEY_COLUMNS)
+    stored = append_new_records(scored.select(*FORUM_COLUMNS),
+                                table_location(spark, "scored_forum", base))
     return stored.select(*FORUM_COLUMNS)
 
 
@@ -111,7 +111,7 @@ def count_vectorize(spark: SparkSession, base: str) -> DataFrame:
 def validate_topic_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages a consumer cannot use, with the reason, stored in a quarantine table."""
     rejected = message_errors(topic_records(spark, base))
-    return append_new(rejected, table_location(spark, "quarantine", base), KEY_COLUMNS).select(
+    return append_new_records(rejected, table_location(spark, "quarantine", base)).select(
         *KEY_COLUMNS, "reason", "value_text")
 
 
@@ -170,11 +170,11 @@ def upsert_scored_mentions(spark: SparkSession, base: str) -> DataFrame:
                marked.where(F.col("offset") >= F.col("median")),
                records]
     table = scratch_location(spark, "upsert_scored_mentions")
-    path = None
-    for version, batch in enumerate(batches):
+    merged = None
+    for batch in batches:
         scored = score_forum_records(batch.select(*records.columns), model).select(*FORUM_COLUMNS)
-        path = merge_by_key(scored, table, version, KEY_COLUMNS)
-    return spark.read.parquet(path)
+        merged = merge_records(scored, table)
+    return merged.select(*FORUM_COLUMNS)
 
 
 def product_share_of_voice(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model, topic_records
 from brandpulse.session import scratch_location, table_location
 from brandpulse.sources import files
-from brandpulse.sources.sinks import append_new, read_if_exists, save_table
+from brandpulse.sources.sinks import append_new_records, read_if_exists, save_table
 from brandpulse.sources.tables import read_table
 from brandpulse.sources.topics import KEY_COLUMNS, REDDITS, TWEETS, decode_forum, publish, to_message
 
@@ -215,8 +215,8 @@ def score_forum_with_trained_model(spark: SparkSession, base: str) -> DataFrame:
     model = load_model(spark, base)
     decoded = decode_forum(topic_records(spark, base, REDDITS))
     scored = model.transform(decoded).withColumn("prediction", F.col("predicted_label"))
-    stored = append_new(scored.select(*FORUM_COLUMNS),
-                        table_location(spark, "scored_forum_trained", base), KEY_COLUMNS)
+    stored = append_new_records(scored.select(*FORUM_COLUMNS),
+                                table_location(spark, "scored_forum_trained", base))
     return stored.select(*FORUM_COLUMNS)
 
 

@@ -1,10 +1,11 @@
 """Idempotent table writers.
 
 Parquet has no upsert, so idempotence is built from an anti-join on the key:
-an append stores only keys the table does not hold yet, and a merge writes a
-new version of the table in which incoming rows replace the rows they key.
-Both read only the key columns of the stored table, which the Parquet scan
-prunes to.
+an append stores only keys the table does not hold yet, and a merge replaces
+the stored rows whose key a batch carries. Topic results are stored
+partitioned by topic, topic partition and offset block, so a load touches only
+the blocks its offsets fall in: the append reads keys from those blocks alone,
+and the merge rewrites only those partitions (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandpulse.session import checkpoint_root
+
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     try:
@@ -21,16 +24,32 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         return None
 
 
+OFFSET_BLOCK = 1_000_000
+BLOCK_COLUMNS = ["topic", "partition", "offset_block"]
+
+
+def with_offset_block(df: DataFrame) -> DataFrame:
+    """Add the storage block of each record's offset."""
+    return df.withColumn("offset_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("long"))
+
+
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Append the rows of ``df`` whose key the table at ``path`` lacks; return the table.
 
     Running the same load again appends nothing, so a rerun over the same
-    offsets never duplicates a stored row.
+    offsets never duplicates a stored row. With ``partition_by``, only the
+    stored partitions that the load touches are read for the key check.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path, fmt)
-    fresh = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
+    fresh = df
+    if stored is not None:
+        existing = stored
+        if partition_by:
+            touched = df.select(*partition_by).distinct()
+            existing = stored.join(touched, partition_by, "left_semi")
+        fresh = df.join(existing.select(*keys), keys, "left_anti")
     writer = fresh.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,22 +57,36 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     return spark.read.format(fmt).load(path)
 
 
-def merge_by_key(batch: DataFrame, table: str, version: int, keys: list[str],
-                 fmt: str = "parquet") -> str:
-    """Merge ``batch`` into the versioned table folder ``table``.
+def append_new_records(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """``append_new`` for topic records keyed by (topic, partition, offset), stored by block."""
+    stored = append_new(with_offset_block(df), path, ["topic", "partition", "offset"],
+                        BLOCK_COLUMNS, fmt)
+    return stored.drop("offset_block")
+
 
-    Version ``version - 1`` (if any) is read, its rows whose key appears in the
-    batch are dropped, the batch is added, and the result is written as
-    ``version``. Returns the path of the new version. The batch must hold at
+def merge_records(batch: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Merge a batch of topic records into the table at ``path`` by (topic, partition, offset).
+
+    Stored rows whose key the batch carries are replaced and new keys are
+    added. Only the partitions (topic, partition, offset block) the batch
+    touches are read and overwritten; the merged rows are checkpointed first so
+    the overwrite never reads the files it replaces. The batch must hold at
     most one row per key.
     """
     spark = batch.sparkSession
-    previous = read_if_exists(spark, f"{table}/v{version - 1}", fmt) if version > 0 else None
-    merged = batch if previous is None else (
-        previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-    target = f"{table}/v{version}"
-    merged.write.mode("errorifexists").format(fmt).save(target)
-    return target
+    keys = ["topic", "partition", "offset"]
+    blocked = with_offset_block(batch)
+    stored = read_if_exists(spark, path, fmt)
+    merged = blocked
+    if stored is not None:
+        touched = blocked.select(*BLOCK_COLUMNS).distinct()
+        kept = stored.join(touched, BLOCK_COLUMNS, "left_semi").join(blocked.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(blocked)
+    checkpoint_root(spark)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*BLOCK_COLUMNS).format(fmt).save(path))
+    return spark.read.format(fmt).load(path).drop("offset_block")
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
