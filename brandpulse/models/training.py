@@ -142,13 +142,6 @@ class TrainedModel:
         return spark.createDataFrame(rows, schema)
 
 
-def feature_stages(vocabulary: list[str], profile: str = "training"):
-    cleaner = TextCleaner(inputCol="text", outputCol="clean_text", profile=profile)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="filtered",
-                                                      outputCol="features")
-    return [cleaner, tokenizer(), stop_word_remover(), vectorizer]
-
-
 def train_model(prepared: DataFrame, labels: list[str], profile: str = "training") -> TrainedModel:
     """Fit the vocabulary and the classifier on the training split of ``prepared``."""
     train = prepared.where(F.col("split") == "train")
@@ -163,8 +156,9 @@ def train_model(prepared: DataFrame, labels: list[str], profile: str = "training
         lr_model = lr.fit(vectorizer.transform(docs))
     finally:
         docs.unpersist()
-    stages = feature_stages(vocab, profile)[:-1] + [vectorizer, lr_model, IndexToString(
-        inputCol="prediction", outputCol="predicted_label", labels=labels)]
+    cleaner = TextCleaner(inputCol="text", outputCol="clean_text", profile=profile)
+    stages = [cleaner, tokenizer(), stop_word_remover(), vectorizer, lr_model,
+              IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)]
     return TrainedModel(PipelineModel(stages), labels, vocab)
 
 

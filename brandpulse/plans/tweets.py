@@ -11,6 +11,7 @@ from brandpulse.operators import cards as card_ops
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model
 from brandpulse.session import scratch_location
+from brandpulse.sources import files
 from brandpulse.sources.pages import parse_cards, parse_profiles
 from brandpulse.sources.sinks import save_table
 from brandpulse.sources.tables import read_table
@@ -159,3 +160,9 @@ def publish_timeline_tweets(spark: SparkSession, base: str, product: str | None
     stored = save_table(messages, scratch_location(spark, "tweet_messages"))
     publish(stored, scratch_location(spark, "tweets_topic"), TWEETS)
     return stored
+
+
+def tweet_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """The tweet table with author details exported as a headered CSV and read back."""
+    enriched = card_ops.enrich_authors(_tweets(spark, base), _profiles(spark, base))
+    return files.tweet_csv_export(enriched, scratch_location(spark, "tweet_csv"), details=True)

@@ -86,3 +86,40 @@ def write_labelled_sets(labelled: DataFrame, path: str) -> dict[str, str]:
 def read_labelled_set(spark: SparkSession, path: str) -> DataFrame:
     """A headerless labelled CSV read with the declared names Id, Product, Label, Text."""
     return read_csv(spark, path, LABELLED_COLUMNS, header=False)
+
+
+# Export headers of the tweet table, in order; the last three only with author details.
+TWEET_CSV_COLUMNS = [
+    ("Name", "user"), ("Handle", "handle"), ("Timestamp", "date_time"), ("Verified", "verified"),
+    ("Content", "content"), ("Comments", "reply_cnt"), ("Retweets", "retweet_cnt"),
+    ("Likes", "like_cnt"), ("Analytics", "analytics_cnt"), ("Tags", "tags"), ("Mentions", "mentions"),
+    ("Emojis", "emojis"), ("Profile Image", "profile_img"), ("Tweet Link", "tweet_link"),
+    ("Tweet ID", "tweet_id"),
+]
+TWEET_DETAIL_COLUMNS = [("Tweeter ID", "user_id"), ("Following", "following_cnt"),
+                        ("Followers", "followers_cnt")]
+
+
+def tweet_csv_frame(tweets: DataFrame, details: bool = False) -> DataFrame:
+    """The tweet table as export columns: arrays as JSON, ids prefixed, a missing user id null."""
+    cols = []
+    for header, source in TWEET_CSV_COLUMNS + (TWEET_DETAIL_COLUMNS if details else []):
+        c = F.col(source)
+        if source in ("tags", "mentions", "emojis"):
+            c = F.to_json(c)
+        elif source == "tweet_id":
+            c = F.concat(F.lit("tweet_id:"), c)
+        elif source == "user_id":
+            c = F.concat(F.lit("user_id:"), c)
+        elif source == "verified":
+            c = c.cast("string")
+        cols.append(c.alias(header))
+    return tweets.select(*cols)
+
+
+def tweet_csv_export(tweets: DataFrame, path: str, details: bool = False) -> DataFrame:
+    """Write the tweet table as a headered CSV folder at ``path`` and read it back."""
+    frame = tweet_csv_frame(tweets, details)
+    write_csv(frame, path, header=True)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in frame.columns])
+    return read_csv(tweets.sparkSession, path, schema, header=True)

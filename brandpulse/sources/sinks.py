@@ -100,12 +100,3 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.format(fmt).load(path)
-
-
-def dedup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop repeated keys within one load (a key appearing twice keeps one row)."""
-    return df.dropDuplicates(keys)
-
-
-def with_run_columns(df: DataFrame, **values) -> DataFrame:
-    return df.select("*", *[F.lit(v).alias(k) for k, v in values.items()])

@@ -129,3 +129,15 @@ def test_card_stream_dedup_rules(spark, sf001, tmp_path):
         times.sort()
         assert all(b - a >= week for a, b in zip(times, times[1:]))
     assert sum(1 for r in out if not r.tweet_id) == sum(1 for c in cards if not c.tweet_id)
+
+
+def test_tweet_csv_export_round_trips(spark, sf001):
+    from brandpulse.operators import cards as card_ops
+    from brandpulse.sources.files import tweet_csv_frame
+    enriched = card_ops.enrich_authors(tweets._tweets(spark, sf001), tweets._profiles(spark, sf001))
+    want = tweet_csv_frame(enriched, details=True)
+    back = tweets.tweet_csv_export(spark, sf001)
+    assert back.columns == want.columns and len(back.columns) == 18
+    assert _bag(back, back.columns) == _bag(want, want.columns)
+    row = back.first()
+    assert row["Tweet ID"].startswith("tweet_id:") and json.loads(row["Tags"]) is not None
