@@ -18,7 +18,8 @@ from brandpulse.session import scratch_location, table_location
 from brandpulse.sources.sinks import append_new_records, merge_records
 from brandpulse.sources.tables import read_table, table_path
 from brandpulse.sources.topics import (
-    KEY_COLUMNS, REDDITS, TWEETS, decode_forum, decode_tweets, message_errors, read_topic)
+    KEY_COLUMNS, REDDITS, TWEETS, decode_forum, decode_tweets, message_errors, payload_text,
+    read_topic)
 
 LOOKUP_PRODUCT = "Nimbus X2"
 
@@ -123,7 +124,7 @@ def duplicate_topic_messages(spark: SparkSession, base: str) -> DataFrame:
                    F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
                    F.max("timestamp").alias("last_timestamp"))
               .where(F.col("copies") >= 2))
-    return groups.select("topic", F.col("value").cast("string").alias("value_text"), "copies",
+    return groups.select("topic", payload_text("value").alias("value_text"), "copies",
                          F.col("first.partition").alias("first_partition"),
                          F.col("first.offset").alias("first_offset"),
                          F.col("first.timestamp").alias("first_timestamp"), "last_timestamp")

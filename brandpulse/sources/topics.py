@@ -72,9 +72,9 @@ def read_topic(spark: SparkSession, source: str, topic: str | None = None,
 
 
 def payload_text(value: Column | str = "value") -> Column:
-    """The payload bytes read as UTF-8 text."""
+    """The payload bytes read as UTF-8 text; invalid byte sequences become U+FFFD."""
     c = F.col(value) if isinstance(value, str) else value
-    return c.cast("string")
+    return F.make_valid_utf8(c.cast("string"))
 
 
 def _decoded(records: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:

@@ -104,3 +104,14 @@ def test_scoring_plan_has_no_shuffle_or_python(spark, sf001):
     # Only the round-robin spread of a one-file scan may appear; no operator needs a shuffle.
     assert "ENSURE_REQUIREMENTS" not in plan and "hashpartitioning" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_invalid_utf8_is_replaced(spark):
+    # Made-up payloads with bytes that are not UTF-8.
+    rows = [(None, b'{"product": "a\xff", "text": "b"}', "tweets", 0, 0, T0, 0),
+            (None, b"\xff\xfe", "tweets", 0, 1, T0, 0)]
+    df = spark.createDataFrame(rows, KAFKA_SCHEMA)
+    decoded = {r.offset: (r.product, r.text) for r in decode_tweets(df).collect()}
+    assert decoded == {0: ("a�", "b"), 1: (None, None)}
+    errors = {r.offset: (r.reason, r.value_text) for r in message_errors(df).collect()}
+    assert errors == {1: ("bad_json", "��")}
