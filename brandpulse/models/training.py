@@ -146,16 +146,22 @@ def train_model(prepared: DataFrame, labels: list[str], profile: str = "training
     """Fit the vocabulary and the classifier on the training split of ``prepared``."""
     train = prepared.where(F.col("split") == "train")
     docs = tokenize(train).select("filtered", "label_index").persist(StorageLevel.MEMORY_AND_DISK)
+    features = None
     try:
         vocab = [r.term for r in fit_vocabulary(docs).orderBy("term_index").collect()]
         vectorizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="filtered",
                                                           outputCol="features")
+        # The optimizer passes over the count vectors many times; keep them.
+        features = vectorizer.transform(docs).select("features", "label_index") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=MAX_ITER,
                                 regParam=0.0, elasticNetParam=0.0, tol=TOLERANCE,
                                 fitIntercept=True, standardization=True, family="multinomial")
-        lr_model = lr.fit(vectorizer.transform(docs))
+        lr_model = lr.fit(features)
     finally:
         docs.unpersist()
+        if features is not None:
+            features.unpersist()
     cleaner = TextCleaner(inputCol="text", outputCol="clean_text", profile=profile)
     stages = [cleaner, tokenizer(), stop_word_remover(), vectorizer, lr_model,
               IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)]
