@@ -19,6 +19,8 @@ from brandpulse.sources.topics import TWEETS, publish, to_message
 
 SELECTORS = ("user:@techguru", "hashtag:nimbus", "query:nimbus x2")
 TOP_K = 5
+# Tweets a timeline collection aims for per selector.
+TWEET_QUOTA = 50
 
 
 def _cards(spark: SparkSession, base: str) -> DataFrame:
@@ -166,3 +168,18 @@ def tweet_csv_export(spark: SparkSession, base: str) -> DataFrame:
     """The tweet table with author details exported as a headered CSV and read back."""
     enriched = card_ops.enrich_authors(_tweets(spark, base), _profiles(spark, base))
     return files.tweet_csv_export(enriched, scratch_location(spark, "tweet_csv"), details=True)
+
+
+def timeline_collection_status(spark: SparkSession, base: str, selectors=SELECTORS,
+                               quota: int = TWEET_QUOTA) -> DataFrame:
+    """Per timeline selector: tweets collected and whether the quota was reached.
+
+    Every selector gets a row, also one that matched nothing.
+    """
+    wanted = spark.createDataFrame([(s,) for s in selectors], "selector string")
+    counts = timeline_select(spark, base, selectors).groupBy("selector").agg(
+        F.count(F.lit(1)).alias("tweets"))
+    return wanted.join(counts, "selector", "left").select(
+        "selector", F.coalesce("tweets", F.lit(0)).cast("bigint").alias("tweets"),
+        (F.coalesce("tweets", F.lit(0)) >= quota).alias("reached_quota"),
+        F.lit(quota).alias("quota"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -141,3 +141,11 @@ def test_tweet_csv_export_round_trips(spark, sf001):
     assert _bag(back, back.columns) == _bag(want, want.columns)
     row = back.first()
     assert row["Tweet ID"].startswith("tweet_id:") and json.loads(row["Tags"]) is not None
+
+
+def test_timeline_collection_status(spark, sf001):
+    selected = Counter(r.selector for r in tweets.timeline_select(spark, sf001).collect())
+    got = {r.selector: (r.tweets, r.reached_quota) for r in
+           tweets.timeline_collection_status(spark, sf001, ("user:@techguru", "query:no such words")).collect()}
+    assert got == {"user:@techguru": (selected["user:@techguru"], selected["user:@techguru"] >= 50),
+                   "query:no such words": (0, False)}
