@@ -105,3 +105,21 @@ def test_dedup_matches_brute_force(spark, sf001):
     want = sorted((v[1], v[2], counts[k]) for k, v in best.items())
     got = sorted((r.page_id, r.position, r.sightings) for r in card_ops.first_sightings(parsed).collect())
     assert got == want
+
+
+def test_odd_markup(spark):
+    # Made-up markup: entities, upper-case tags, an unclosed span, an emoji image
+    # without alt text, a numeric character reference and a nested article.
+    page = ('<ARTICLE data-testid="tweet"><div data-testid="User-Name"><span>Ann &amp; Co'
+            '<span>@ann</div><a href="/ann/status/5?x=1&amp;y=2"><time datetime="2024-02-01T00:00:00Z">'
+            '</time></a><div data-testid="tweetText"><span>caf&eacute; &#128512;</span>'
+            '<img src="/emoji/a.svg"><a href="/hashtag/Z?src=hashtag_click">#Z</a></div>'
+            '<article data-testid="tweet"><span>@inner</span></article></ARTICLE>')
+    df = spark.createDataFrame([(9, "http://h.test/p", F1, page)],
+                               "page_id long, url string, fetched_at timestamp, html string")
+    cards = {r.position: r for r in parse_cards(df).collect()}
+    outer, inner = cards[1], cards[2]
+    assert outer.user == "Ann & Co@ann" and outer.handle == "Ann & Co@ann"
+    assert outer.content == "café \U0001F600#Z" and outer.emojis == [""] and outer.tags == ["#Z"]
+    assert (outer.tweet_link, outer.tweet_id) == ("http://h.test/ann/status/5?x=1&y=2", "5?x=1&y=2")
+    assert inner.handle == "@inner" and inner.user is None and not inner.has_time
