@@ -12,7 +12,7 @@ from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model
 from brandpulse.session import scratch_location
 from brandpulse.sources import files
-from brandpulse.sources.pages import parse_cards, parse_profiles
+from brandpulse.sources.pages import parse_cards, parse_page_items, parse_profiles
 from brandpulse.sources.sinks import save_table
 from brandpulse.sources.tables import read_table
 from brandpulse.sources.topics import TWEETS, publish, to_message
@@ -98,9 +98,18 @@ def collect_timeline_tweets(spark: SparkSession, base: str) -> DataFrame:
     return save_table(tweets, scratch_location(spark, "tweets"))
 
 
+def _cards_and_profiles(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return parse_page_items(read_table(spark, base, "timeline_pages"))
+
+
+def _enriched(spark: SparkSession, base: str) -> DataFrame:
+    cards, profiles = _cards_and_profiles(spark, base)
+    return card_ops.enrich_authors(card_ops.collect_tweets(cards), profiles)
+
+
 def author_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Collected tweets with their author's latest profile; tweets without one are dropped."""
-    enriched = card_ops.enrich_authors(_tweets(spark, base), _profiles(spark, base))
+    enriched = _enriched(spark, base)
     return enriched.select("page_id", "position", "handle", "tweet_id", "user_id",
                            "following_cnt", "followers_cnt")
 
@@ -166,7 +175,7 @@ def publish_timeline_tweets(spark: SparkSession, base: str, product: str | None
 
 def tweet_csv_export(spark: SparkSession, base: str) -> DataFrame:
     """The tweet table with author details exported as a headered CSV and read back."""
-    enriched = card_ops.enrich_authors(_tweets(spark, base), _profiles(spark, base))
+    enriched = _enriched(spark, base)
     return files.tweet_csv_export(enriched, scratch_location(spark, "tweet_csv"), details=True)
 
 

@@ -29,8 +29,11 @@ from urllib.parse import urljoin, urlsplit
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brandpulse.session import checkpoint_root
+
 # The parser ships to executors by value, so Python workers need only the
 # standard library and pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -275,6 +278,49 @@ def _profile_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=columns)
 
 
+ITEM_SCHEMA = T.StructType(
+    [T.StructField("kind", T.StringType())] + list(CARD_SCHEMA.fields)
+    + [f for f in PROFILE_SCHEMA.fields if f.name not in CARD_SCHEMA.fieldNames()])
+
+
+def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ITEM_SCHEMA.fieldNames()
+    for pdf in batches:
+        cards, profiles = [], []
+        for page_id, url, fetched_at, html in zip(pdf["page_id"], pdf["url"], pdf["fetched_at"],
+                                                  pdf["html"]):
+            root = parse_html(html)
+            for pos, card in enumerate(page_cards(root), start=1):
+                row = dict.fromkeys(columns)
+                row.update(card_fields(card, url), kind="card", page_id=page_id,
+                           fetched_at=fetched_at, position=pos)
+                cards.append(row)
+            hovers = [e for e in root.elements() if e.testid() == "hoverCardParent"]
+            for pos, hover in enumerate(hovers, start=1):
+                row = dict.fromkeys(columns)
+                row.update(profile_fields(hover), kind="profile", page_id=page_id,
+                           fetched_at=fetched_at, position=pos)
+                profiles.append(row)
+        # Cards and hover cards go out as separate frames so each column keeps one type.
+        for rows in (cards, profiles):
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
+
+
+def parse_page_items(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cards and hover cards of every page from a single parse.
+
+    The parsed rows are checkpointed, so the two results share one parse and
+    a lost executor re-reads them instead of parsing its pages again.
+    """
+    items = pages.select("page_id", "url", "fetched_at", "html").mapInPandas(_item_rows, ITEM_SCHEMA)
+    checkpoint_root(pages.sparkSession)
+    items = items.checkpoint(eager=True)
+    cards = items.where(F.col("kind") == "card").select(*CARD_SCHEMA.fieldNames())
+    profiles = items.where(F.col("kind") == "profile").select(*PROFILE_SCHEMA.fieldNames())
+    return cards, profiles
+
+
 def parse_cards(pages: DataFrame) -> DataFrame:
     """One row per tweet card of every page (``page_id, url, fetched_at, html``)."""
     return pages.select("page_id", "url", "fetched_at", "html").mapInPandas(_card_rows, CARD_SCHEMA)
