@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.functions.stopwords import MODEL_STOP_WORDS
-from brandpulse.functions.text import clean_forum, is_relevant, utc_day_string
+from brandpulse.functions.text import clean_forum, is_relevant, utc_day, utc_day_string
 from brandpulse.operators import activity, collection, reports, snapshots, threads
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model
@@ -226,3 +226,16 @@ def author_sentiment_profile(spark: SparkSession, base: str) -> DataFrame:
     shares = [(F.count(F.when(F.col("prediction") == c, 1)) / F.count(F.lit(1))).alias(
         f"{c.lower()}_share") for c in CLASS_COLUMNS]
     return scored.groupBy("author").agg(F.count(F.lit(1)).alias("comments"), *shares)
+
+
+def thread_sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawled thread and UTC day of comment creation, how the new comments
+    split across classes, to follow a thread's mood over time."""
+    posts = _posts(spark, base, ["post_id"]).select("post_id")
+    comments = _comments(spark, base, ["post_id", "body", "created_utc"]) \
+        .join(posts, "post_id", "left_semi").withColumn("day", utc_day("created_utc"))
+    scored = add_prediction(comments.select("post_id", "day", "body"), fixed_model(spark, base),
+                            "body", "forum")
+    counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
+    out = scored.groupBy("post_id", "day").agg(F.count(F.lit(1)).alias("comments"), *counts)
+    return out.withColumn("net", F.col("positive") - F.col("negative"))

@@ -436,6 +436,20 @@ AUTHOR_SENTIMENT_PROFILE = f"""
          count(*) FILTER (WHERE prediction = 'Irrelevant') / count(*) AS irrelevant_share
   FROM s GROUP BY author"""
 
+THREAD_SENTIMENT_BY_DAY = f"""
+  WITH scored AS ({_scored(
+      "SELECT comment_id, post_id, CAST(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS DATE)"
+      " AS day, " + clean_forum_sql('body') + " AS clean FROM (" + _LATEST_COMMENTS
+      + ") WHERE post_id IN (SELECT post_id FROM forum_posts)", "comment_id", "clean")})
+  SELECT post_id, day, count(*) AS comments,
+         count(*) FILTER (WHERE prediction = 'Negative') AS negative,
+         count(*) FILTER (WHERE prediction = 'Positive') AS positive,
+         count(*) FILTER (WHERE prediction = 'Neutral') AS neutral,
+         count(*) FILTER (WHERE prediction = 'Irrelevant') AS irrelevant,
+         count(*) FILTER (WHERE prediction = 'Positive')
+           - count(*) FILTER (WHERE prediction = 'Negative') AS net
+  FROM scored GROUP BY post_id, day"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_tweet_messages": DECODE_TWEET_MESSAGES,
@@ -474,6 +488,7 @@ REFERENCE_SQL = {
     "evaluate_fixed_model": EVALUATE_FIXED_MODEL,
     "product_share_of_voice": PRODUCT_SHARE_OF_VOICE,
     "author_sentiment_profile": AUTHOR_SENTIMENT_PROFILE,
+    "thread_sentiment_by_day": THREAD_SENTIMENT_BY_DAY,
 }
 
 
