@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandpulse.operators.joins import skew_safe_join
 from brandpulse.session import checkpoint_root, scratch_location
 from brandpulse.sources.sinks import save_table
 
@@ -30,7 +31,7 @@ def thread_expand(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Comments (latest fetch) whose post was crawled, with the post's community and title."""
     p = posts.select("post_id", "community", "title")
     c = comments.select("comment_id", "post_id", "body", "author", "score")
-    return c.join(p, "post_id").select("comment_id", "post_id", "community", "title", "body",
+    return skew_safe_join(c, p, "post_id").select("comment_id", "post_id", "community", "title", "body",
                                        "author", "score")
 
 

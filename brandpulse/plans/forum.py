@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brandpulse.functions.stopwords import MODEL_STOP_WORDS
 from brandpulse.functions.text import clean_forum, is_relevant, utc_day, utc_day_string
 from brandpulse.operators import activity, collection, reports, snapshots, threads
+from brandpulse.operators.joins import skew_safe_join
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model
 from brandpulse.session import scratch_location
@@ -44,7 +45,7 @@ def _comments_with_community(spark: SparkSession, base: str,
                              columns: list[str] | None = None) -> DataFrame:
     """Latest comments with the lower-cased community of their post's latest fetch."""
     posts = _posts(spark, base, ["community"]).select("post_id", F.lower("community").alias("community"))
-    return _comments(spark, base, columns).join(posts, "post_id")
+    return skew_safe_join(_comments(spark, base, columns), posts, "post_id")
 
 
 def latest_post_snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -162,7 +163,7 @@ def community_sentiment(spark: SparkSession, base: str) -> DataFrame:
 def thread_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread, its comments' split across sentiment classes."""
     posts = _posts(spark, base, ["post_id"]).select("post_id")
-    comments = _comments(spark, base, ["post_id", "body"]).join(posts, "post_id", "left_semi")
+    comments = skew_safe_join(_comments(spark, base, ["post_id", "body"]), posts, "post_id", "left_semi")
     scored = add_prediction(comments.select("post_id", "body"), fixed_model(spark, base), "body", "forum")
     counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
     out = scored.groupBy("post_id").agg(F.count(F.lit(1)).alias("comments"), *counts)
@@ -232,8 +233,8 @@ def thread_sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread and UTC day of comment creation, how the new comments
     split across classes, to follow a thread's mood over time."""
     posts = _posts(spark, base, ["post_id"]).select("post_id")
-    comments = _comments(spark, base, ["post_id", "body", "created_utc"]) \
-        .join(posts, "post_id", "left_semi").withColumn("day", utc_day("created_utc"))
+    comments = skew_safe_join(_comments(spark, base, ["post_id", "body", "created_utc"]), posts,
+                              "post_id", "left_semi").withColumn("day", utc_day("created_utc"))
     scored = add_prediction(comments.select("post_id", "day", "body"), fixed_model(spark, base),
                             "body", "forum")
     counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]

@@ -96,3 +96,15 @@ def test_sessions_match_brute_force_across_buckets(spark):
     assert got == [("bot", 1000.0, 1000.0 + 1200 * 39, 40),
                    ("bot", 1000.0 + 1200 * 39 + 1800, 1000.0 + 1200 * 39 + 1800, 1),
                    ("u", 5.0, 5.0, 1), ("u", 1805.0, 1806.0, 2), ("w", 7.0, 7.0, 1)]
+
+
+def test_hot_key_split_equals_plain_join(spark, sf001):
+    from brandpulse.operators.joins import hot_keys, skew_safe_join
+    from brandpulse.plans.forum import _comments, _posts
+    comments = _comments(spark, sf001, ["post_id", "body"])
+    posts = _posts(spark, sf001, ["community"]).select("post_id", "community")
+    assert "1093ci" in hot_keys(comments, "post_id")
+    for how in ("inner", "left_semi"):
+        split = skew_safe_join(comments, posts, "post_id", how, force_split=True)
+        plain = comments.join(posts, "post_id", how)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
