@@ -34,6 +34,7 @@ def build_session(app_name: str = "brandpulse", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                # Stored pages can be large: hand them to the parser a few hundred at a time.
                .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
