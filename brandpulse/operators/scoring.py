@@ -5,26 +5,35 @@ occurrence, plus one intercept row per class (term null). The margin of class
 c is its intercept plus the summed weights of the text's tokens; the predicted
 class is the one with the largest margin, ties going to the lowest index.
 
-Scoring is a per-row expression: each class's weights become a map literal
-(stop words already pruned from it) and ``aggregate`` folds the row's tokens
-through it. Scans, decoding, cleaning and scoring therefore run in one stage
-with no shuffle and no Python worker. The weight table is collected to the
-driver only after its size is checked; a table beyond the bound is scored with
-a shuffle join on the term instead.
+Scoring is a per-row computation: each class's weights become a map literal
+(stop words already pruned from it) and ``aggregate`` folds the row's weighted
+tokens through it. Scans, decoding, cleaning and scoring therefore run in one
+stage with no shuffle and no Python worker. Vocabularies too large for map
+literals use an Arrow-batched pandas function with a hashed dictionary, still
+in the same stage. The weight table is collected to the driver only after its
+size is checked; a table beyond that bound is scored with a shuffle join on
+the term instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from brandpulse.functions.stopwords import MODEL_STOP_WORDS
 from brandpulse.functions.text import clean, split_spaces
 
-# Above this many weight rows the table is joined instead of inlined as literals.
+# Weight tables up to this many rows are collected to the driver (size-checked);
+# larger ones are scored with a term join (``score_by_join``).
 MAX_INLINE_WEIGHTS = 200_000
+# Up to this many weighted terms the weights become map literals folded by native
+# expressions. Spark looks keys up in a map value by scanning it, so larger
+# vocabularies use an Arrow-batched pandas function holding a hashed dictionary.
+MAX_LITERAL_TERMS = 512
 
 
 @dataclass(frozen=True)
@@ -97,18 +106,52 @@ class LinearModel:
             per_class.append(F.aggregate(hits, start, _adder(wmap)))
         return F.array(*per_class)
 
+    @property
+    def literal(self) -> bool:
+        """Whether the weights are small enough to inline as map literals."""
+        return len(self.scored_vocabulary()) <= MAX_LITERAL_TERMS
+
     def margins(self, tokens: Column) -> Column:
         """Array of class margins for an array-of-strings column of raw tokens.
 
-        Stop words are excluded by leaving them out of the weight maps, which
-        is the same as filtering them from the tokens first.
+        Stop words are excluded by leaving them out of the weights, which is
+        the same as filtering them from the tokens first. Every class sums its
+        intercept and then the token weights in token order, on either path.
         """
-        return self.margins_of_hits(self.vocabulary_hits(tokens))
+        if self.literal:
+            return self.margins_of_hits(self.vocabulary_hits(tokens))
+        return _dictionary_margins(self)(tokens)
 
     def class_name(self, index: Column) -> Column:
         return F.element_at(F.array(*[F.lit(n) for n in self.class_names]), index + 1)
 
 
+def _dictionary_margins(model: LinearModel):
+    """A pandas function computing margins from a dictionary of term weight vectors."""
+    k = model.num_classes
+    vectors: dict[str, list[float]] = {}
+    for c in range(k):
+        for term, w in model._scored_terms(c).items():
+            vectors.setdefault(term, [0.0] * k)[c] = w
+    intercepts = [float(b) for b in model.intercepts]
+    present = [[c for c in range(k) if vectors[t][c] != 0.0] for t in vectors]
+    table = {t: [(c, vectors[t][c]) for c in cs] for t, cs in zip(vectors, present)}
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def margins(tokens: pd.Series) -> pd.Series:
+        out = []
+        for toks in tokens:
+            m = list(intercepts)
+            if toks is not None:
+                for t in toks:
+                    for c, w in table.get(t, ()):
+                        m[c] += w
+            out.append(m)
+        return pd.Series(out)
+
+    return margins
+
+
 def _adder(weight_map: Column):
     def add(acc: Column, tok: Column) -> Column:
         return acc + F.coalesce(F.try_element_at(weight_map, tok), F.lit(0.0))
@@ -147,8 +190,12 @@ def predict_cleaned(df: DataFrame, model: LinearModel, cleaned: Column,
     """Add the predicted class name for already cleaned text split on single spaces."""
     # Tokens are computed once and shared by the per-class folds.
     out = df.withColumn("__tokens", split_spaces(cleaned))
-    out = out.withColumn("__hits", model.vocabulary_hits(F.col("__tokens")))
-    out = out.withColumn("__margins", model.margins_of_hits(F.col("__hits"))).drop("__tokens", "__hits")
+    if model.literal:
+        out = out.withColumn("__hits", model.vocabulary_hits(F.col("__tokens")))
+        out = out.withColumn("__margins", model.margins_of_hits(F.col("__hits")))
+    else:
+        out = out.withColumn("__margins", model.margins(F.col("__tokens")))
+    out = out.drop("__tokens", "__hits")
     out = out.withColumn("__index", argmax(F.col("__margins")))
     out = out.withColumn(prediction, model.class_name(F.col("__index")))
     if with_margins:

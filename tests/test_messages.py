@@ -115,3 +115,14 @@ def test_invalid_utf8_is_replaced(spark):
     assert decoded == {0: ("a�", "b"), 1: (None, None)}
     errors = {r.offset: (r.reason, r.value_text) for r in message_errors(df).collect()}
     assert errors == {1: ("bad_json", "��")}
+
+
+def test_literal_and_dictionary_scoring_agree_exactly(spark, sf001):
+    from brandpulse.operators.scoring import _dictionary_margins
+    from brandpulse.plans.topics import decode_forum_messages, fixed_model
+    model = fixed_model(spark, sf001)
+    tokens = decode_forum_messages(spark, sf001).select(tokens_expr("text", "forum").alias("t"))
+    both = tokens.select(model.margins_of_hits(model.vocabulary_hits(F.col("t"))).alias("a"),
+                         _dictionary_margins(model)(F.col("t")).alias("b"))
+    rows = both.collect()
+    assert rows and all(r.a == r.b for r in rows)
