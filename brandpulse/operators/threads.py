@@ -56,8 +56,13 @@ def resolve_depth(comments: DataFrame) -> DataFrame:
     plus one and Y's root. A comment whose chain reaches an absent comment or
     never reaches a post (a cycle) is an orphan, as are its descendants.
     Returns ``comment_id, root_post_id, depth, orphan``.
+
+    Settled comments are appended once to a run table; each round rewrites
+    only the comments still open, which shrink as chains resolve.
     """
-    state = comments.select(
+    spark = comments.sparkSession
+    settled_path = f"{scratch_location(spark, 'comment_depth')}/settled"
+    state = _checkpoint(comments.select(
         F.col("comment_id").alias("id"),
         _parent_comment().alias("ptr"),
         F.lit(1).alias("dist"),
@@ -65,31 +70,34 @@ def resolve_depth(comments: DataFrame) -> DataFrame:
         _parent_post().alias("root"),
         F.when(_parent_post().isNotNull(), F.lit(DONE))
          .when(_parent_comment().isNotNull(), F.lit(OPEN))
-         .otherwise(F.lit(ORPHAN)).alias("status"))
-    state = _checkpoint(state)
-    open_count = state.where(F.col("status") == OPEN).count()
+         .otherwise(F.lit(ORPHAN)).alias("status")))
+    state.where(F.col("status") != OPEN).write.mode("append").parquet(settled_path)
+    open_rows = state.where(F.col("status") == OPEN)
+    open_count = open_rows.count()
     while open_count > 0:
-        target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("p_ptr"),
-                              F.col("dist").alias("p_dist"), F.col("depth").alias("p_depth"),
-                              F.col("root").alias("p_root"), F.col("status").alias("p_status"))
-        moving = state.where(F.col("status") == OPEN).join(target, "ptr", "left")
+        settled = spark.read.parquet(settled_path)
+        target = settled.unionByName(open_rows).select(
+            F.col("id").alias("ptr"), F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),
+            F.col("depth").alias("p_depth"), F.col("root").alias("p_root"),
+            F.col("status").alias("p_status"))
         ps = F.col("p_status")
-        stepped = moving.select(
+        stepped = _checkpoint(open_rows.join(target, "ptr", "left").select(
             "id",
             F.when(ps == OPEN, F.col("p_ptr")).alias("ptr"),
             F.when(ps == OPEN, F.col("dist") + F.col("p_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(ps == DONE, F.col("dist") + F.col("p_depth")).alias("depth"),
             F.when(ps == DONE, F.col("p_root")).alias("root"),
             F.when(ps.isNull() | (ps == ORPHAN), F.lit(ORPHAN))
-             .when(ps == DONE, F.lit(DONE)).otherwise(F.lit(OPEN)).alias("status"))
-        state = _checkpoint(state.where(F.col("status") != OPEN).unionByName(stepped))
-        still_open = state.where(F.col("status") == OPEN).count()
+             .when(ps == DONE, F.lit(DONE)).otherwise(F.lit(OPEN)).alias("status")))
+        stepped.where(F.col("status") != OPEN).write.mode("append").parquet(settled_path)
+        open_rows = stepped.where(F.col("status") == OPEN)
+        still_open = open_rows.count()
         if still_open == open_count:
             # No chain made progress: the remaining ones circle without reaching a post.
-            state = state.withColumn("status", F.when(F.col("status") == OPEN, F.lit(ORPHAN))
-                                     .otherwise(F.col("status")))
+            open_rows.withColumn("status", F.lit(ORPHAN)).write.mode("append").parquet(settled_path)
             break
         open_count = still_open
+    state = spark.read.parquet(settled_path)
     return state.select(
         F.col("id").alias("comment_id"),
         F.when(F.col("status") == DONE, F.col("root")).alias("root_post_id"),
