@@ -240,3 +240,16 @@ def thread_sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
     counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
     out = scored.groupBy("post_id", "day").agg(F.count(F.lit(1)).alias("comments"), *counts)
     return out.withColumn("net", F.col("positive") - F.col("negative"))
+
+
+def cross_community_authors(spark: SparkSession, base: str, min_communities: int = 2) -> DataFrame:
+    """Comment authors active in at least ``min_communities`` communities, with
+    their comment count and the communities, to find cross-community advocates."""
+    comments = _comments_with_community(spark, base, ["post_id", "author"]) \
+        .where(F.col("author").isNotNull())
+    per_author = comments.groupBy("author").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.array_sort(F.collect_set("community")).alias("community_list"))
+    return per_author.withColumn("communities", F.size("community_list").cast("bigint")) \
+        .where(F.col("communities") >= min_communities) \
+        .select("author", "communities", "comments", "community_list")

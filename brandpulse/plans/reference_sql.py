@@ -450,6 +450,25 @@ THREAD_SENTIMENT_BY_DAY = f"""
            - count(*) FILTER (WHERE prediction = 'Negative') AS net
   FROM scored GROUP BY post_id, day"""
 
+PRODUCT_MENTION_VELOCITY = f"""
+  WITH m AS (
+    SELECT "timestamp", {norm_product_sql('product')} AS product FROM ({SCORED_TWEETS_TS})
+    UNION ALL
+    SELECT "timestamp", {norm_product_sql('product')} AS product FROM ({SCORED_FORUM_TS})),
+  d AS (SELECT product, CAST(DATE '1970-01-01' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS DATE) AS day,
+               count(*) AS mentions FROM m WHERE product IS NOT NULL GROUP BY ALL)
+  SELECT a.product, a.day, a.mentions, coalesce(b.mentions, 0) AS previous_mentions,
+         a.mentions - coalesce(b.mentions, 0) AS change,
+         CASE WHEN coalesce(b.mentions, 0) = 0 THEN NULL
+              ELSE (a.mentions - b.mentions) / b.mentions END AS growth
+  FROM d a LEFT JOIN d b ON a.product = b.product AND b.day = a.day - 1"""
+
+CROSS_COMMUNITY_AUTHORS = f"""
+  SELECT author, count(DISTINCT community) AS communities, count(*) AS comments,
+         list_sort(list(DISTINCT community)) AS community_list
+  FROM ({_COMMENTS_WITH_COMMUNITY}) WHERE author IS NOT NULL
+  GROUP BY author HAVING count(DISTINCT community) >= 2"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_tweet_messages": DECODE_TWEET_MESSAGES,
@@ -489,6 +508,8 @@ REFERENCE_SQL = {
     "product_share_of_voice": PRODUCT_SHARE_OF_VOICE,
     "author_sentiment_profile": AUTHOR_SENTIMENT_PROFILE,
     "thread_sentiment_by_day": THREAD_SENTIMENT_BY_DAY,
+    "product_mention_velocity": PRODUCT_MENTION_VELOCITY,
+    "cross_community_authors": CROSS_COMMUNITY_AUTHORS,
 }
 
 

@@ -5,7 +5,7 @@ Each job takes the session and the folder holding the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.text import clean_tweet, normalized_product, parse_day, utc_day
@@ -190,3 +190,17 @@ def product_share_of_voice(spark: SparkSession, base: str) -> DataFrame:
     shared = reports.with_shares(daily, "day", "mentions")
     return shared.select("day", "product", "mentions", F.col("share").alias("share_of_voice"),
                          (F.col("negative") / F.col("mentions")).alias("negative_share"))
+
+
+def product_mention_velocity(spark: SparkSession, base: str) -> DataFrame:
+    """Per product and UTC day of producer time: mentions, the previous calendar
+    day's mentions (0 when none) and the change, to flag sudden bursts."""
+    mentions = scored_mentions(topic_records(spark, base), fixed_model(spark, base), ["timestamp"])
+    daily = mentions.select(utc_day(F.unix_micros("timestamp") / F.lit(1_000_000)).alias("day"),
+                            "product").groupBy("product", "day").agg(F.count(F.lit(1)).alias("mentions")) \
+        .withColumn("day_num", F.unix_date("day"))
+    previous = Window.partitionBy("product").orderBy("day_num").rangeBetween(-1, -1)
+    prior = F.coalesce(F.sum("mentions").over(previous), F.lit(0)).cast("bigint")
+    return daily.select("product", "day", "mentions", prior.alias("previous_mentions")) \
+        .withColumn("change", F.col("mentions") - F.col("previous_mentions")) \
+        .withColumn("growth", F.try_divide(F.col("change").cast("double"), F.col("previous_mentions")))
