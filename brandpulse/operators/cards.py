@@ -79,7 +79,9 @@ def strip_hashes(tag: Column) -> Column:
 
 
 def select_timeline(tweets: DataFrame, selector: str) -> DataFrame:
-    """Tweets chosen by ``user:<handle>``, ``hashtag:<tag>`` or ``query:<text>``."""
+    """Tweets chosen by ``user:<handle>``, ``hashtag:<tag>``, ``query:<text>`` or ``all``."""
+    if selector == "all":
+        return tweets.withColumn("selector", F.lit(selector))
     mode, _, value = selector.partition(":")
     if not value:
         raise ValueError(f"empty selector {selector!r}")
@@ -101,6 +103,22 @@ def tweet_time(date_time: Column | str) -> Column:
     return c.try_cast("timestamp")
 
 
+def timeline(tweets: DataFrame, selector: str = "all", tab: str = "latest",
+             n: int | None = 50) -> DataFrame:
+    """One timeline as its tab shows it: the selected tweets, newest first
+    (``latest``) or most liked first (``top``), ties by tweet id, the first ``n``
+    of them (``None`` keeps all). A bounded ``n`` is a top-k, not a full sort."""
+    if tab not in ("latest", "top"):
+        raise ValueError(f"unknown tab {tab!r}; use 'latest' or 'top'")
+    chosen = select_timeline(tweets, selector)
+    if tab == "latest":
+        order = [F.desc_nulls_last(tweet_time("date_time")), F.col("tweet_id")]
+    else:
+        order = [F.desc(F.coalesce(display_count("like_cnt"), F.lit(0).cast("bigint"))), F.col("tweet_id")]
+    ranked = chosen.orderBy(*order)
+    return ranked if n is None else ranked.limit(n)
+
+
 def top_per_author(tweets: DataFrame, n: int) -> DataFrame:
     """Per handle, the ``n`` latest tweets (tab 'latest') and the ``n`` most liked ('top')."""
     t = tweets.withColumn("likes", F.coalesce(display_count("like_cnt"), F.lit(0).cast("bigint"))) \

@@ -123,3 +123,19 @@ def test_odd_markup(spark):
     assert outer.content == "café \U0001F600#Z" and outer.emojis == [""] and outer.tags == ["#Z"]
     assert (outer.tweet_link, outer.tweet_id) == ("http://h.test/ann/status/5?x=1&y=2", "5?x=1&y=2")
     assert inner.handle == "@inner" and inner.user is None and not inner.has_time
+
+
+def test_single_timeline_tabs(spark, sf001):
+    from brandpulse.functions.counts import display_count
+    from brandpulse.plans.tweets import _tweets
+    tweets = _tweets(spark, sf001)
+    rows = tweets.withColumn("likes", display_count("like_cnt")).collect()
+    latest = [r.tweet_id for r in card_ops.timeline(tweets, "all", "latest", 7).collect()]
+    want = sorted(rows, key=lambda r: (-dt.datetime.fromisoformat(r.date_time.replace("Z", "+00:00")).timestamp(),
+                                       r.tweet_id))[:7]
+    assert latest == [r.tweet_id for r in want]
+    top = [r.tweet_id for r in card_ops.timeline(tweets, "hashtag:nimbus", "top", None).collect()]
+    tagged = [r for r in rows if any(t.replace("#", "").lower() == "nimbus" for t in r.tags)]
+    assert top == [r.tweet_id for r in sorted(tagged, key=lambda r: (-(r.likes or 0), r.tweet_id))]
+    with pytest.raises(ValueError):
+        card_ops.timeline(tweets, "all", "both", 5)
