@@ -2,8 +2,10 @@
 timeline selectors and rankings.
 
 First sightings and latest profiles are ``min``/``max`` of a struct ordered by
-(fetch time, page, position) in a hash aggregate, so a tweet seen on very many
-pages is reduced on the map side before the shuffle. Per-author rankings use a
+(fetch time, page, position) in a grouped aggregate that Spark computes
+partially on every map task (sort-based, since the buffer is a struct, so it
+spills rather than fails), so a tweet seen on very many pages is reduced before
+the shuffle. Per-author rankings use a
 row-number filter with a literal bound, which Spark turns into a per-task
 group limit ahead of the shuffle.
 """

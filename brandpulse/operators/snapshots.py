@@ -2,10 +2,13 @@
 
 The crawlers fetch the same post or comment again over time, sometimes weeks
 late, and sometimes store the same fetch twice. Reducing the log keeps, per
-key, the row with the greatest fetch time. It is written as a hash aggregate
-of ``max(struct(fetched_at, ...))``, which Spark computes partially on every
-map task before the shuffle, so a key fetched many times, or a key that holds
-a large share of the log, never gathers all its rows in one task.
+key, the row with the greatest fetch time. It is written as a grouped
+aggregate of ``max(struct(fetched_at, ...))``, which Spark computes partially
+on every map task before the shuffle (sort-based, as the buffer is a struct,
+so it spills instead of running out of memory); a key fetched many times, or a
+key that holds a large share of the log, never gathers all its rows in one task.
+Callers select only the columns they need first, since a struct hides its
+fields from column pruning.
 """
 
 from __future__ import annotations
