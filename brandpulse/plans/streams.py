@@ -18,50 +18,57 @@ from brandpulse.session import table_location
 from brandpulse.sources.pages import parse_cards
 from brandpulse.streaming import jobs
 
+def _topic_source(spark: SparkSession, base: str, kafka_servers: str | None) -> DataFrame:
+    """The message stream: Kafka when servers are given, else the stored log under ``base``."""
+    if kafka_servers:
+        return jobs.kafka_stream(spark, kafka_servers, "tweets,reddits")
+    return jobs.topic_stream(spark, base)
+
+
 def _locations(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
     root = table_location(spark, f"stream-{name}", base)
     return f"{root}/sink", f"{root}/checkpoint"
 
 
-def stream_score_tweets(spark: SparkSession, base: str) -> DataFrame:
+def stream_score_tweets(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Score new tweets-topic messages into a checkpointed file sink."""
     sink, checkpoint = _locations(spark, "scored_tweets", base)
-    scored = jobs.score_tweets_stream(jobs.topic_stream(spark, base), fixed_model(spark, base))
+    scored = jobs.score_tweets_stream(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
     jobs.append_to_files(scored.select(*TWEET_COLUMNS), sink, checkpoint)
     return spark.read.parquet(sink).select(*TWEET_COLUMNS)
 
 
-def stream_score_forum(spark: SparkSession, base: str) -> DataFrame:
+def stream_score_forum(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Score new reddits-topic messages into a file sink partitioned by created day."""
     sink, checkpoint = _locations(spark, "scored_forum", base)
-    scored = jobs.score_forum_stream(jobs.topic_stream(spark, base), fixed_model(spark, base))
+    scored = jobs.score_forum_stream(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
     jobs.append_to_files(scored.select(*FORUM_COLUMNS, "created_day"), sink, checkpoint,
                          partition_by=["created_day"])
     return spark.read.parquet(sink).select(*FORUM_COLUMNS)
 
 
-def stream_sentiment_report(spark: SparkSession, base: str) -> DataFrame:
+def stream_sentiment_report(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Per-product sentiment totals kept up to date from the message stream."""
     changelog, checkpoint = _locations(spark, "product_totals", base)
-    totals = jobs.product_totals(jobs.topic_stream(spark, base), fixed_model(spark, base))
+    totals = jobs.product_totals(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
     jobs.update_changelog(totals, changelog, checkpoint)
     current = jobs.current_values(spark.read.parquet(changelog), ["product", "prediction"])
     return reports.with_shares(current, "product", "mentions")
 
 
-def windowed_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
+def windowed_sentiment_counts(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Hourly mention counts per product and class by producer time, late data included."""
     changelog, checkpoint = _locations(spark, "hourly_counts", base)
-    counts = jobs.hourly_counts(jobs.topic_stream(spark, base), fixed_model(spark, base))
+    counts = jobs.hourly_counts(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
     jobs.update_changelog(counts, changelog, checkpoint)
     return jobs.current_values(spark.read.parquet(changelog),
                                ["window_start", "window_end", "product", "prediction"])
 
 
-def stream_message_dedup(spark: SparkSession, base: str) -> DataFrame:
+def stream_message_dedup(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Topic records without copies re-sent within an hour, with bounded state."""
     sink, checkpoint = _locations(spark, "message_dedup", base)
-    jobs.append_to_files(jobs.dedup_messages(jobs.topic_stream(spark, base)), sink, checkpoint)
+    jobs.append_to_files(jobs.dedup_messages(_topic_source(spark, base, kafka_servers)), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
