@@ -12,7 +12,10 @@ training job were written separately and clean differently:
   no white-space collapsing; null stays null.
 
 Every profile is a chain of ``regexp_replace`` calls, so cleaning runs inside
-whole-stage code generation with no Python worker. Java's ``\\s`` and ``\\w``
+whole-stage code generation with no Python worker. A step runs only when a
+cheap byte search finds a literal its pattern needs (``://`` for a link, ``@``
+or ``#`` for a tag, a non-ASCII character for an emoji); otherwise its result
+is the input unchanged, so skipping it cannot change the output. Java's ``\\s`` and ``\\w``
 are ASCII-only, so the profiles that mirror Unicode-aware rules spell their
 classes out; the same classes work in DuckDB's regular expressions.
 """
@@ -53,6 +56,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _when_present(c: Column, needles: tuple[str, ...], pattern: str) -> Column:
+    """Delete ``pattern`` matches, skipping the regular expression (and its string
+    conversion) when none of the literal ``needles`` every match needs occurs."""
+    present = None
+    for needle in needles:
+        hit = F.instr(c, needle) > 0
+        present = hit if present is None else present | hit
+    return F.when(present, F.regexp_replace(c, pattern, "")).otherwise(c)
+
+
+def _when_non_ascii(c: Column, pattern: str) -> Column:
+    """Delete ``pattern`` matches only in text with a non-ASCII character."""
+    return F.when(F.length(c) != F.octet_length(c), F.regexp_replace(c, pattern, "")).otherwise(c)
+
+
+_LINK_NEEDLES = ("://", "www.")
+_TWEET_LINK_NEEDLES = ("://", "www.", ".com", "youtu.be/")
+_TAG_NEEDLES = ("@", "#")
+
+
 def _finish_unicode(c: Column) -> Column:
     c = F.lower(c)
     c = F.regexp_replace(c, f"[^a-zA-Z{UNICODE_SPACE}]", "")
@@ -62,25 +85,25 @@ def _finish_unicode(c: Column) -> Column:
 
 def clean_tweet(text: Column | str) -> Column:
     """The tweet profile; output holds only a-z and single inner spaces."""
-    c = F.regexp_replace(_col(text), TWEET_LINKS, "")
-    c = F.regexp_replace(c, UNICODE_TAGS, "")
+    c = _when_present(_col(text), _TWEET_LINK_NEEDLES, TWEET_LINKS)
+    c = _when_present(c, _TAG_NEEDLES, UNICODE_TAGS)
     return _finish_unicode(c)
 
 
 def clean_forum(text: Column | str) -> Column:
     """The forum profile; output holds only a-z and single inner spaces."""
-    c = F.regexp_replace(_col(text), FORUM_LINKS, "")
-    c = F.regexp_replace(c, EMOJI, "")
-    c = F.regexp_replace(c, GIF_MARKER, "")
-    c = F.regexp_replace(c, DELETED_MARKER, "")
-    c = F.regexp_replace(c, UNICODE_TAGS, "")
+    c = _when_present(_col(text), _LINK_NEEDLES, FORUM_LINKS)
+    c = _when_non_ascii(c, EMOJI)
+    c = _when_present(c, ("![gif]",), GIF_MARKER)
+    c = _when_present(c, ("[deleted]",), DELETED_MARKER)
+    c = _when_present(c, _TAG_NEEDLES, UNICODE_TAGS)
     return _finish_unicode(c)
 
 
 def clean_training(text: Column | str) -> Column:
     """The training profile: ASCII classes, no collapsing, null stays null."""
-    c = F.regexp_replace(_col(text), TRAINING_LINKS, "")
-    c = F.regexp_replace(c, ASCII_TAGS, "")
+    c = _when_present(_col(text), _TWEET_LINK_NEEDLES, TRAINING_LINKS)
+    c = _when_present(c, _TAG_NEEDLES, ASCII_TAGS)
     c = F.lower(c)
     return F.regexp_replace(c, f"[^a-zA-Z{ASCII_SPACE}]", "")
 
