@@ -9,7 +9,6 @@ layout version, which changes whenever a job's state or output schema does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brandpulse.operators import reports
 from brandpulse.operators.messages import FORUM_COLUMNS, TWEET_COLUMNS

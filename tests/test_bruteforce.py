@@ -6,7 +6,6 @@ import math
 import re
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from brandpulse.functions.counts import display_count

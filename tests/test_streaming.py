@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from brandpulse.plans import streams, topics
 from brandpulse.plans.topics import fixed_model
-from brandpulse.operators.messages import score_tweet_records
 from compare import spark_rows
 
 
