@@ -99,14 +99,14 @@ def top_posts_per_community(spark: SparkSession, base: str, limit: int = 10) ->
 
 def keyword_search_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts each watch request's search returns per community entry, before limits."""
-    entries = collection.request_entries(read_table(spark, base, "watch_requests"))
+    entries = collection.request_entries(read_table(spark, base, "watch_requests", spread_out=False))
     matches = collection.keyword_matches(entries, _posts(spark, base, ["community", "title", "score",
                                                                        "created_utc", "author"]))
     return matches.select("request_id", "position", "post_id", "title", "score", "created_utc")
 
 
 def forum_mentions(spark: SparkSession, base: str) -> DataFrame:
-    requests = read_table(spark, base, "watch_requests")
+    requests = read_table(spark, base, "watch_requests", spread_out=False)
     posts = _posts(spark, base, ["community", "title", "score", "created_utc", "author"])
     comments = _comments(spark, base, ["post_id", "body", "author", "score", "created_utc"])
     return collection.collect_mentions(requests, posts, comments)
@@ -119,13 +119,13 @@ def collect_forum_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 def running_ingest_count(spark: SparkSession, base: str) -> DataFrame:
     """Mentions sent per community entry and the running total per request."""
-    requests = read_table(spark, base, "watch_requests")
+    requests = read_table(spark, base, "watch_requests", spread_out=False)
     return collection.running_counts(requests, forum_mentions(spark, base))
 
 
 def collection_status(spark: SparkSession, base: str) -> DataFrame:
     """Per request: rejected, empty or ok, with post, comment and mention counts."""
-    requests = read_table(spark, base, "watch_requests")
+    requests = read_table(spark, base, "watch_requests", spread_out=False)
     return collection.collection_status(requests, forum_mentions(spark, base))
 
 

@@ -26,7 +26,7 @@ LOOKUP_PRODUCT = "Nimbus X2"
 
 def fixed_model(spark: SparkSession, base: str) -> LinearModel:
     """The fixed scoring model stored as ``sentiment_weights``."""
-    return LinearModel.from_table(read_table(spark, base, "sentiment_weights"))
+    return LinearModel.from_table(read_table(spark, base, "sentiment_weights", spread_out=False))
 
 
 def topic_records(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:

@@ -23,10 +23,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_out: bool = True) -> DataFrame:
     """Read the table ``name`` stored under ``base_dir``, spread over the cores.
 
     Column selection and filters applied later are pushed into the Parquet scan
-    by the optimizer, so callers select only what they need.
+    by the optimizer, so callers select only what they need. Small
+    configuration tables (weights, requests) are read with ``spread_out=False``.
     """
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if spread_out else df
