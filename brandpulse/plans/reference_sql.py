@@ -469,6 +469,123 @@ CROSS_COMMUNITY_AUTHORS = f"""
   FROM ({_COMMENTS_WITH_COMMUNITY}) WHERE author IS NOT NULL
   GROUP BY author HAVING count(DISTINCT community) >= 2"""
 
+# The model tokenizer: lower-case, split at each ASCII white-space character,
+# trailing empty pieces dropped; '' alone gives [''].
+def _java_tokens(text: str) -> str:
+    parts = f"regexp_split_to_array(lower({text}), '[\\t-\\r ]')"
+    keep = (f"len({parts}) - coalesce(list_position(list_reverse(list_transform({parts}, lambda x: x <> '')),"
+            f" true), len({parts}) + 1) + 1")
+    return f"CASE WHEN {text} = '' THEN [''] ELSE list_slice({parts}, 1, {keep}) END"
+
+
+def _without_stop_words(tokens: str) -> str:
+    return f"list_filter({tokens}, lambda t: NOT list_contains({_STOP_LIST}, lower(t)))"
+
+
+_TRAINING_TOKENS = f"""
+  SELECT row_number() OVER () AS doc, tweet_id, split, label, clean_text,
+         {_java_tokens('clean_text')} AS tokens,
+         {_without_stop_words(_java_tokens('clean_text'))} AS filtered
+  FROM (SELECT *, {clean_training_sql('text')} AS clean_text FROM labelled_tweets WHERE text IS NOT NULL)"""
+
+TOKENIZE_TEXT = f"SELECT tweet_id, clean_text, tokens FROM ({_TRAINING_TOKENS})"
+
+REMOVE_STOP_WORDS = f"SELECT tweet_id, tokens, filtered FROM ({_TRAINING_TOKENS})"
+
+FIT_VOCABULARY = f"""
+  WITH t AS (SELECT doc, unnest(filtered) AS term FROM ({_TRAINING_TOKENS}) WHERE split = 'train'),
+  s AS (SELECT term, count(DISTINCT doc) AS doc_freq, count(*) AS term_count FROM t GROUP BY term)
+  SELECT CAST(row_number() OVER (ORDER BY term_count DESC, term) - 1 AS INTEGER) AS term_index,
+         term, doc_freq, term_count
+  FROM s WHERE doc_freq >= 5 QUALIFY term_index < 10000"""
+
+TOP_TERMS_PER_CLASS = f"""
+  WITH t AS (SELECT label, unnest(filtered) AS term FROM ({_TRAINING_TOKENS}) WHERE split = 'train'),
+  c AS (SELECT label, term, count(*) AS occurrences FROM t WHERE term <> '' GROUP BY ALL)
+  SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY occurrences DESC, term) AS INTEGER) AS rank,
+         term, occurrences
+  FROM c QUALIFY rank <= 20"""
+
+PREPARE_TRAINING_SETS = f"""
+  WITH r AS (SELECT * FROM labelled_tweets WHERE text IS NOT NULL),
+  l AS (SELECT label, row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS idx
+        FROM r WHERE split = 'train' GROUP BY label)
+  SELECT r.split, r.tweet_id, r.product, r.label, CAST(l.idx AS DOUBLE) AS label_index,
+         {clean_training_sql('r.text')} AS clean_text
+  FROM r JOIN l USING (label)"""
+
+PREDICT_SENTIMENT_MARGINS = f"""
+  WITH d AS ({DECODED_FORUM}),
+  items AS (SELECT topic, "partition", "offset", {clean_forum_sql('text')} AS clean FROM d),
+  w AS (SELECT * FROM sentiment_weights),
+  b AS (SELECT class_index, class_name, weight AS b FROM w WHERE term IS NULL),
+  tw AS (SELECT term, class_index, weight FROM w
+         WHERE term IS NOT NULL AND NOT list_contains({_STOP_LIST}, lower(term))),
+  toks AS (SELECT topic, "partition", "offset", unnest(string_split(clean, ' ')) AS tok FROM items),
+  sums AS (SELECT topic, "partition", "offset", class_index, sum(weight) AS s
+           FROM toks JOIN tw ON tok = term GROUP BY ALL),
+  m AS (SELECT i.topic, i."partition", i."offset", b.class_index, b.class_name, b.b + coalesce(sums.s, 0) AS m
+        FROM items i CROSS JOIN b LEFT JOIN sums ON sums.topic = i.topic AND sums."partition" = i."partition"
+          AND sums."offset" = i."offset" AND sums.class_index = b.class_index),
+  agg AS (SELECT topic, "partition", "offset", list(m ORDER BY class_index) AS margins,
+                 arg_max(class_index, (m, -class_index)) AS prediction_index,
+                 arg_max(class_name, (m, -class_index)) AS prediction
+          FROM m GROUP BY ALL)
+  SELECT topic, "partition", "offset", margins,
+         list_transform(margins, lambda x: exp(x - list_max(margins))
+                        / list_sum(list_transform(margins, lambda y: exp(y - list_max(margins))))) AS probabilities,
+         CAST(prediction_index AS INTEGER) AS prediction_index, prediction
+  FROM agg"""
+
+WINDOWED_SENTIMENT_COUNTS = f"""
+  WITH m AS (
+    SELECT "timestamp", {norm_product_sql('product')} AS product, prediction FROM ({SCORED_TWEETS_TS})
+    UNION ALL
+    SELECT "timestamp", {norm_product_sql('product')} AS product, prediction FROM ({SCORED_FORUM_TS}))
+  SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+         time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR AS window_end,
+         product, prediction, count(*) AS mentions
+  FROM m WHERE product IS NOT NULL GROUP BY ALL"""
+
+COMMENT_SUBTREE_SIZES = f"""
+  WITH RECURSIVE c AS (SELECT comment_id, CASE WHEN starts_with(parent_id, 't1_')
+                                          THEN substr(parent_id, 4) END AS parent FROM ({_LATEST_COMMENTS})),
+  e AS (SELECT c.comment_id AS child, c.parent FROM c JOIN c p ON c.parent = p.comment_id),
+  up(anc, node) AS (SELECT parent, child FROM e
+                    UNION ALL SELECT e.parent, up.node FROM up JOIN e ON e.child = up.anc)
+  SELECT c.comment_id,
+         (SELECT count(*) FROM e WHERE e.parent = c.comment_id) AS replies,
+         coalesce((SELECT count(*) FROM up WHERE up.anc = c.comment_id), 0) AS descendants
+  FROM c"""
+
+_MENTION_ROWS = f"SELECT * FROM ({_MENTIONS})"
+
+FORUM_CSV_EXPORT = f"""
+  SELECT request_id, author AS "Author", text AS "Title", score AS "Score", created AS "Date",
+         product AS "Product" FROM ({_MENTION_ROWS})"""
+
+PUBLISH_FORUM_MENTIONS = f"""
+  SELECT request_id, position, item_id, 'reddits' AS topic,
+         to_json({{'product': product, 'text': text, 'author': author, 'score': score, 'created': created}})::VARCHAR
+           AS value
+  FROM ({_MENTION_ROWS})"""
+
+BACKFILL_TWEET_TOPIC = """
+  SELECT CAST(row_number() OVER (ORDER BY tweet_id, text NULLS FIRST, product NULLS FIRST) AS INTEGER) AS seq,
+         'tweets' AS topic, to_json({'product': product, 'text': text})::VARCHAR AS value
+  FROM labelled_tweets WHERE split = 'validation'
+  QUALIFY seq <= 50"""
+
+LABELLED_CSV_SCAN = """
+  SELECT tweet_id AS "Id", product AS "Product", label AS "Label", text AS "Text", split
+  FROM labelled_tweets"""
+
+HEADERED_CSV_ROUNDTRIP = "SELECT tweet_id, product, label, text, split FROM labelled_tweets"
+
+PERSIST_CLEANING_STAGE = f"""
+  SELECT comment_id, fetched_at, 'forum' AS profile, {clean_forum_sql('body')} AS clean_text
+  FROM (SELECT DISTINCT ON (comment_id, fetched_at) * FROM forum_comments)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_tweet_messages": DECODE_TWEET_MESSAGES,
@@ -510,6 +627,23 @@ REFERENCE_SQL = {
     "thread_sentiment_by_day": THREAD_SENTIMENT_BY_DAY,
     "product_mention_velocity": PRODUCT_MENTION_VELOCITY,
     "cross_community_authors": CROSS_COMMUNITY_AUTHORS,
+    "tokenize_text": TOKENIZE_TEXT,
+    "remove_stop_words": REMOVE_STOP_WORDS,
+    "fit_vocabulary": FIT_VOCABULARY,
+    "top_terms_per_class": TOP_TERMS_PER_CLASS,
+    "prepare_training_sets": PREPARE_TRAINING_SETS,
+    "predict_sentiment_margins": PREDICT_SENTIMENT_MARGINS,
+    "windowed_sentiment_counts": WINDOWED_SENTIMENT_COUNTS,
+    "stream_score_tweets": SCORE_TWEET_TOPIC,
+    "stream_score_forum": SCORE_FORUM_TOPIC,
+    "stream_sentiment_report": PRODUCT_SENTIMENT_REPORT,
+    "comment_subtree_sizes": COMMENT_SUBTREE_SIZES,
+    "forum_csv_export": FORUM_CSV_EXPORT,
+    "publish_forum_mentions": PUBLISH_FORUM_MENTIONS,
+    "backfill_tweet_topic": BACKFILL_TWEET_TOPIC,
+    "labelled_csv_scan": LABELLED_CSV_SCAN,
+    "headered_csv_roundtrip": HEADERED_CSV_ROUNDTRIP,
+    "persist_cleaning_stage": PERSIST_CLEANING_STAGE,
 }
 
 
