@@ -586,6 +586,36 @@ PERSIST_CLEANING_STAGE = f"""
   SELECT comment_id, fetched_at, 'forum' AS profile, {clean_forum_sql('body')} AS clean_text
   FROM (SELECT DISTINCT ON (comment_id, fetched_at) * FROM forum_comments)"""
 
+APPROX_TOP_TERMS = f"""
+  WITH t AS (SELECT unnest(string_split({clean_forum_sql('body')}, ' ')) AS term FROM ({_LATEST_COMMENTS}))
+  SELECT term, count(*) AS estimate FROM t
+  WHERE term <> '' AND NOT list_contains({_STOP_LIST}, term)
+  GROUP BY term ORDER BY estimate DESC, term LIMIT 100"""
+
+_INT_KINDS = "('BIGINT', 'UBIGINT')"
+_PRESENT = "coalesce(json_type(v, '$.{f}'), 'NULL') <> 'NULL'"
+
+VALIDATE_TOPIC_MESSAGES = f"""
+  WITH r AS (SELECT topic, "partition", "offset", value, decode(value) AS v FROM topic_records),
+  c AS (
+    SELECT topic, "partition", "offset", v,
+      CASE
+        WHEN value IS NULL THEN 'null_value'
+        WHEN NOT {_VALID} OR json_type(v) <> 'OBJECT' THEN 'bad_json'
+        WHEN coalesce(json_type(v, '$.text'), '') <> 'VARCHAR' THEN 'missing_text'
+        WHEN topic = 'reddits' AND {_PRESENT.format(f='score')}
+             AND NOT (json_type(v, '$.score') IN {_INT_KINDS}
+                      AND coalesce(TRY_CAST(json_extract_string(v, '$.score') AS BIGINT)
+                                   BETWEEN -2147483648 AND 2147483647, false)) THEN 'bad_score'
+        WHEN topic = 'reddits' AND {_PRESENT.format(f='created')}
+             AND NOT (json_type(v, '$.created') = 'VARCHAR'
+                      AND coalesce(regexp_full_match(json_extract_string(v, '$.created'),
+                                                     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), false)
+                      AND TRY_CAST(json_extract_string(v, '$.created') AS DATE) IS NOT NULL) THEN 'bad_created'
+      END AS reason
+    FROM r)
+  SELECT topic, "partition", "offset", reason, v AS value_text FROM c WHERE reason IS NOT NULL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_tweet_messages": DECODE_TWEET_MESSAGES,
@@ -644,6 +674,8 @@ REFERENCE_SQL = {
     "labelled_csv_scan": LABELLED_CSV_SCAN,
     "headered_csv_roundtrip": HEADERED_CSV_ROUNDTRIP,
     "persist_cleaning_stage": PERSIST_CLEANING_STAGE,
+    "approx_top_terms": APPROX_TOP_TERMS,
+    "validate_topic_messages": VALIDATE_TOPIC_MESSAGES,
 }
 
 
