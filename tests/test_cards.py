@@ -139,3 +139,31 @@ def test_single_timeline_tabs(spark, sf001):
     assert top == [r.tweet_id for r in sorted(tagged, key=lambda r: (-(r.likes or 0), r.tweet_id))]
     with pytest.raises(ValueError):
         card_ops.timeline(tweets, "all", "both", 5)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_stored_pages_against_plain_text_search(spark, data_root, data):
+    """Recompute simple card fields with regular expressions over each card's HTML."""
+    import html as htmllib
+    import os
+    import re
+    from brandpulse.sources.tables import read_table
+    base = os.path.join(data_root, data)
+    pages = read_table(spark, base, "timeline_pages").collect()
+    want = {}
+    for p in pages:
+        chunks = re.findall(r"<article\b([^>]*)>(.*?)</article>", p.html, flags=re.S)
+        pos = 0
+        for attrs, body in chunks:
+            if "disabled" in attrs or 'data-testid="tweet"' not in attrs:
+                continue
+            pos += 1
+            link = re.search(r'<a href="([^"]*/status/[^"]*)"', body)
+            like = re.search(r'data-testid="like"><span>([^<]*)</span>', body)
+            want[(p.page_id, pos)] = (
+                "<time" in body, body.count('data-testid="tweetText"'),
+                htmllib.unescape(link.group(1)).rsplit("/", 1)[-1] if link else "",
+                (like.group(1) or "0") if like else "0")
+    parsed = parse_cards(read_table(spark, base, "timeline_pages")).collect()
+    got = {(r.page_id, r.position): (r.has_time, r.text_blocks, r.tweet_id, r.like_cnt) for r in parsed}
+    assert got == want
