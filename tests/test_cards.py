@@ -167,3 +167,44 @@ def test_stored_pages_against_plain_text_search(spark, data_root, data):
     parsed = parse_cards(read_table(spark, base, "timeline_pages")).collect()
     got = {(r.page_id, r.position): (r.has_time, r.text_blocks, r.tweet_id, r.like_cnt) for r in parsed}
     assert got == want
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_counts_and_profiles_against_plain_text_search(spark, data_root, data):
+    """Reply, repost and view counts and hover cards, recomputed with regular expressions."""
+    import os
+    import re
+    from brandpulse.sources.tables import read_table
+    base = os.path.join(data_root, data)
+    pages = read_table(spark, base, "timeline_pages").collect()
+
+    def first_span(body, testid):
+        m = re.search(rf'data-testid="{testid}"><span>([^<]*)</span>', body)
+        return (m.group(1) or "0") if m else "0"
+
+    cards, hovers = {}, {}
+    for p in pages:
+        pos = 0
+        for attrs, body in re.findall(r"<article\b([^>]*)>(.*?)</article>", p.html, flags=re.S):
+            if "disabled" in attrs or 'data-testid="tweet"' not in attrs:
+                continue
+            pos += 1
+            views = re.search(r'<a href="[^"]*/analytics[^"]*"><span>([^<]*)</span>', body)
+            cards[(p.page_id, pos)] = (first_span(body, "reply"), first_span(body, "retweet"),
+                                       (views.group(1) or "0") if views else "0")
+        for i, body in enumerate(re.findall(
+                r'<div data-testid="hoverCardParent">(.*?)</div>\s*(?:<article|</section|<br|$)', p.html,
+                flags=re.S), start=1):
+            follow = re.search(r'data-testid="([^"-]*)-(?:un)?follow"', body)
+            following = re.search(r'<a href="/([^/"]+)/following"><span>([^<]*)</span>', body)
+            followers = re.search(r'<a href="[^"]*/verified_followers"><span>([^<]*)</span>', body)
+            hovers[(p.page_id, i)] = ("@" + following.group(1) if following else None,
+                                      follow.group(1) if follow else None,
+                                      (following.group(2) or "0") if following else "0",
+                                      (followers.group(1) or "0") if followers else "0")
+    got = {(r.page_id, r.position): (r.reply_cnt, r.retweet_cnt, r.analytics_cnt)
+           for r in parse_cards(read_table(spark, base, "timeline_pages")).collect()}
+    assert got == cards
+    got = {(r.page_id, r.position): (r.handle, r.user_id, r.following_cnt, r.followers_cnt)
+           for r in parse_profiles(read_table(spark, base, "timeline_pages")).collect()}
+    assert got == hovers
