@@ -208,3 +208,35 @@ def test_counts_and_profiles_against_plain_text_search(spark, data_root, data):
     got = {(r.page_id, r.position): (r.handle, r.user_id, r.following_cnt, r.followers_cnt)
            for r in parse_profiles(read_table(spark, base, "timeline_pages")).collect()}
     assert got == hovers
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_identity_and_content_against_plain_text_search(spark, data_root, data):
+    """Name, handle, time, badge, avatar and text, recomputed with regular expressions."""
+    import html as htmllib
+    import os
+    import re
+    from brandpulse.sources.tables import read_table
+    base = os.path.join(data_root, data)
+    want = {}
+    for p in read_table(spark, base, "timeline_pages").collect():
+        pos = 0
+        for attrs, body in re.findall(r"<article\b([^>]*)>(.*?)</article>", p.html, flags=re.S):
+            if "disabled" in attrs or 'data-testid="tweet"' not in attrs:
+                continue
+            pos += 1
+            name = re.search(r'data-testid="User-Name"><span>([^<]*)</span>', body)
+            handle = next((t for t in re.findall(r"<span>([^<]*)</span>", body) if "@" in htmllib.unescape(t)), None)
+            time = re.search(r'<time datetime="([^"]*)"', body)
+            avatar = re.search(r'data-testid="Tweet-User-Avatar"><img src="([^"]*)"', body)
+            block = re.search(r'<div data-testid="tweetText"[^>]*>(.*?)</div>', body, flags=re.S)
+            content = "".join(t for _, t in re.findall(r"<(span|a)\b[^>]*>(.*?)</\1>", block.group(1))) \
+                if block else ""
+            want[(p.page_id, pos)] = (
+                htmllib.unescape(name.group(1)) if name else None,
+                htmllib.unescape(handle) if handle is not None else None,
+                time.group(1) if time else None, 'data-testid="icon-verified"' in body,
+                htmllib.unescape(avatar.group(1)) if avatar else "", htmllib.unescape(content))
+    got = {(r.page_id, r.position): (r.user, r.handle, r.date_time, r.verified, r.profile_img, r.content)
+           for r in parse_cards(read_table(spark, base, "timeline_pages")).collect()}
+    assert got == want
