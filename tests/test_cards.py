@@ -240,3 +240,32 @@ def test_identity_and_content_against_plain_text_search(spark, data_root, data):
     got = {(r.page_id, r.position): (r.user, r.handle, r.date_time, r.verified, r.profile_img, r.content)
            for r in parse_cards(read_table(spark, base, "timeline_pages")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_entities_against_plain_text_search(spark, data_root, data):
+    """Hashtags, mentions and escaped emoji, recomputed with regular expressions."""
+    import html as htmllib
+    import os
+    import re
+    from brandpulse.sources.pages import escape_emoji
+    from brandpulse.sources.tables import read_table
+    base = os.path.join(data_root, data)
+    want = {}
+    for p in read_table(spark, base, "timeline_pages").collect():
+        pos = 0
+        for attrs, body in re.findall(r"<article\b([^>]*)>(.*?)</article>", p.html, flags=re.S):
+            if "disabled" in attrs or 'data-testid="tweet"' not in attrs:
+                continue
+            pos += 1
+            tags = [htmllib.unescape(t) for t in re.findall(r'<a href="[^"]*src=hashtag_click[^"]*">([^<]*)</a>', body)]
+            block = re.search(r'<div data-testid="tweetText"[^>]*>(.*?)</div>', body, flags=re.S)
+            inner = block.group(1) if block else ""
+            mentions = [htmllib.unescape(t) for t in re.findall(r"<a\b[^>]*>([^<]*)</a>", inner)
+                        if "@" in htmllib.unescape(t)]
+            emojis = [escape_emoji(htmllib.unescape(alt)) for src, alt in
+                      re.findall(r'<img src="([^"]*)" alt="([^"]*)">', inner) if "emoji" in src]
+            want[(p.page_id, pos)] = (tags, mentions, emojis)
+    got = {(r.page_id, r.position): (list(r.tags), list(r.mentions), list(r.emojis))
+           for r in parse_cards(read_table(spark, base, "timeline_pages")).collect()}
+    assert got == want
