@@ -15,6 +15,7 @@ from brandpulse.functions.text import clean_forum, is_relevant, utc_day, utc_day
 from brandpulse.operators import activity, collection, reports, snapshots, threads
 from brandpulse.operators.joins import skew_safe_join
 from brandpulse.operators.scoring import add_prediction
+from brandpulse.plans import topics
 from brandpulse.plans.topics import fixed_model
 from brandpulse.session import scratch_location
 from brandpulse.sources.files import forum_csv_roundtrip
@@ -253,3 +254,41 @@ def cross_community_authors(spark: SparkSession, base: str, min_communities: int
     return per_author.withColumn("communities", F.size("community_list").cast("bigint")) \
         .where(F.col("communities") >= min_communities) \
         .select("author", "communities", "comments", "community_list")
+
+
+# Product names are matched as runs of up to this many words.
+MAX_NAME_WORDS = 3
+
+
+def _words(text) -> "F.Column":
+    """Lower-case words (letters and digits), so 'Nimbus-X2!' reads as ['nimbus', 'x2']."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _ngrams(words, n: int):
+    """All runs of ``n`` consecutive words, joined by single spaces."""
+    def gram(i):
+        return F.array_join(F.slice(words, i + 1, n), " ")
+    starts = F.sequence(F.lit(0), F.size(words) - n)
+    return F.when(F.size(words) >= n, F.transform(starts, gram)).otherwise(
+        F.array().cast("array<string>"))
+
+
+def comment_product_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Which products each comment (latest fetch) names, matched as whole words ignoring
+    case and punctuation; product names come from the message log.
+
+    Names are matched by an equi-join of each comment's word n-grams (up to
+    three words) with the broadcast, size-checked list of names, never by
+    testing every comment against every name.
+    """
+    mentions = topics.scored_mentions(topics.topic_records(spark, base), topics.fixed_model(spark, base))
+    names = mentions.select(F.array_join(_words(F.col("product")), " ").alias("name")).distinct() \
+        .where((F.col("name") != "") & (F.size(F.split("name", " ")) <= MAX_NAME_WORDS))
+    names = collection.broadcast_if_small(names)
+    comments = _comments(spark, base, ["post_id", "body"]).where(F.col("body").isNotNull()) \
+        .withColumn("w", _words(F.col("body")))
+    grams = comments.select("comment_id", "post_id", F.explode(F.flatten(F.array(*[
+        _ngrams(F.col("w"), n) for n in range(1, MAX_NAME_WORDS + 1)]))).alias("name"))
+    return grams.join(names, "name").select("comment_id", "post_id", F.col("name").alias("product")) \
+        .distinct()

@@ -108,3 +108,26 @@ def test_hot_key_split_equals_plain_join(spark, sf001):
         split = skew_safe_join(comments, posts, "post_id", how, force_split=True)
         plain = comments.join(posts, "post_id", how)
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_comment_product_mentions_match_brute_force(spark, sf001):
+    import re
+    from brandpulse.plans import forum, topics
+    mentions = topics.scored_mentions(topics.topic_records(spark, sf001), topics.fixed_model(spark, sf001))
+    names = set()
+    for r in mentions.select("product").distinct().collect():
+        words = [w for w in re.split(r"[^\w]+|_", r.product.lower()) if w]
+        if words and len(words) <= 3:
+            names.add(" ".join(words))
+    want = set()
+    for r in forum._comments(spark, sf001, ["post_id", "body"]).collect():
+        if r.body is None:
+            continue
+        words = [w for w in re.split(r"[^\w]+|_", r.body.lower()) if w]
+        for n in (1, 2, 3):
+            for i in range(len(words) - n + 1):
+                g = " ".join(words[i:i + n])
+                if g in names:
+                    want.add((r.comment_id, r.post_id, g))
+    got = {tuple(r) for r in forum.comment_product_mentions(spark, sf001).collect()}
+    assert got == want and got
