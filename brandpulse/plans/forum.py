@@ -274,6 +274,22 @@ def _ngrams(words, n: int):
         F.array().cast("array<string>"))
 
 
+def _product_names(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct product names of the message log as lower-case words, size-checked for broadcast."""
+    mentions = topics.scored_mentions(topics.topic_records(spark, base), topics.fixed_model(spark, base))
+    names = mentions.select(F.array_join(_words(F.col("product")), " ").alias("name")).distinct() \
+        .where((F.col("name") != "") & (F.size(F.split("name", " ")) <= MAX_NAME_WORDS))
+    return collection.broadcast_if_small(names)
+
+
+def _name_mentions(rows: DataFrame, keys: list[str], text: str, names: DataFrame) -> DataFrame:
+    """(keys, product) for every product name that occurs in ``text`` as whole words."""
+    words = rows.where(F.col(text).isNotNull()).select(*keys, _words(F.col(text)).alias("w"))
+    grams = words.select(*keys, F.explode(F.flatten(F.array(*[
+        _ngrams(F.col("w"), n) for n in range(1, MAX_NAME_WORDS + 1)]))).alias("name"))
+    return grams.join(names, "name").select(*keys, F.col("name").alias("product")).distinct()
+
+
 def comment_product_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Which products each comment (latest fetch) names, matched as whole words ignoring
     case and punctuation; product names come from the message log.
@@ -282,13 +298,22 @@ def comment_product_mentions(spark: SparkSession, base: str) -> DataFrame:
     three words) with the broadcast, size-checked list of names, never by
     testing every comment against every name.
     """
-    mentions = topics.scored_mentions(topics.topic_records(spark, base), topics.fixed_model(spark, base))
-    names = mentions.select(F.array_join(_words(F.col("product")), " ").alias("name")).distinct() \
-        .where((F.col("name") != "") & (F.size(F.split("name", " ")) <= MAX_NAME_WORDS))
-    names = collection.broadcast_if_small(names)
-    comments = _comments(spark, base, ["post_id", "body"]).where(F.col("body").isNotNull()) \
-        .withColumn("w", _words(F.col("body")))
-    grams = comments.select("comment_id", "post_id", F.explode(F.flatten(F.array(*[
-        _ngrams(F.col("w"), n) for n in range(1, MAX_NAME_WORDS + 1)]))).alias("name"))
-    return grams.join(names, "name").select("comment_id", "post_id", F.col("name").alias("product")) \
-        .distinct()
+    comments = _comments(spark, base, ["post_id", "body"])
+    return _name_mentions(comments, ["comment_id", "post_id"], "body", _product_names(spark, base))
+
+
+def thread_brand_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawled thread, the products its title and comments name: in how many of
+    the thread's items (title or comment) each appears, and its share of all such
+    product mentions in the thread."""
+    names = _product_names(spark, base)
+    posts = _posts(spark, base, ["title"]).select("post_id", "title")
+    in_titles = _name_mentions(posts, ["post_id"], "title", names) \
+        .select("post_id", "product", F.lit("title").alias("item"))
+    comments = skew_safe_join(_comments(spark, base, ["post_id", "body"]), posts.select("post_id"),
+                              "post_id", "left_semi")
+    in_comments = _name_mentions(comments, ["comment_id", "post_id"], "body", names) \
+        .select("post_id", "product", F.col("comment_id").alias("item"))
+    counts = in_titles.unionByName(in_comments).groupBy("post_id", "product") \
+        .agg(F.count(F.lit(1)).alias("items"))
+    return reports.with_shares(counts, "post_id", "items")

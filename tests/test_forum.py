@@ -131,3 +131,31 @@ def test_comment_product_mentions_match_brute_force(spark, sf001):
                     want.add((r.comment_id, r.post_id, g))
     got = {tuple(r) for r in forum.comment_product_mentions(spark, sf001).collect()}
     assert got == want and got
+
+
+def test_thread_brand_attribution_matches_brute_force(spark, sf001):
+    import re
+    from collections import Counter
+    from brandpulse.plans import forum
+    names = {r.product for r in forum.comment_product_mentions(spark, sf001).select("product").distinct().collect()}
+    names |= {r.name for r in forum._product_names(spark, sf001).collect()}
+
+    def found(text):
+        words = [w for w in re.split(r"[^\w]+|_", (text or "").lower()) if w]
+        return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)} & names
+
+    posts = {r.post_id: r.title for r in forum._posts(spark, sf001, ["title"]).collect()}
+    counts = Counter()
+    for pid, title in posts.items():
+        for p in found(title):
+            counts[(pid, p)] += 1
+    for r in forum._comments(spark, sf001, ["post_id", "body"]).collect():
+        if r.post_id in posts:
+            for p in found(r.body):
+                counts[(r.post_id, p)] += 1
+    totals = Counter()
+    for (pid, _), n in counts.items():
+        totals[pid] += n
+    got = {(r.post_id, r.product): (r.items, round(r.share, 9))
+           for r in forum.thread_brand_attribution(spark, sf001).collect()}
+    assert got == {k: (n, round(n / totals[k[0]], 9)) for k, n in counts.items()}
