@@ -317,3 +317,18 @@ def thread_brand_attribution(spark: SparkSession, base: str) -> DataFrame:
     counts = in_titles.unionByName(in_comments).groupBy("post_id", "product") \
         .agg(F.count(F.lit(1)).alias("items"))
     return reports.with_shares(counts, "post_id", "items")
+
+
+def brand_sentiment_by_thread(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawled thread and product named in its comments, how the comments naming
+    that product split across sentiment classes, to tell praise of one brand from
+    complaints about another in the same discussion."""
+    posts = _posts(spark, base, ["post_id"]).select("post_id")
+    comments = skew_safe_join(_comments(spark, base, ["post_id", "body"]), posts, "post_id", "left_semi")
+    named = _name_mentions(comments, ["comment_id", "post_id"], "body", _product_names(spark, base))
+    scored = add_prediction(comments.select("comment_id", "body"), fixed_model(spark, base), "body",
+                            "forum").select("comment_id", "prediction")
+    counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
+    out = named.join(scored, "comment_id").groupBy("post_id", "product") \
+        .agg(F.count(F.lit(1)).alias("comments"), *counts)
+    return out.withColumn("net", F.col("positive") - F.col("negative"))

@@ -159,3 +159,27 @@ def test_thread_brand_attribution_matches_brute_force(spark, sf001):
     got = {(r.post_id, r.product): (r.items, round(r.share, 9))
            for r in forum.thread_brand_attribution(spark, sf001).collect()}
     assert got == {k: (n, round(n / totals[k[0]], 9)) for k, n in counts.items()}
+
+
+def test_brand_sentiment_by_thread_composes_mentions_and_predictions(spark, sf001):
+    from collections import Counter
+    from brandpulse.operators.scoring import add_prediction
+    from brandpulse.plans import forum
+    from brandpulse.plans.topics import fixed_model
+    mentions = forum.comment_product_mentions(spark, sf001).collect()
+    comments = forum._comments(spark, sf001, ["post_id", "body"])
+    predicted = {r.comment_id: r.prediction for r in add_prediction(
+        comments.select("comment_id", "body"), fixed_model(spark, sf001), "body", "forum").collect()}
+    posts = {r.post_id for r in forum._posts(spark, sf001, ["post_id"]).collect()}
+    want = Counter()
+    for m in mentions:
+        if m.post_id in posts:
+            want[(m.post_id, m.product, predicted[m.comment_id])] += 1
+    got = Counter()
+    for r in forum.brand_sentiment_by_thread(spark, sf001).collect():
+        for cls in ("Negative", "Positive", "Neutral", "Irrelevant"):
+            if r[cls.lower()]:
+                got[(r.post_id, r.product, cls)] += r[cls.lower()]
+        assert r.comments == r.negative + r.positive + r.neutral + r.irrelevant
+        assert r.net == r.positive - r.negative
+    assert got == want and got
