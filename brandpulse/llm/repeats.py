@@ -144,7 +144,8 @@ def passages(docs: DataFrame, shared: DataFrame, repeat: Repeat) -> DataFrame:
     """``seed, doc, version, start, passage``: the text around each shared seed of a document.
 
     ``start`` counts symbols. Stretches that repeat inside a document come once
-    for each place.
+    for each place. ``rest`` isn't used, but the caller joins the same columns later and so reads
+    what was shuffled here.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +176,7 @@ def passages(docs: DataFrame, shared: DataFrame, repeat: Repeat) -> DataFrame:
                     pa.array([piece(*x) for x in zip(who.tolist(), start.tolist(), end.tolist())], pa.binary()),
                 ], ["seed", "doc", "version", "start", "passage"])
 
-    return (docs.join(shared, "doc", "left").select("doc", "version", "text", "seeds")
+    return (docs.join(shared, "doc", "left").select("doc", "version", "text", "rest", "seeds")
             .mapInArrow(cut, "seed long, doc long, version int, start int, passage binary"))
 
 
@@ -184,10 +185,10 @@ def _pair(value: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with ``doc`` (the id, never null) and ``version``, which tells
-    apart different texts stored under one id."""
-    return docs.select("doc_id", "text", order_key().alias("doc"),
-                       F.coalesce(F.hash("text"), F.lit(0)).alias("version"))
+    """``doc, version, text, rest``: the id, never null; a number that tells apart different
+    texts stored under one id; and all columns but the text."""
+    return docs.select(order_key().alias("doc"), F.coalesce(F.hash("text"), F.lit(0)).alias("version"), "text",
+                       F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
 
 
 def repeated_spans(docs: DataFrame, repeat: Repeat, compare: Callable) -> DataFrame:

@@ -28,13 +28,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import documents, order_key
+from brandpulse.llm.common import NO_ID, documents
 from brandpulse.llm.components import component_of
 from brandpulse.session import checkpoint_root
 
 SEED = 42
 SEGMENTS = 8
 CELL_LIMIT = 16_384
+NAMELESS = (1 << 32) - 1
 
 
 def simhash(text: bytes, words: int) -> int:
@@ -137,19 +138,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4,
     """
     checkpoint_root(docs.sparkSession)
     rows = fingerprints(docs, words).checkpoint()
-    nodes = rows.groupBy("fingerprint").agg(F.min(order_key()).alias("node"))
+    # A fingerprint that only rows without an id have gets a node above every id.
+    nameless = F.lit(NO_ID) - F.xxhash64("fingerprint").bitwiseAND(F.lit(NAMELESS))
+    nodes = (rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+             .select("fingerprint", F.coalesce("least", nameless).alias("node")))
     # Different texts stored under one id are one document, so one node links them.
-    same_id = (rows.groupBy(order_key().alias("node")).agg(F.min("fingerprint").alias("x"), F.max("fingerprint")
-               .alias("y")).where("x != y").select("node"))
-    doubled = (rows.join(same_id, order_key() == F.col("node"), "left_semi").select(order_key().alias("a"), "fingerprint")
-               .join(nodes, "fingerprint").select("a", F.col("node").alias("b")))
-    groups = component_of(near_links(nodes, distance, cell_limit).unionByName(doubled))
+    doubled = (rows.where("doc_id is not null").groupBy("doc_id")
+               .agg(F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y")).where("x != y").select("doc_id"))
+    same_id = (rows.join(doubled, "doc_id", "left_semi").join(nodes, "fingerprint")
+               .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
+    groups = component_of(near_links(nodes, distance, cell_limit).unionByName(same_id))
     named = (nodes.join(groups, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return rows.join(named, "fingerprint").select(
         "doc_id", "fingerprint",
-        F.when(F.col("doc_id").isNotNull() | (F.col("component_id") != F.lit((1 << 63) - 1)), F.col("component_id"))
-        .alias("component_id"))
+        F.when(F.col("component_id") < NO_ID - NAMELESS, F.col("component_id")).alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,10 +18,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brandpulse.llm.common import documents
 from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, repeated_spans
 
+RESULTS = ["n_words", "n_removed", "kept", "factors"]
 WORDS_REMEMBERED = 1 << 20
 
 
@@ -98,14 +100,14 @@ def greedy_factors(found: list[tuple[int, int, int]]) -> list[tuple[int, int, in
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 10) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept, factors`` for every row of ``docs``.
+    """``docs`` with ``n_words, n_removed, kept, factors`` in place of ``text``.
 
     Words are runs without ASCII white space, taken as they are. A word goes if
     a run of ``window`` words that covers it also starts in a document with a
     smaller ``doc_id``. ``kept`` joins the other words by one space; ``factors``
     lists the removed stretches with the document they repeat. A null text has
     no words; a null id counts as larger than every other; rows with equal ids
-    remove nothing from each other. Other columns are ignored.
+    remove nothing from each other. Columns of these four names are replaced.
     """
     repeat = Repeat(word_symbols, window, gram)
     docs = keyed(docs)
@@ -131,17 +133,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 10)
                 kept.append(b" ".join(rest).decode())
                 factors.append([{"start": a, "end": b, "source": s} for a, b, s in own])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("rest"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string()), pa.array(factors, factor_type)],
-                ["doc_id", "n_words", "n_removed", "kept", "factors"])
+                ["rest", *RESULTS])
 
-    return (docs.join(spans, ["doc", "version"], "left").select(F.col("doc_id").cast("long"), "text", "spans")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string, "
-                             "factors array<struct<start int, end int, source long>>"))
+    out = T.StructType([
+        docs.schema["rest"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+        T.StructField("kept", T.StringType()), T.StructField("factors", T.ArrayType(T.StructType([
+            T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+            T.StructField("source", T.LongType())])))])
+    return (docs.join(spans, ["doc", "version"], "left").select("text", "rest", "spans").mapInArrow(cut, out)
+            .select(*(F.col("rest")[c].alias(c) for c in docs.schema["rest"].dataType.names if c not in RESULTS),
+                    *RESULTS))
 
 
 def text_without_copied_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the words removed as copied passages and a digest of what stays."""
-    return remove_repeated_passages(documents(spark, tables)).select(
+    docs = documents(spark, tables).select(F.col("doc_id").cast("long"), "text")
+    return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"),
         F.size("factors").cast("long").alias("n_factors"))

@@ -19,10 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brandpulse.llm.common import documents
 from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, merged, repeated_spans
 
+RESULTS = ["n_bytes", "n_removed", "n_spans", "kept"]
 _VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -65,12 +67,13 @@ def compare_passages(repeat: Repeat):
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 20) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept``: each text without its repeated strings.
+    """``docs`` with ``n_bytes, n_removed, n_spans, kept`` in place of ``text``.
 
-    ``n_spans`` counts maximal removed runs; ``kept`` holds the remaining bytes.
+    ``n_spans`` counts maximal removed runs; ``kept`` holds the remaining bytes,
+    which may end in the middle of a character where the repeat began there.
     A null text counts as empty; a null id as larger than every other. Rows with
-    equal ids never remove anything from each other. Other columns are ignored,
-    and every input row gives one row.
+    equal ids never remove anything from each other. Every input row gives one
+    row; its columns of these four names are replaced.
     """
     repeat = Repeat(byte_symbols, window, gram)
     docs = keyed(docs)
@@ -95,15 +98,25 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 20) ->
                 removed.append(len(text) - len(kept[-1]))
                 runs.append(len(starts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("rest"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                ["rest", *RESULTS])
 
-    return (docs.join(spans, ["doc", "version"], "left").select(F.col("doc_id").cast("long"), "text", "spans")
-            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    out = T.StructType([docs.schema["rest"], *(T.StructField(c, T.LongType()) for c in RESULTS[:3]),
+                        T.StructField("kept", T.BinaryType())])
+    return (docs.join(spans, ["doc", "version"], "left").select("text", "rest", "spans").mapInArrow(cut, out)
+            .select(*(F.col("rest")[c].alias(c) for c in docs.schema["rest"].dataType.names if c not in RESULTS),
+                    *RESULTS))
+
+
+@F.arrow_udf(T.StringType())
+def whole_characters(kept: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text, without characters that lost a part."""
+    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
 
 
 def text_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the bytes removed as repeats and a digest of what stays."""
-    return remove_repeated_bytes(documents(spark, tables)).select(
+    docs = documents(spark, tables).select(F.col("doc_id").cast("long"), "text")
+    return remove_repeated_bytes(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
