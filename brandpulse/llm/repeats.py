@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 
 from brandpulse.llm.common import groups_by_size, order_key
 
-SYMBOLS_AT_ONCE = 1 << 20
+# Small enough for the arrays to stay in a core's cache.
+SYMBOLS_AT_ONCE = 1 << 16
+_SHORT = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Repeat:
 
     symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, Callable[[int, int, int], bytes]]]
     window: int = 50
-    gram: int = 20
+    gram: int = 16
 
 
 def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
@@ -82,26 +84,29 @@ def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def seeds(symbols: np.ndarray, lengths: np.ndarray, window: int, gram: int):
-    """Seeds of all windows: position, hash, and the first and last window start each serves."""
-    none = np.zeros(0, np.int64)
+    """Position and hash of every seed, and the smallest hash of each window (see ``served``)."""
     n = len(symbols) - window + 1
     if n <= 0:
-        return none, none.astype(np.uint64), none, none
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     grams = gram_hashes(symbols, gram) | np.uint64(1)
     span = window - gram + 1
-    smallest = _sliding(np.minimum, grams, span)
-    ends = np.repeat(np.cumsum(lengths), lengths)[:n]
-    smallest[np.arange(window, window + n) > ends] = 0  # reaches into the next document
-    padded = np.zeros(n + 2 * (span - 1), np.uint64)
-    padded[span - 1:span - 1 + n] = smallest
-    at = np.nonzero(_sliding(np.maximum, padded, span) == grams)[0]
-    value = grams[at]
+    smallest = np.zeros(n + 2 * (span - 1), np.uint64)
+    inside = smallest[span - 1:span - 1 + n]
+    inside[:] = _sliding(np.minimum, grams, span)
+    for end in np.cumsum(lengths)[:-1].tolist():
+        inside[max(0, end - window + 1):end] = 0  # these windows reach into the next document
+    at = np.nonzero(_sliding(np.maximum, smallest, span) == grams)[0]
+    return at, grams[at], smallest
+
+
+def served(at: np.ndarray, value: np.ndarray, smallest: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last start of the windows that have the seeds ``value`` at ``at``."""
     first, last = np.full(len(at), -1), np.full(len(at), -1)
     for back in range(span):
-        serves = padded[at + (span - 1 - back)] == value
+        serves = smallest[at + (span - 1 - back)] == value
         first = np.where(serves, at - back, first)
         last = np.where(serves & (last < 0), at - back, last)
-    return at, value, first, last
+    return first, last
 
 
 def _blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -121,7 +126,7 @@ def seed_rows(docs: DataFrame, repeat: Repeat) -> DataFrame:
             ids = batch.column("doc").to_numpy(zero_copy_only=False)
             for a, texts in _blocks(_utf8(batch.column("text"))):
                 symbols, lengths, _ = repeat.symbols(texts)
-                at, value, _, _ = seeds(symbols, lengths, repeat.window, repeat.gram)
+                at, value, _ = seeds(symbols, lengths, repeat.window, repeat.gram)
                 owner = np.searchsorted(np.cumsum(lengths), at, side="right")
                 order = np.lexsort((value, owner))
                 owner, value = owner[order], value[order]
@@ -134,10 +139,15 @@ def seed_rows(docs: DataFrame, repeat: Repeat) -> DataFrame:
 
 
 def shared_seeds(rows: DataFrame) -> DataFrame:
-    """``doc, seeds``: per document, its seeds that some other document has too."""
+    """``doc, seeds``: per document, its seeds that some other document has too.
+
+    31 bits of each will do: they only tell apart the seeds of one document, and a
+    seed too many costs a comparison, no more.
+    """
     same = W.partitionBy("seed")
     return (rows.withColumn("least", F.min("doc").over(same)).withColumn("most", F.max("doc").over(same))
-            .where("least < most").groupBy("doc").agg(F.collect_list("seed").alias("seeds")))
+            .where("least < most").groupBy("doc").agg(F.collect_list(F.col("seed").bitwiseAND(F.lit(_SHORT)).cast("int"))
+                                                .alias("seeds")))
 
 
 def passages(docs: DataFrame, shared: DataFrame, repeat: Repeat) -> DataFrame:
@@ -158,18 +168,19 @@ def passages(docs: DataFrame, shared: DataFrame, repeat: Repeat) -> DataFrame:
                 if not known_counts.sum():
                     continue
                 symbols, lengths, piece = repeat.symbols(texts)
-                at, value, first, last = seeds(symbols, lengths, repeat.window, repeat.gram)
+                at, value, smallest = seeds(symbols, lengths, repeat.window, repeat.gram)
                 begins = np.cumsum(lengths) - lengths
                 owner = np.searchsorted(np.cumsum(lengths), at, side="right")
                 # A seed counts only in the documents that list it.
-                listed = known.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                listed = known.flatten().to_numpy(zero_copy_only=False).astype(np.uint64)
                 keys = np.sort(_pair(listed, np.repeat(np.arange(len(texts)), known_counts)))
-                own = _pair(value, owner)
+                own = _pair(value & np.uint64(_SHORT), owner)
                 found = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                 hit = np.nonzero(keys[found] == own)[0]
                 who = owner[hit]
-                start = first[hit] - begins[who]
-                end = last[hit] - begins[who] + repeat.window
+                first, last = served(at[hit], value[hit], smallest, repeat.window - repeat.gram + 1)
+                start = first - begins[who]
+                end = last - begins[who] + repeat.window
                 yield pa.RecordBatch.from_arrays([
                     pa.array(value[hit].view(np.int64)), pa.array(ids[a + who]), pa.array(version[a + who]),
                     pa.array(start.astype(np.int32)),
@@ -192,7 +203,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, repeat: Repeat, compare: Callable) -> DataFrame:
-    """``doc, version, spans``: where windows start that a document with a smaller id has too.
+    """``doc, spans``: where windows start that a document with a smaller id has too.
 
     ``docs`` comes from ``keyed``. ``compare`` gets the passages as Arrow batches,
     those of one seed together and by ascending document, and returns batches of
@@ -203,8 +214,18 @@ def repeated_spans(docs: DataFrame, repeat: Repeat, compare: Callable) -> DataFr
     stretches = passages(docs, shared, repeat)
     found = (stretches.repartition("seed").sortWithinPartitions("seed", "doc")
              .mapInArrow(compare, "doc long, version int, start int, end int, source long"))
-    return found.groupBy("doc", "version").agg(
-        F.collect_list(F.struct("start", "end", "source")).alias("spans"))
+    # By document alone, as in passages(): the join that follows then reads the texts shuffled there.
+    return found.groupBy("doc").agg(F.collect_list(F.struct("version", "start", "end", "source")).alias("spans"))
+
+
+def own_spans(column: pa.Array, versions: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and source of the spans found for one row of the joined documents."""
+    found = column[row].values
+    if found is None:
+        return (np.zeros(0, np.int64),) * 3
+    version, *rest = (found.field(c).to_numpy(zero_copy_only=False) for c in ("version", "start", "end", "source"))
+    mine = version == versions[row].as_py()
+    return tuple(x[mine] for x in rest)
 
 
 class EarlierWindows:

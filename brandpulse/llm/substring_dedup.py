@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brandpulse.llm.common import documents
-from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, repeated_spans
+from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, own_spans, repeated_spans
 
 RESULTS = ["n_words", "n_removed", "kept", "factors"]
 WORDS_REMEMBERED = 1 << 20
@@ -117,12 +117,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 10)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept, factors = [], [], [], []
-            spans = batch.column("spans")
+            found, versions = batch.column("spans"), batch.column("version")
             for i, text in enumerate(batch.column("text").cast(pa.large_binary()).to_pylist()):
                 words = (text or b"").split()
-                mine = spans[i].values
-                own = greedy_factors(list(zip(*(mine.field(c).to_pylist() for c in ("start", "end", "source"))))) \
-                    if mine is not None else []
+                own = greedy_factors(list(zip(*(x.tolist() for x in own_spans(found, versions, i)))))
                 rest, at = [], 0
                 for start, end, _ in own:
                     rest += words[at:start]
@@ -142,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 10)
         T.StructField("kept", T.StringType()), T.StructField("factors", T.ArrayType(T.StructType([
             T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
             T.StructField("source", T.LongType())])))])
-    return (docs.join(spans, ["doc", "version"], "left").select("text", "rest", "spans").mapInArrow(cut, out)
+    return (docs.join(spans, "doc", "left").select("version", "text", "rest", "spans").mapInArrow(cut, out)
             .select(*(F.col("rest")[c].alias(c) for c in docs.schema["rest"].dataType.names if c not in RESULTS),
                     *RESULTS))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brandpulse.llm.common import documents
-from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, merged, repeated_spans
+from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, merged, own_spans, repeated_spans
 
 RESULTS = ["n_bytes", "n_removed", "n_spans", "kept"]
 _VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -66,7 +66,7 @@ def compare_passages(repeat: Repeat):
     return compare
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 20) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 16) -> DataFrame:
     """``docs`` with ``n_bytes, n_removed, n_spans, kept`` in place of ``text``.
 
     ``n_spans`` counts maximal removed runs; ``kept`` holds the remaining bytes,
@@ -82,14 +82,12 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 20) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, runs, kept = [], [], [], []
-            found = batch.column("spans")
+            found, versions = batch.column("spans"), batch.column("version")
             for i, text in enumerate(batch.column("text").cast(pa.large_binary()).to_pylist()):
                 text = text or b""
-                mine = found[i].values
-                starts, ends = (merged(*(mine.field(c).to_numpy(zero_copy_only=False) for c in ("start", "end")))
-                                if mine is not None else ((), ()))
+                starts, ends = merged(*own_spans(found, versions, i)[:2])
                 at, pieces = 0, []
-                for start, end in zip(starts, ends):
+                for start, end in zip(starts.tolist(), ends.tolist()):
                     pieces.append(text[at:start])
                     at = end
                 pieces.append(text[at:])
@@ -104,7 +102,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 20) ->
 
     out = T.StructType([docs.schema["rest"], *(T.StructField(c, T.LongType()) for c in RESULTS[:3]),
                         T.StructField("kept", T.BinaryType())])
-    return (docs.join(spans, ["doc", "version"], "left").select("text", "rest", "spans").mapInArrow(cut, out)
+    return (docs.join(spans, "doc", "left").select("version", "text", "rest", "spans").mapInArrow(cut, out)
             .select(*(F.col("rest")[c].alias(c) for c in docs.schema["rest"].dataType.names if c not in RESULTS),
                     *RESULTS))
 
