@@ -6,13 +6,15 @@ The seed depends on the window's content alone, so equal windows have equal
 seeds wherever they occur, and neighbouring windows mostly share one: there is
 about one seed for every ``(window - gram) / 2`` positions.
 
-1. ``seed_rows``: every document lists its distinct seeds.
-2. ``shared_seeds``: seeds that occur in a single document are gone; no window
-   around them can repeat elsewhere.
-3. ``passages``: for each shared seed, the stretch of text that holds all
-   windows with that seed. Only these stretches are shuffled, once, by seed.
+The *stretch* of a seed is the text its windows cover.
+
+1. ``stretch_rows``: every document lists its seeds, with a hash of each stretch.
+2. ``judged``: a seed that no other document has is gone. A stretch that an earlier
+   document has as well repeats as a whole. What is left are stretches that lie at
+   the edge of a repeated string, or merely share the seed.
+3. ``passages``: only the text of these is shuffled, once, by seed, and compared
+   with other stretches of the seed, in order of the document.
 
-An operator then compares the stretches of one seed, in order of the document.
 No pair of documents is ever formed. Texts travel by ``doc_id`` once; both joins
 that need them read the same exchange.
 """
@@ -28,11 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from brandpulse.llm.common import groups_by_size, order_key
+from brandpulse.llm.common import NO_ID, groups_by_size, order_key
 
 # Small enough for the arrays to stay in a core's cache.
 SYMBOLS_AT_ONCE = 1 << 16
-_SHORT = (1 << 31) - 1
+
+
+SPAN = ["doc", "version", "start", "end", "source"]
 
 
 @dataclass(frozen=True)
@@ -83,30 +87,33 @@ def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def seeds(symbols: np.ndarray, lengths: np.ndarray, window: int, gram: int):
-    """Position and hash of every seed, and the smallest hash of each window (see ``served``)."""
+def stretches(symbols: np.ndarray, lengths: np.ndarray, window: int, gram: int):
+    """Every seed with its stretch: hash, first symbol, end, document (a position in ``lengths``)
+    and a 32-bit hash of the stretch."""
     n = len(symbols) - window + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        none = np.zeros(0, np.int64)
+        return none.astype(np.uint64), none, none, none, none.astype(np.int32)
     grams = gram_hashes(symbols, gram) | np.uint64(1)
     span = window - gram + 1
     smallest = np.zeros(n + 2 * (span - 1), np.uint64)
     inside = smallest[span - 1:span - 1 + n]
     inside[:] = _sliding(np.minimum, grams, span)
-    for end in np.cumsum(lengths)[:-1].tolist():
+    ends = np.cumsum(lengths)
+    for end in ends[:-1].tolist():
         inside[max(0, end - window + 1):end] = 0  # these windows reach into the next document
     at = np.nonzero(_sliding(np.maximum, smallest, span) == grams)[0]
-    return at, grams[at], smallest
-
-
-def served(at: np.ndarray, value: np.ndarray, smallest: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last start of the windows that have the seeds ``value`` at ``at``."""
+    value = grams[at]
     first, last = np.full(len(at), -1), np.full(len(at), -1)
     for back in range(span):
         serves = smallest[at + (span - 1 - back)] == value
         first = np.where(serves, at - back, first)
         last = np.where(serves & (last < 0), at - back, last)
-    return first, last
+    # The first and the last window overlap or touch, so the two stand for the whole stretch.
+    windows = gram_hashes(symbols, window)
+    mixed = (windows[first] * np.uint64(0x9E3779B97F4A7C15) + windows[last]) * np.uint64(0xD6E8FEB86659FD93)
+    print32 = ((mixed >> np.uint64(32)).astype(np.uint32) + (last - first).astype(np.uint32)).view(np.int32)
+    return value, first, last + window, np.searchsorted(ends, at, side="right"), print32
 
 
 def _blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -118,81 +125,86 @@ def _utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
-def seed_rows(docs: DataFrame, repeat: Repeat) -> DataFrame:
-    """``seed, doc``: the distinct seeds of every document. ``docs`` has ``doc, text``."""
+def stretch_rows(docs: DataFrame, repeat: Repeat) -> DataFrame:
+    """``seed, stretch, doc``: the distinct stretches of every document. ``docs`` has ``doc, text``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc").to_numpy(zero_copy_only=False)
             for a, texts in _blocks(_utf8(batch.column("text"))):
                 symbols, lengths, _ = repeat.symbols(texts)
-                at, value, _ = seeds(symbols, lengths, repeat.window, repeat.gram)
-                owner = np.searchsorted(np.cumsum(lengths), at, side="right")
-                order = np.lexsort((value, owner))
-                owner, value = owner[order], value[order]
-                new = np.ones(len(value), bool)
-                new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
+                seed, _, _, owner, stretch = stretches(symbols, lengths, repeat.window, repeat.gram)
+                _, new = np.unique(_named(seed, stretch) ^ _spread(owner), return_index=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(value[new].view(np.int64)), pa.array(ids[a + owner[new]])], ["seed", "doc"])
-
-    return docs.select("doc", "text").mapInArrow(listed, "seed long, doc long")
+                    [pa.array(seed[new].view(np.int64)), pa.array(stretch[new]), pa.array(ids[a + owner[new]])],
+                    ["seed", "stretch", "doc"])
 
+    return docs.select("doc", "text").mapInArrow(listed, "seed long, stretch int, doc long")
 
-def shared_seeds(rows: DataFrame) -> DataFrame:
-    """``doc, seeds``: per document, its seeds that some other document has too.
 
-    31 bits of each will do: they only tell apart the seeds of one document, and a
-    seed too many costs a comparison, no more.
-    """
-    same = W.partitionBy("seed")
-    return (rows.withColumn("least", F.min("doc").over(same)).withColumn("most", F.max("doc").over(same))
-            .where("least < most").groupBy("doc").agg(F.collect_list(F.col("seed").bitwiseAND(F.lit(_SHORT)).cast("int"))
-                                                .alias("seeds")))
+def judged(rows: DataFrame) -> DataFrame:
+    """``doc, whole, open``: names of a document's stretches that repeat an earlier document's
+    as a whole, and of those whose text must be compared."""
+    seed, stretch = W.partitionBy("seed"), W.partitionBy("seed", "stretch")
+    name = F.col("seed").bitwiseXOR(F.col("stretch").cast("long"))
+    whole = F.col("first") < F.col("doc")
+    return (rows.repartition("seed").withColumn("first", F.min("doc").over(stretch))
+            .withColumn("least", F.min("stretch").over(seed)).withColumn("most", F.max("stretch").over(seed))
+            .where(whole | (F.col("least") < F.col("most")))
+            .groupBy("doc").agg(F.collect_list(F.when(whole, name)).alias("whole"),
+                                F.collect_list(F.when(~whole, name)).alias("open")))
 
 
-def passages(docs: DataFrame, shared: DataFrame, repeat: Repeat) -> DataFrame:
-    """``seed, doc, version, start, passage``: the text around each shared seed of a document.
+def passages(docs: DataFrame, judgement: DataFrame, repeat: Repeat) -> DataFrame:
+    """``seed, doc, version, start, end, passage``: the open stretches of every document with their text.
 
-    ``start`` counts symbols. Stretches that repeat inside a document come once
-    for each place. ``rest`` isn't used, but the caller joins the same columns later and so reads
-    what was shuffled here.
+    Places count symbols. Whole repeats come joined, without a passage and under
+    their document's number instead of a seed. ``rest`` isn't used, but the caller
+    joins the same columns later and so reads what was shuffled here.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, version = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "version"))
-            column = batch.column("seeds")
             for a, texts in _blocks(_utf8(batch.column("text"))):
-                known = column.slice(a, len(texts))
-                known_counts = known.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                if not known_counts.sum():
+                whole, opened = (_listed(batch.column(c).slice(a, len(texts))) for c in ("whole", "open"))
+                if not len(whole) and not len(opened):
                     continue
                 symbols, lengths, piece = repeat.symbols(texts)
-                at, value, smallest = seeds(symbols, lengths, repeat.window, repeat.gram)
+                seed, first, end, owner, stretch = stretches(symbols, lengths, repeat.window, repeat.gram)
                 begins = np.cumsum(lengths) - lengths
-                owner = np.searchsorted(np.cumsum(lengths), at, side="right")
-                # A seed counts only in the documents that list it.
-                listed = known.flatten().to_numpy(zero_copy_only=False).astype(np.uint64)
-                keys = np.sort(_pair(listed, np.repeat(np.arange(len(texts)), known_counts)))
-                own = _pair(value & np.uint64(_SHORT), owner)
-                found = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                hit = np.nonzero(keys[found] == own)[0]
-                who = owner[hit]
-                first, last = served(at[hit], value[hit], smallest, repeat.window - repeat.gram + 1)
-                start = first - begins[who]
-                end = last - begins[who] + repeat.window
+                key = _named(seed, stretch) ^ _spread(owner)
+                settled, asked = np.isin(key, whole), np.nonzero(np.isin(key, opened))[0]
+                start, stop = merged(first[settled], end[settled], touching=False)
+                who = np.searchsorted(begins + lengths, start, side="right")
+                doc = owner[asked]
+                places = np.concatenate([who, doc])
+                start = np.concatenate([start, first[asked]]) - begins[places]
+                stop = np.concatenate([stop, end[asked]]) - begins[places]
+                text = [None] * len(who) + [piece(*x) for x in zip(
+                    doc.tolist(), start[len(who):].tolist(), stop[len(who):].tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(value[hit].view(np.int64)), pa.array(ids[a + who]), pa.array(version[a + who]),
-                    pa.array(start.astype(np.int32)),
-                    pa.array([piece(*x) for x in zip(who.tolist(), start.tolist(), end.tolist())], pa.binary()),
-                ], ["seed", "doc", "version", "start", "passage"])
+                    pa.array(np.concatenate([ids[a + who], seed[asked].view(np.int64)])), pa.array(ids[a + places]),
+                    pa.array(version[a + places]), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+                    pa.array(text, pa.binary())], ["seed", "doc", "version", "start", "end", "passage"])
 
-    return (docs.join(shared, "doc", "left").select("doc", "version", "text", "rest", "seeds")
-            .mapInArrow(cut, "seed long, doc long, version int, start int, passage binary"))
+    return (docs.join(judgement, "doc", "left").select("doc", "version", "text", "rest", "whole", "open")
+            .mapInArrow(cut, "seed long, doc long, version int, start int, end int, passage binary"))
 
 
-def _pair(value: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    return value ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def _named(seed: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    return seed ^ stretch.astype(np.int64).view(np.uint64)
+
+
+def _spread(owner: np.ndarray) -> np.ndarray:
+    return owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _listed(names: pa.Array) -> np.ndarray:
+    """The names in a column of lists, each marked with its row."""
+    counts = names.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return (names.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            ^ _spread(np.repeat(np.arange(len(counts)), counts)))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -202,18 +214,42 @@ def keyed(docs: DataFrame) -> DataFrame:
                        F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
 
 
-def repeated_spans(docs: DataFrame, repeat: Repeat, compare: Callable) -> DataFrame:
+def repeated_spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
     """``doc, spans``: where windows start that a document with a smaller id has too.
 
-    ``docs`` comes from ``keyed``. ``compare`` gets the passages as Arrow batches,
-    those of one seed together and by ascending document, and returns batches of
-    ``doc, version, start, end, source``: symbols [start, end) repeat a string of
-    document ``source``.
+    ``docs`` comes from ``keyed``. Every span has the ``version`` of its text, its
+    ``start`` and ``end`` in symbols, and ``source``, the first document that has the
+    string, or ``NO_ID`` where stretches from several may have been joined.
     """
-    shared = shared_seeds(seed_rows(docs, repeat))
-    stretches = passages(docs, shared, repeat)
-    found = (stretches.repartition("seed").sortWithinPartitions("seed", "doc")
-             .mapInArrow(compare, "doc long, version int, start int, end int, source long"))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = EarlierWindows(repeat)
+        for batch in batches:
+            known = batch.filter(batch.column("passage").is_null())
+            if known.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [*(known.column(c) for c in SPAN[:4]), pa.array(np.full(known.num_rows, NO_ID))], SPAN)
+            batch = batch.filter(batch.column("passage").is_valid())
+            if not batch.num_rows:
+                continue
+            seed, doc, version, start = (batch.column(c).to_numpy(zero_copy_only=False)
+                                         for c in ("seed", "doc", "version", "start"))
+            row, offset, source = earlier.look_up(seed, doc, batch.column("passage").to_pylist())
+            if not len(row):
+                continue
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (offset[1:] != offset[:-1] + 1) | (source[1:] != source[:-1])
+            first = np.nonzero(new)[0]
+            last = np.append(first[1:] - 1, len(row) - 1)
+            row, source = row[first], source[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[row]), pa.array(version[row]),
+                 pa.array((start[row] + offset[first]).astype(np.int32)),
+                 pa.array((start[row] + offset[last] + repeat.window).astype(np.int32)), pa.array(source)], SPAN)
+
+    found = (passages(docs, judged(stretch_rows(docs, repeat)), repeat)
+             .repartition("seed").sortWithinPartitions("seed", "doc")
+             .mapInArrow(settle, "doc long, version int, start int, end int, source long"))
     # By document alone, as in passages(): the join that follows then reads the texts shuffled there.
     return found.groupBy("doc").agg(F.collect_list(F.struct("version", "start", "end", "source")).alias("spans"))
 
@@ -262,12 +298,12 @@ class EarlierWindows:
         return row[keep], offset[keep], source[keep]
 
 
-def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping or touching intervals joined, in ascending order."""
+def merged(starts: np.ndarray, ends: np.ndarray, touching: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping intervals joined, and touching ones unless told otherwise, in ascending order."""
     if not len(starts):
         return starts, ends
     order = np.argsort(starts, kind="stable")
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     new = np.ones(len(starts), bool)
-    new[1:] = starts[1:] > reach[:-1]
+    new[1:] = starts[1:] > reach[:-1] if touching else starts[1:] >= reach[:-1]
     return starts[new], reach[np.append(np.nonzero(new)[0][1:] - 1, len(starts) - 1)]

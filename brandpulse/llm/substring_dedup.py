@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brandpulse.llm.common import documents
-from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, own_spans, repeated_spans
+from brandpulse.llm.common import NO_ID, documents
+from brandpulse.llm.repeats import Repeat, keyed, own_spans, repeated_spans
 
 RESULTS = ["n_words", "n_removed", "kept", "factors"]
 WORDS_REMEMBERED = 1 << 20
@@ -48,33 +48,6 @@ def word_symbols(texts: list[bytes]):
     return symbols, lengths, lambda i, start, end: b" ".join(words[i][start:end])
 
 
-def _factors_of_passages(repeat: Repeat):
-    """For ``repeated_spans``: stretches of each passage copied from one earlier document."""
-
-    def factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier = EarlierWindows(repeat)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            seed, doc, version, start = (batch.column(c).to_numpy(zero_copy_only=False)
-                                         for c in ("seed", "doc", "version", "start"))
-            row, offset, source = earlier.look_up(seed, doc, batch.column("passage").to_pylist())
-            if not len(row):
-                continue
-            new = np.ones(len(row), bool)
-            new[1:] = (row[1:] != row[:-1]) | (offset[1:] != offset[:-1] + 1) | (source[1:] != source[:-1])
-            first = np.nonzero(new)[0]
-            last = np.append(first[1:] - 1, len(row) - 1)
-            row, source = row[first], source[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row]), pa.array(version[row]),
-                 pa.array((start[row] + offset[first]).astype(np.int32)),
-                 pa.array((start[row] + offset[last] + repeat.window).astype(np.int32)), pa.array(source)],
-                ["doc", "version", "start", "end", "source"])
-
-    return factor
-
-
 def greedy_factors(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The parse of one document: from left to right, always the copy that reaches furthest.
 
@@ -105,13 +78,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 10)
     Words are runs without ASCII white space, taken as they are. A word goes if
     a run of ``window`` words that covers it also starts in a document with a
     smaller ``doc_id``. ``kept`` joins the other words by one space; ``factors``
-    lists the removed stretches with the document they repeat. A null text has
+    lists the removed stretches with the first document they repeat (null if several may be joined). A null text has
     no words; a null id counts as larger than every other; rows with equal ids
     remove nothing from each other. Columns of these four names are replaced.
     """
     repeat = Repeat(word_symbols, window, gram)
     docs = keyed(docs)
-    spans = repeated_spans(docs, repeat, _factors_of_passages(repeat))
+    spans = repeated_spans(docs, repeat)
     factor_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("source", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 10)
                 counts.append(len(words))
                 removed.append(len(words) - len(rest))
                 kept.append(b" ".join(rest).decode())
-                factors.append([{"start": a, "end": b, "source": s} for a, b, s in own])
+                factors.append([{"start": a, "end": b, "source": None if s == NO_ID else s} for a, b, s in own])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("rest"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string()), pa.array(factors, factor_type)],

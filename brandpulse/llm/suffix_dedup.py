@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brandpulse.llm.common import documents
-from brandpulse.llm.repeats import EarlierWindows, Repeat, keyed, merged, own_spans, repeated_spans
+from brandpulse.llm.repeats import Repeat, keyed, merged, own_spans, repeated_spans
 
 RESULTS = ["n_bytes", "n_removed", "n_spans", "kept"]
 _VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -35,37 +35,6 @@ def byte_symbols(texts: list[bytes]):
             lambda i, start, end: texts[i][start:end])
 
 
-def starts_by_row(row: np.ndarray, offset: np.ndarray, source: np.ndarray, window: int):
-    """Consecutive window starts of one row joined: row, first start, end, source of the first."""
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (offset[1:] != offset[:-1] + 1)
-    first = np.nonzero(new)[0]
-    last = np.append(first[1:] - 1, len(row) - 1)[:len(first)]
-    return row[first], offset[first], offset[last] + window, source[first]
-
-
-def compare_passages(repeat: Repeat):
-    """For ``repeated_spans``: the strings of each passage that an earlier document has."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier = EarlierWindows(repeat)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            seed, doc, version, start = (batch.column(c).to_numpy(zero_copy_only=False)
-                                         for c in ("seed", "doc", "version", "start"))
-            row, offset, source = earlier.look_up(seed, doc, batch.column("passage").to_pylist())
-            if not len(row):
-                continue
-            row, begin, end, source = starts_by_row(row, offset, source, repeat.window)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row]), pa.array(version[row]), pa.array((start[row] + begin).astype(np.int32)),
-                 pa.array((start[row] + end).astype(np.int32)), pa.array(source)],
-                ["doc", "version", "start", "end", "source"])
-
-    return compare
-
-
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 16) -> DataFrame:
     """``docs`` with ``n_bytes, n_removed, n_spans, kept`` in place of ``text``.
 
@@ -77,7 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, gram: int = 16) ->
     """
     repeat = Repeat(byte_symbols, window, gram)
     docs = keyed(docs)
-    spans = repeated_spans(docs, repeat, compare_passages(repeat))
+    spans = repeated_spans(docs, repeat)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
