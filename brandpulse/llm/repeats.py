@@ -135,6 +135,7 @@ def stretch_rows(docs: DataFrame, repeat: Repeat) -> DataFrame:
                 symbols, lengths, _ = repeat.symbols(texts)
                 seed, _, _, owner, stretch = stretches(symbols, lengths, repeat.window, repeat.gram)
                 _, new = np.unique(_named(seed, stretch) ^ _spread(owner), return_index=True)
+                new.sort()  # rows of one document together compress best
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(seed[new].view(np.int64)), pa.array(stretch[new]), pa.array(ids[a + owner[new]])],
                     ["seed", "stretch", "doc"])
