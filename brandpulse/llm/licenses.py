@@ -185,8 +185,8 @@ def scan_licenses(docs: DataFrame, rules: list[dict] | None = None) -> DataFrame
     rules = signature_rules() if rules is None else rules
     table = F.from_json(F.lit(json.dumps(rules)),
                         "array<struct<priority:int,label:string,keyword:string,pattern:string>>")
-    keywords = sorted({r["keyword"] for r in rules})
-    any_keyword = F.col("words").rlike("|".join(keywords))
+    keywords = sorted({r["keyword"][1:] for r in rules})
+    any_keyword = F.col("words").rlike(f" (?:{'|'.join(keywords)})")
     gated = F.filter(table, lambda r: F.contains(F.col("words"), r["keyword"]))
     found = _resolved(F.flatten(F.transform(gated, lambda r: _places(F.col("words"), r))))
     none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
