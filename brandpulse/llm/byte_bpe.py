@@ -3,7 +3,7 @@
 A text is cut by the tokenizer's split pattern; each piece ("word") is encoded
 on its own by folding ranked merges over its bytes: the adjacent pair whose
 concatenation has the lowest rank merges first, the leftmost of equals, until no
-pair has a rank. Words repeat, so a task folds each different word once and
+pair has a rank. Words repeat, so a worker folds each different word once and
 remembers it. Decoding concatenates the tokens' bytes.
 
 The vocabulary is read once where the job is planned and travels with the tasks;
@@ -106,6 +106,16 @@ class _Encoder(dict):
         return ids
 
 
+_encoders: list[_Encoder] = []
+
+
+def _encoder(ranks: dict[bytes, int]) -> _Encoder:
+    """The encoder of this Python worker, which goes on from task to task."""
+    if not _encoders or _encoders[0].ranks is not ranks:
+        _encoders[:] = [_Encoder(ranks)]
+    return _encoders[0]
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with a column ``ids``, the tokens of ``text``; a null text counts as empty.
 
@@ -115,7 +125,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     docs = docs.drop("ids")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known = regex.compile(pattern), _Encoder(shared.value)
+        split, known = regex.compile(pattern), _encoder(shared.value)
         for batch in batches:
             column = batch.column("text")
             for start in range(0, batch.num_rows, 512):

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.common import documents
+from brandpulse.session import checkpoint_root
 from brandpulse.sources.tables import read_table
 
 SEED_WORDS = 3
@@ -157,21 +158,58 @@ def passages_for(items: Items, words: np.ndarray) -> dict[int, list[tuple[int, i
     return spans
 
 
-def _counted(docs: DataFrame, shared) -> dict[int, int]:
-    """How many documents hold each seed: one number per seed of the test set."""
+def candidates(docs: DataFrame, shared) -> DataFrame:
+    """``doc_id, item, start, words, seeds``: stretches around seeds, as word numbers."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
-        total = np.zeros(len(items.sorted), np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                _, keys = items.hits(items.numbered(text))
-                total[np.searchsorted(items.sorted, np.unique(keys))] += 1
-        some = np.nonzero(total)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(items.sorted[some]), pa.array(total[some])], ["seed", "n"])
+            rows = []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                words = items.numbered(text)
+                for item, spans in passages_for(items, words).items():
+                    for start, end in spans:
+                        own = words[start:end]
+                        rows.append((doc_id, item, start, own, np.unique(items.hits(own)[1])))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (
+                    pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())))],
+                ["doc_id", "item", "start", "words", "seeds"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id long, item int, start int, words array<int>, seeds array<long>")
 
-    rows = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r.seed: r.n for r in rows.collect()}
+
+def _aligned(passages: DataFrame, shared, min_score: float) -> DataFrame:
+    """The passages with a seed that was kept, aligned with their item."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = shared.value
+        rare = defaultdict(set)
+        for key, places in items.seeds.items():
+            for item, _ in places:
+                rare[item].add(key)
+        for batch in batches:
+            waiting = defaultdict(list)
+            for doc_id, item, start, words, seeds in zip(*(c.to_pylist() for c in batch.columns)):
+                if not rare[item].isdisjoint(seeds):
+                    waiting[item].append((doc_id, start, np.array(words, np.int64)))
+            rows = []
+            for item, places in waiting.items():
+                for i in range(0, len(places), 1024):
+                    some = places[i:i + 1024]
+                    rows += [(doc_id, items.ids[item], score, start + first, start + last)
+                             for (doc_id, start, _), (score, first, last)
+                             in zip(some, align(items.words[item], [p[2] for p in some])) if score >= min_score]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (
+                    pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()))],
+                ["doc_id", "item_id", "score", "first_word", "last_word"])
+
+    best = F.max(F.struct("score", (-F.col("first_word")).alias("back"), "last_word"))
+    return (passages.select("doc_id", "item", "start", "words", "seeds").mapInArrow(match, FOUND)
+            .groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .select("doc_id", "item_id", "best.score", (-F.col("best.back")).alias("first_word"), "best.last_word"))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -179,49 +217,26 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: fl
 
     ``score`` is 1 for an exact copy and at least ``min_score``; the words (runs of
     letters and digits, counted from 0) are those of the best place. An item counts
-    once for each document row. Null or wordless texts match nothing.
+    once for each ``doc_id``, documents without one together. Null or wordless
+    texts match nothing.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     texts = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     blocks = max(1, -(-texts.count() // ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         items = Items([tuple(r) for r in own])
-        items.keep_rarest(_counted(docs, spark.sparkContext.broadcast(items)))
-        part = _matched(docs, spark.sparkContext.broadcast(items), min_score)
+        # Texts are read once: both the counts and the alignment work on what was cut out.
+        passages = candidates(docs, spark.sparkContext.broadcast(items)).checkpoint()
+        counts = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").count().collect()
+        items.keep_rarest({r.seed: r["count"] for r in counts})
+        part = _aligned(passages, spark.sparkContext.broadcast(items), min_score)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _matched(docs: DataFrame, shared, min_score: float) -> DataFrame:
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
-        for batch in batches:
-            waiting = defaultdict(list)
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                words = items.numbered(text)
-                for item, spans in passages_for(items, words).items():
-                    waiting[item] += [(row, start, words[start:end]) for start, end in spans]
-            best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for item, places in waiting.items():
-                for i in range(0, len(places), 1024):
-                    some = places[i:i + 1024]
-                    for (row, start, _), (score, first, last) in zip(some, align(items.words[item],
-                                                                                 [p[2] for p in some])):
-                        key = (row, items.ids[item])
-                        if score >= min_score and score > best.get(key, (0,))[0]:
-                            best[key] = (score, start + first, start + last)
-            ids = batch.column("doc_id").to_pylist()
-            rows = [(ids[row], item, *found) for (row, item), found in sorted(best.items())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (
-                    pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()))],
-                ["doc_id", "item_id", "score", "first_word", "last_word"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(match, FOUND)
-
-
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every document that reproduces a benchmark item, with the item and how much of it."""
     return find_benchmark_passages(documents(spark, tables), read_table(spark, tables, "benchmark"))
