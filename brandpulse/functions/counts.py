@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN = r"^[0-9]+(,[0-9]{3})*$"
-_SCALED = r"^([0-9]{1,15}(\.[0-9]{1,18})?)([KkMm])$"
+_PLAIN = r"^[0-9]+(,[0-9]{3})*\z"
+_SCALED = r"^([0-9]{1,15}(\.[0-9]{1,18})?)([KkMm])\z"
 
 
 def display_count(text: Column | str) -> Column:

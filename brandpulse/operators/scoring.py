@@ -17,6 +17,7 @@ the term instead.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import pandas as pd
@@ -45,6 +46,12 @@ class LinearModel:
     weights: tuple[dict[str, float], ...]
     stop_words: tuple[str, ...] = MODEL_STOP_WORDS
 
+    @property
+    def fingerprint(self) -> str:
+        """Changes whenever the model may predict something else; names what it has scored."""
+        parts = (self.class_names, self.intercepts, [sorted(w.items()) for w in self.weights], self.stop_words)
+        return hashlib.sha1(repr(parts).encode("utf-8")).hexdigest()[:12]
+
     @property
     def num_classes(self) -> int:
         return len(self.class_names)

@@ -256,47 +256,35 @@ def cross_community_authors(spark: SparkSession, base: str, min_communities: int
         .select("author", "communities", "comments", "community_list")
 
 
-# Product names are matched as runs of up to this many words.
-MAX_NAME_WORDS = 3
-
-
 def _words(text) -> "F.Column":
     """Lower-case words (letters and digits), so 'Nimbus-X2!' reads as ['nimbus', 'x2']."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _ngrams(words, n: int):
-    """All runs of ``n`` consecutive words, joined by single spaces."""
-    def gram(i):
-        return F.array_join(F.slice(words, i + 1, n), " ")
-    starts = F.sequence(F.lit(0), F.size(words) - n)
-    return F.when(F.size(words) >= n, F.transform(starts, gram)).otherwise(
-        F.array().cast("array<string>"))
-
-
 def _product_names(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct product names of the message log as lower-case words, size-checked for broadcast."""
+    """Distinct product names of the message log as lower-case words, with the first word."""
     mentions = topics.scored_mentions(topics.topic_records(spark, base), topics.fixed_model(spark, base))
     names = mentions.select(F.array_join(_words(F.col("product")), " ").alias("name")).distinct() \
-        .where((F.col("name") != "") & (F.size(F.split("name", " ")) <= MAX_NAME_WORDS))
+        .where(F.col("name") != "").withColumn("word", F.substring_index("name", " ", 1))
     return collection.broadcast_if_small(names)
 
 
 def _name_mentions(rows: DataFrame, keys: list[str], text: str, names: DataFrame) -> DataFrame:
-    """(keys, product) for every product name that occurs in ``text`` as whole words."""
+    """(keys, product) for every product name, of any length, that occurs in ``text`` as whole words."""
     words = rows.where(F.col(text).isNotNull()).select(*keys, _words(F.col(text)).alias("w"))
-    grams = words.select(*keys, F.explode(F.flatten(F.array(*[
-        _ngrams(F.col("w"), n) for n in range(1, MAX_NAME_WORDS + 1)]))).alias("name"))
-    return grams.join(names, "name").select(*keys, F.col("name").alias("product")).distinct()
+    starts = words.select(*keys, F.explode(F.array_distinct("w")).alias("word"),
+                          F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")).alias("all_words"))
+    whole = F.contains("all_words", F.concat(F.lit(" "), F.col("name"), F.lit(" ")))
+    return starts.join(names, "word").where(whole).select(*keys, F.col("name").alias("product")).distinct()
 
 
 def comment_product_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Which products each comment (latest fetch) names, matched as whole words ignoring
     case and punctuation; product names come from the message log.
 
-    Names are matched by an equi-join of each comment's word n-grams (up to
-    three words) with the broadcast, size-checked list of names, never by
-    testing every comment against every name.
+    A comment's different words are joined with the first words of the names; the
+    rest of a name is compared only where its first word occurs, so no comment
+    is tested against every name and a name may have any number of words.
     """
     comments = _comments(spark, base, ["post_id", "body"])
     return _name_mentions(comments, ["comment_id", "post_id"], "body", _product_names(spark, base))

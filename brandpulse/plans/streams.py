@@ -31,16 +31,18 @@ def _locations(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
 
 def stream_score_tweets(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Score new tweets-topic messages into a checkpointed file sink."""
-    sink, checkpoint = _locations(spark, "scored_tweets", base)
-    scored = jobs.score_tweets_stream(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
+    model = fixed_model(spark, base)
+    sink, checkpoint = _locations(spark, f"scored_tweets-{model.fingerprint}", base)
+    scored = jobs.score_tweets_stream(_topic_source(spark, base, kafka_servers), model)
     jobs.append_to_files(scored.select(*TWEET_COLUMNS), sink, checkpoint)
     return spark.read.parquet(sink).select(*TWEET_COLUMNS)
 
 
 def stream_score_forum(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Score new reddits-topic messages into a file sink partitioned by created day."""
-    sink, checkpoint = _locations(spark, "scored_forum", base)
-    scored = jobs.score_forum_stream(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
+    model = fixed_model(spark, base)
+    sink, checkpoint = _locations(spark, f"scored_forum-{model.fingerprint}", base)
+    scored = jobs.score_forum_stream(_topic_source(spark, base, kafka_servers), model)
     jobs.append_to_files(scored.select(*FORUM_COLUMNS, "created_day"), sink, checkpoint,
                          partition_by=["created_day"])
     return spark.read.parquet(sink).select(*FORUM_COLUMNS)
@@ -48,8 +50,9 @@ def stream_score_forum(spark: SparkSession, base: str, kafka_servers: str | None
 
 def stream_sentiment_report(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Per-product sentiment totals kept up to date from the message stream."""
-    changelog, checkpoint = _locations(spark, "product_totals", base)
-    totals = jobs.product_totals(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
+    model = fixed_model(spark, base)
+    changelog, checkpoint = _locations(spark, f"product_totals-{model.fingerprint}", base)
+    totals = jobs.product_totals(_topic_source(spark, base, kafka_servers), model)
     jobs.update_changelog(totals, changelog, checkpoint)
     current = jobs.current_values(spark.read.parquet(changelog), ["product", "prediction"])
     return reports.with_shares(current, "product", "mentions")
@@ -57,15 +60,16 @@ def stream_sentiment_report(spark: SparkSession, base: str, kafka_servers: str |
 
 def windowed_sentiment_counts(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Hourly mention counts per product and class by producer time, late data included."""
-    changelog, checkpoint = _locations(spark, "hourly_counts", base)
-    counts = jobs.hourly_counts(_topic_source(spark, base, kafka_servers), fixed_model(spark, base))
+    model = fixed_model(spark, base)
+    changelog, checkpoint = _locations(spark, f"hourly_counts-{model.fingerprint}", base)
+    counts = jobs.hourly_counts(_topic_source(spark, base, kafka_servers), model)
     jobs.update_changelog(counts, changelog, checkpoint)
     return jobs.current_values(spark.read.parquet(changelog),
                                ["window_start", "window_end", "product", "prediction"])
 
 
 def stream_message_dedup(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
-    """Topic records without copies re-sent within an hour, with bounded state."""
+    """Topic records without copies re-sent shortly after the original, with bounded state."""
     sink, checkpoint = _locations(spark, "message_dedup", base)
     jobs.append_to_files(jobs.dedup_messages(_topic_source(spark, base, kafka_servers)), sink, checkpoint)
     return spark.read.parquet(sink)

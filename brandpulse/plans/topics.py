@@ -53,19 +53,21 @@ def score_tweet_topic(spark: SparkSession, base: str) -> DataFrame:
     """Score the tweets topic with the fixed model and store the result.
 
     The store is keyed by (topic, partition, offset): a rerun over the same
-    offsets appends nothing.
+    offsets appends nothing. Every model has a store of its own.
     """
-    scored = score_tweet_records(topic_records(spark, base, TWEETS), fixed_model(spark, base))
+    model = fixed_model(spark, base)
+    scored = score_tweet_records(topic_records(spark, base, TWEETS), model)
     stored = append_new_records(scored.select(*TWEET_COLUMNS),
-                                table_location(spark, "scored_tweets", base))
+                                table_location(spark, f"scored_tweets-{model.fingerprint}", base))
     return stored.select(*TWEET_COLUMNS)
 
 
 def score_forum_topic(spark: SparkSession, base: str) -> DataFrame:
     """Score the reddits topic with the fixed model, keeping the original fields, and store it."""
-    scored = score_forum_records(topic_records(spark, base, REDDITS), fixed_model(spark, base))
+    model = fixed_model(spark, base)
+    scored = score_forum_records(topic_records(spark, base, REDDITS), model)
     stored = append_new_records(scored.select(*FORUM_COLUMNS),
-                                table_location(spark, "scored_forum", base))
+                                table_location(spark, f"scored_forum-{model.fingerprint}", base))
     return stored.select(*FORUM_COLUMNS)
 
 

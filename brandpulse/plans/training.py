@@ -216,7 +216,7 @@ def score_forum_with_trained_model(spark: SparkSession, base: str) -> DataFrame:
     decoded = decode_forum(topic_records(spark, base, REDDITS))
     scored = model.transform(decoded).withColumn("prediction", F.col("predicted_label"))
     stored = append_new_records(scored.select(*FORUM_COLUMNS),
-                                table_location(spark, "scored_forum_trained", base))
+                                table_location(spark, f"scored_forum_trained-{model.uid}", base))
     return stored.select(*FORUM_COLUMNS)
 
 

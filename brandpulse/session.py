@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Names the layout of stored results and stream state; a change of what a job
 # stores or of a stream's plan gets a new version, so old state is never reused.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 OUTPUT_CONF = "spark.brandpulse.output.dir"
 
 _local_fallback: dict[str, str] = {}
@@ -80,7 +80,9 @@ def table_location(spark: SparkSession, name: str, source: str) -> str:
     The same input always maps to the same folder, so a rerun finds what an
     earlier run stored and idempotent writers can skip rows already there.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    if "://" not in source:
+        source = os.path.abspath(source)
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/tables/v{LAYOUT_VERSION}/{name}-{digest}"
 
 

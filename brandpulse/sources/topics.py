@@ -45,7 +45,7 @@ FORUM_MESSAGE = T.StructType([
 ])
 
 # Strict JSON: a bare NaN makes the whole payload unreadable instead of a string.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def read_topic(spark: SparkSession, source: str, topic: str | None = None,
@@ -78,9 +78,15 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def _decoded(records: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
-    """Parse each payload once into a struct column, then expand its fields."""
-    parsed = records.select(*keep, F.from_json(payload_text(), schema, JSON_OPTIONS).alias("__msg"))
-    return parsed.select(*keep, *[F.col("__msg")[f.name].alias(f.name) for f in schema])
+    """Parse each payload once into a struct column, then expand its fields.
+
+    The payload is read as the only element of an array, so text after the object
+    makes it unreadable instead of being ignored.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload_text(), F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    parsed = records.select(*keep, listed.alias("__all"))
+    only = F.when(F.size("__all") == 1, F.get("__all", F.lit(0)))
+    return parsed.select(*keep, *[only[f.name].alias(f.name) for f in schema])
 
 
 def decode_tweets(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -109,7 +115,8 @@ def message_errors(records: DataFrame) -> DataFrame:
     The payload is parsed once into a Variant so JSON types can be checked exactly.
     """
     text = payload_text()
-    v = F.try_parse_json(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
     kind = F.schema_of_variant(v)
     text_kind = F.schema_of_variant(F.variant_get(v, "$.text", "variant"))
     score_v = F.variant_get(v, "$.score", "variant")

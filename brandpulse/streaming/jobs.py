@@ -41,8 +41,17 @@ PAGE_SCHEMA = T.StructType([
 
 def file_stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """A stream of the Parquet files in ``folder`` whose names match ``glob``.
+
+    A table stored as a folder of part files is streamed from that folder.
+    """
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{glob.replace('*', '')}")
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        folder = table.toString()
+    else:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -130,21 +139,17 @@ def hourly_counts(records: DataFrame, model: LinearModel, lateness: str = "4 day
                     F.col("window.end").alias("window_end"), "product", "prediction", "mentions"))
 
 
-def dedup_messages(records: DataFrame, delay: str = "1 hour") -> DataFrame:
+def dedup_messages(records: DataFrame, delay: str = "4 days") -> DataFrame:
     """Records without re-sent copies of the same (topic, value) within ``delay``.
 
-    Records with a null value are never duplicates: their key carries their own
-    partition and offset instead of the payload.
+    ``delay`` must cover how late records may arrive: the operator drops what is
+    older than the watermark. Records with a null value are never duplicates and
+    pass beside it, however late.
     """
-    key = F.when(F.col("value").isNull(),
-                 F.concat(F.lit(b"\x00").cast("binary"),
-                          F.concat_ws(":", F.col("partition").cast("string"),
-                                      F.col("offset").cast("string")).cast("binary"))) \
-        .otherwise(F.concat(F.lit(b"\x01").cast("binary"), F.col("value")))
-    keyed = records.withColumn("__key", key)
-    return (keyed.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["topic", "__key"])
-            .select("topic", "partition", "offset", "timestamp", "value"))
+    columns = ["topic", "partition", "offset", "timestamp", "value"]
+    unique = (records.where(F.col("value").isNotNull()).withWatermark("timestamp", delay)
+              .dropDuplicatesWithinWatermark(["topic", "value"]).select(*columns))
+    return unique.unionByName(records.where(F.col("value").isNull()).select(*columns))
 
 
 def dedup_cards(cards: DataFrame, delay: str = "7 days") -> DataFrame:
