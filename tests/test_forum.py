@@ -117,18 +117,14 @@ def test_comment_product_mentions_match_brute_force(spark, sf001):
     names = set()
     for r in mentions.select("product").distinct().collect():
         words = [w for w in re.split(r"[^\w]+|_", r.product.lower()) if w]
-        if words and len(words) <= 3:
+        if words:
             names.add(" ".join(words))
     want = set()
     for r in forum._comments(spark, sf001, ["post_id", "body"]).collect():
         if r.body is None:
             continue
-        words = [w for w in re.split(r"[^\w]+|_", r.body.lower()) if w]
-        for n in (1, 2, 3):
-            for i in range(len(words) - n + 1):
-                g = " ".join(words[i:i + n])
-                if g in names:
-                    want.add((r.comment_id, r.post_id, g))
+        words = " ".join(["", *(w for w in re.split(r"[^\w]+|_", r.body.lower()) if w), ""])
+        want |= {(r.comment_id, r.post_id, name) for name in names if f" {name} " in words}
     got = {tuple(r) for r in forum.comment_product_mentions(spark, sf001).collect()}
     assert got == want and got
 
