@@ -18,10 +18,13 @@ SESSION_GAP_SECONDS = 1800.0
 BUCKET_SECONDS = 6 * 3600.0
 
 
-def top_authors(comments: DataFrame, limit: int = 10) -> DataFrame:
-    """Per community, the ``limit`` authors with most comments (then total score, then name)."""
-    per_author = comments.groupBy("community", "author").agg(
-        F.count(F.lit(1)).alias("comments"), F.sum(F.col("score").cast("bigint")).alias("total_score"))
+def top_authors(per_thread: DataFrame, limit: int = 10) -> DataFrame:
+    """Per community, the ``limit`` authors with most comments (then total score, then name).
+
+    ``per_thread`` has ``community, author, comments, total_score``, in any number of rows.
+    """
+    per_author = per_thread.groupBy("community", "author").agg(
+        F.sum("comments").alias("comments"), F.sum("total_score").alias("total_score"))
     w = Window.partitionBy("community").orderBy(F.desc("comments"), F.desc("total_score"), "author")
     return (per_author.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
             .select("community", F.col("rank").cast("int").alias("rank"), "author", "comments",

@@ -1,9 +1,12 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A forum megathread can hold a third of all comments, so joining comments to
-posts on the thread key would put that third into one task. With adaptive
-execution's skew-join handling on, Spark splits such a partition at run time
-and the plain join is used. Otherwise the hot keys are found exactly (a count
+posts on the thread key would put that third into one task. Reports avoid it by
+counting per thread first and joining the small result. Where every row must be
+joined, the other side is stored first: adaptive execution splits a partition
+only if both sides are shuffled for the join, and a side that was just grouped by
+the key isn't. For the same reason nothing should group the result by the key.
+Without adaptive skew handling the hot keys are found exactly (a count
 per key, aggregated partially on every task, keeping at most ``max_hot`` keys
 above ``min_share`` of the rows), their rows of the other side are broadcast
 after a size check, and the remaining keys are joined as usual. No row is
@@ -15,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandpulse.session import scratch_location
+from brandpulse.sources.sinks import save_table
+
 MAX_HOT_KEYS = 64
 MIN_HOT_SHARE = 0.01
 MAX_BROADCAST_ROWS = 1_000_000
@@ -43,7 +49,7 @@ def skew_safe_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner
     split even when adaptive skew handling is on.
     """
     if not force_split and _skew_join_enabled(big):
-        return big.join(other, key, how)
+        return big.join(save_table(other, scratch_location(big.sparkSession, "join_side")), key, how)
     hot = hot_keys(big, key)
     if not hot:
         return big.join(other, key, how)

@@ -3,14 +3,14 @@
 Comments name their post directly (``post_id``) and their parent through
 ``parent_id``: ``t3_<post>`` for a top-level comment, ``t1_<comment>`` for a
 reply. Attaching comments to posts is therefore an equi-join on ``post_id``;
-one post (a megathread) may hold a large share of all comments, which the
-adaptive skew-join handling splits across tasks.
+one post (a megathread) may hold a large share of all comments, so the join
+is written to be splittable (see ``joins``).
 
 Depth and root are resolved by pointer jumping: every unresolved comment
 repeatedly replaces its pointer by its pointer's pointer, so a chain of
 length d resolves in about log2(d) join rounds, whatever the thread size.
-Subtree sizes are summed bottom-up one depth level at a time, each round
-touching only the comments of one level. Every round's state is checkpointed
+Subtree sizes double the levels they cover in every round, so they need as few
+rounds. Every round's state is checkpointed
 to the cluster's checkpoint folder so lineage stays short and a lost executor
 only repeats one round.
 """
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators.joins import skew_safe_join
 from brandpulse.session import checkpoint_root, scratch_location
-from brandpulse.sources.sinks import save_table
 
 OPEN, DONE, ORPHAN = 0, 1, 2
 
@@ -48,14 +47,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def resolve_depth(comments: DataFrame) -> DataFrame:
+def resolve_depth(comments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Depth and root post of every comment by following parent links.
 
     ``comments`` holds one row per ``comment_id`` with ``parent_id``. A
     ``t3_X`` parent gives depth 1 and root X; a ``t1_Y`` parent gives Y's depth
     plus one and Y's root. A comment whose chain reaches an absent comment or
     never reaches a post (a cycle) is an orphan, as are its descendants.
-    Returns ``comment_id, root_post_id, depth, orphan``.
+    Returns ``comment_id, root_post_id, depth, orphan`` and the columns named in ``keep``.
 
     Settled comments are appended once to a run table; each round rewrites
     only the comments still open, which shrink as chains resolve.
@@ -63,7 +62,7 @@ def resolve_depth(comments: DataFrame) -> DataFrame:
     spark = comments.sparkSession
     settled_path = f"{scratch_location(spark, 'comment_depth')}/settled"
     state = _checkpoint(comments.select(
-        F.col("comment_id").alias("id"),
+        *keep, F.col("comment_id").alias("id"),
         _parent_comment().alias("ptr"),
         F.lit(1).alias("dist"),
         F.when(_parent_post().isNotNull(), F.lit(1)).alias("depth"),
@@ -76,13 +75,13 @@ def resolve_depth(comments: DataFrame) -> DataFrame:
     open_count = open_rows.count()
     while open_count > 0:
         settled = spark.read.parquet(settled_path)
-        target = settled.unionByName(open_rows).select(
+        target = settled.unionByName(open_rows).drop(*keep).select(
             F.col("id").alias("ptr"), F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),
             F.col("depth").alias("p_depth"), F.col("root").alias("p_root"),
             F.col("status").alias("p_status"))
         ps = F.col("p_status")
         stepped = _checkpoint(open_rows.join(target, "ptr", "left").select(
-            "id",
+            *keep, "id",
             F.when(ps == OPEN, F.col("p_ptr")).alias("ptr"),
             F.when(ps == OPEN, F.col("dist") + F.col("p_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(ps == DONE, F.col("dist") + F.col("p_depth")).alias("depth"),
@@ -99,61 +98,101 @@ def resolve_depth(comments: DataFrame) -> DataFrame:
         open_count = still_open
     state = spark.read.parquet(settled_path)
     return state.select(
-        F.col("id").alias("comment_id"),
+        *keep, F.col("id").alias("comment_id"),
         F.when(F.col("status") == DONE, F.col("root")).alias("root_post_id"),
         F.when(F.col("status") == DONE, F.col("depth")).cast("int").alias("depth"),
         (F.col("status") != DONE).alias("orphan"))
 
 
+def _doubled(nodes: DataFrame) -> DataFrame:
+    """One round of doubling: ``up`` leads twice as far, ``size`` covers twice as many levels.
+
+    ``size`` counts the comments fewer than 2^k levels below, the comment itself
+    included; those exactly 2^k levels below bring what they have counted so far.
+    """
+    linked = nodes.where("up is not null")
+    further = linked.select(F.col("id").alias("at"), F.col("up").alias("next"))
+    below = linked.groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("more"))
+    # Comments without a parent look up themselves and find nothing; null keys would share one task.
+    return _checkpoint(
+        nodes.join(further, F.coalesce(nodes.up, nodes.id) == further["at"], "left").drop("at")
+        .join(below, "id", "left")
+        .select("id", F.col("next").alias("up"), (F.col("size") + F.coalesce("more", F.lit(0))).alias("size")))
+
+
+def _tree_sizes(links: DataFrame) -> tuple[DataFrame, int]:
+    """Comments in the tree below each comment, itself included, from ``id, up``.
+
+    Also returns how many comments lie on or under a parent cycle: these keep a
+    non-null ``up`` and have no valid size.
+    """
+    nodes = _checkpoint(links.select("id", "up", F.lit(1).cast("long").alias("size")))
+    linked = nodes.where("up is not null").count()
+    while linked:
+        nodes = _doubled(nodes)
+        before, linked = linked, nodes.where("up is not null").count()
+        # Every chain that ends has some comment that reaches its end in this round.
+        if linked == before:
+            break
+    return nodes, linked
+
+
+def _cycles(links: DataFrame) -> DataFrame:
+    """``id, cycle`` for the comments on a parent cycle; ``cycle`` is the smallest id on it.
+
+    ``links`` (``id, up``) holds only comments on or under cycles. After enough
+    steps up the links everybody stands on a cycle, and everyone on one is stood on.
+    """
+    state = _checkpoint(links.select("id", "up", F.col("id").alias("least")))
+    reached = -1
+    while True:
+        ahead = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("least").alias("ahead"))
+        stepped = _checkpoint(state.join(ahead, "up").select(
+            "id", F.col("next").alias("up"), F.least("least", "ahead").alias("least"),
+            (F.col("ahead") < F.col("least")).alias("moved")))
+        before, (reached, moved) = reached, stepped.agg(F.countDistinct("up"), F.max("moved")).first()
+        state = stepped.drop("moved")
+        if reached == before and not moved:
+            return state.join(state.select(F.col("up").alias("id")).distinct(), "id", "left_semi") \
+                .select("id", F.col("least").alias("cycle"))
+
+
 def subtree_sizes(comments: DataFrame) -> DataFrame:
     """Direct replies and all descendants of every comment.
 
-    Links to absent comments are ignored, so such comments start trees of
-    their own. Levels come from pointer jumping over the comment forest and are
-    written once, partitioned by level, so each bottom-up round reads only its
-    own level; each round appends its sums to a result table. Comments on a
-    parent cycle get their direct replies as both counts.
+    Descendants are the comments that reach it by following parent links one or
+    more times, each once; on a parent cycle a comment therefore counts itself,
+    the rest of the cycle and all that hangs off it. Links to absent comments are
+    ignored, so such comments start trees of their own.
     Returns ``comment_id, replies, descendants``.
     """
-    spark = comments.sparkSession
-    ids = comments.select(F.col("comment_id").alias("pid"))
-    linked = (comments.select("comment_id", _parent_comment().alias("pid"))
-              .join(ids.withColumn("present", F.lit(True)), "pid", "left")
-              .select("comment_id", F.when(F.col("present"), F.col("pid")).alias("parent")))
-    linked = _checkpoint(linked)
-    # Depth inside the comment forest: roots are comments without a present parent.
-    as_threads = linked.select(
-        "comment_id",
-        F.when(F.col("parent").isNull(), F.lit("t3_forest"))
-         .otherwise(F.concat(F.lit("t1_"), F.col("parent"))).alias("parent_id"))
-    levels = resolve_depth(as_threads).select("comment_id", "depth")
-    run = scratch_location(spark, "subtree_sizes")
-    nodes = save_table(linked.join(levels, "comment_id"), f"{run}/nodes", partition_by=["depth"])
-    max_level = nodes.agg(F.max("depth")).first()[0]
-    result = f"{run}/sizes"
-    below = None
-    for level in range(max_level or 0, 0, -1):
-        here = nodes.where(F.col("depth") == level).select("comment_id", "parent")
-        if below is not None:
-            sums = (below.groupBy(F.col("parent").alias("comment_id"))
-                    .agg(F.count(F.lit(1)).alias("replies"),
-                         F.sum(F.col("descendants") + 1).alias("descendants")))
-            here = here.join(sums, "comment_id", "left")
-        else:
-            here = here.withColumn("replies", F.lit(None)).withColumn("descendants", F.lit(None))
-        here = _checkpoint(here.select(
-            "comment_id", "parent",
-            F.coalesce(F.col("replies").cast("bigint"), F.lit(0).cast("bigint")).alias("replies"),
-            F.coalesce(F.col("descendants").cast("bigint"), F.lit(0).cast("bigint"))
-             .alias("descendants")))
-        here.select("comment_id", "replies", "descendants").write.mode("append").parquet(result)
-        below = here
-    # Comments on or under a parent cycle have no level.
-    cyc = nodes.where(F.col("depth").isNull()).select("comment_id")
-    direct = linked.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("comment_id")) \
-        .agg(F.count(F.lit(1)).alias("replies"))
-    cyc = cyc.join(direct, "comment_id", "left").select(
-        "comment_id", F.coalesce("replies", F.lit(0)).cast("bigint").alias("replies"),
-        F.coalesce("replies", F.lit(0)).cast("bigint").alias("descendants"))
-    cyc.write.mode("append").parquet(result)
-    return spark.read.parquet(result)
+    ids = comments.select(F.col("comment_id").alias("up"), F.lit(True).alias("present"))
+    named = comments.select(F.col("comment_id").alias("id"), _parent_comment().alias("up"))
+    links = _checkpoint(named.where("up is not null").join(ids, "up", "left")
+                        .select("id", F.when(F.col("present"), F.col("up")).alias("up"))
+                        .unionByName(named.where("up is null")))
+    sizes, circling = _tree_sizes(links)
+    below = sizes.where("up is null").select("id", (F.col("size") - 1).alias("descendants"))
+    if circling:
+        rest = _checkpoint(links.join(sizes.where("up is not null").select("id"), "id", "left_semi"))
+        cycles = _cycles(rest)
+        # Cut at the cycles, what is left are trees again.
+        cut = rest.join(cycles, "id", "left").select("id", F.when(F.col("cycle").isNull(), F.col("up")).alias("up"))
+        trees = _tree_sizes(cut)[0].select("id", "size").join(cycles, "id", "left")
+        whole = trees.where("cycle is not null").groupBy("cycle").agg(F.sum("size").alias("all"))
+        below = below.unionByName(trees.join(whole, "cycle", "left").select(
+            "id", F.coalesce("all", F.col("size") - 1).alias("descendants")))
+    replies = links.where("up is not null").groupBy(F.col("up").alias("id")).agg(F.count(F.lit(1)).alias("replies"))
+    return below.join(replies, "id", "left").select(
+        F.col("id").alias("comment_id"), F.coalesce("replies", F.lit(0)).cast("long").alias("replies"), "descendants")
+
+
+def author_influence(comments: DataFrame) -> DataFrame:
+    """Per author, comments written and replies drawn at any depth, whoever wrote them.
+
+    A reply below two comments of one author counts for both. Comments without an
+    author count as replies only. Returns ``author, comments, replies_drawn``.
+    """
+    drawn = subtree_sizes(comments.select("comment_id", "parent_id"))
+    return (comments.where("author is not null").select("comment_id", "author").join(drawn, "comment_id")
+            .groupBy("author").agg(F.count(F.lit(1)).alias("comments"), F.sum("descendants").alias("replies_drawn")))

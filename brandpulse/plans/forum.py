@@ -7,13 +7,12 @@ latest fetch of each post or comment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.stopwords import MODEL_STOP_WORDS
 from brandpulse.functions.text import clean_forum, is_relevant, utc_day, utc_day_string
 from brandpulse.operators import activity, collection, reports, snapshots, threads
-from brandpulse.operators.joins import skew_safe_join
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans import topics
 from brandpulse.plans.topics import fixed_model
@@ -42,11 +41,18 @@ def _comments(spark: SparkSession, base: str, columns: list[str] | None = None)
     return snapshots.latest_comments(read_table(spark, base, "forum_comments").select(*cols))
 
 
-def _comments_with_community(spark: SparkSession, base: str,
-                             columns: list[str] | None = None) -> DataFrame:
-    """Latest comments with the lower-cased community of their post's latest fetch."""
+def _with_community(spark: SparkSession, base: str, per_thread: DataFrame) -> DataFrame:
+    """Rows counted per ``post_id`` with the lower-cased community of the post's latest fetch.
+
+    Counting comes first, so a thread with a large share of all comments is a few rows here.
+    """
     posts = _posts(spark, base, ["community"]).select("post_id", F.lower("community").alias("community"))
-    return skew_safe_join(_comments(spark, base, columns), posts, "post_id")
+    return per_thread.join(posts, "post_id")
+
+
+def _of_crawled_posts(spark: SparkSession, base: str, per_thread: DataFrame) -> DataFrame:
+    """Rows counted per ``post_id`` whose post was crawled."""
+    return per_thread.join(_posts(spark, base, ["post_id"]).select("post_id"), "post_id", "left_semi")
 
 
 def latest_post_snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -146,36 +152,44 @@ def forum_csv_export(spark: SparkSession, base: str) -> DataFrame:
     return forum_csv_roundtrip(forum_mentions(spark, base), scratch_location(spark, "forum_csv"))
 
 
-def _scored_items(spark: SparkSession, base: str) -> DataFrame:
-    posts = _posts(spark, base, ["community", "title"])
-    post_items = posts.select(F.lower("community").alias("community"), F.col("title").alias("text"))
-    comment_items = _comments_with_community(spark, base, ["post_id", "body"]).select(
-        "community", F.col("body").alias("text"))
-    return add_prediction(post_items.unionByName(comment_items), fixed_model(spark, base), "text", "forum")
-
-
 def community_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Predicted sentiment of all posts and comments per community, with shares."""
-    scored = _scored_items(spark, base)
-    counts = reports.sentiment_by_product(scored, product="community")
-    return counts.select("community", "prediction", F.col("mentions").alias("items"), "share")
+    model = fixed_model(spark, base)
+    titles = _posts(spark, base, ["community", "title"]).select(F.lower("community").alias("community"), "title")
+    comments = add_prediction(_comments(spark, base, ["post_id", "body"]), model, "body", "forum")
+    counts = [add_prediction(titles, model, "title", "forum").groupBy("community", "prediction")
+              .agg(F.count(F.lit(1)).alias("items")),
+              _with_community(spark, base, comments.groupBy("post_id", "prediction")
+                              .agg(F.count(F.lit(1)).alias("items"))).select("community", "prediction", "items")]
+    items = counts[0].unionByName(counts[1]).groupBy("community", "prediction").agg(F.sum("items").alias("items"))
+    return reports.with_shares(items, "community", "items")
 
 
 def thread_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread, its comments' split across sentiment classes."""
-    posts = _posts(spark, base, ["post_id"]).select("post_id")
-    comments = skew_safe_join(_comments(spark, base, ["post_id", "body"]), posts, "post_id", "left_semi")
-    scored = add_prediction(comments.select("post_id", "body"), fixed_model(spark, base), "body", "forum")
+    scored = add_prediction(_comments(spark, base, ["post_id", "body"]), fixed_model(spark, base), "body", "forum")
+    return _of_crawled_posts(spark, base, _class_counts(scored, "post_id"))
+
+
+def _class_counts(scored: DataFrame, *keys: str) -> DataFrame:
+    """Comments per key in all and in each class, and positive less negative ones."""
     counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
-    out = scored.groupBy("post_id").agg(F.count(F.lit(1)).alias("comments"), *counts)
-    return out.withColumn("net", F.col("positive") - F.col("negative"))
+    return (scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("comments"), *counts)
+            .withColumn("net", F.col("positive") - F.col("negative")))
 
 
 def author_activity(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
     """The most active commenters per community with comment count and total score."""
-    comments = _comments_with_community(spark, base, ["post_id", "author", "score"]) \
-        .where(F.col("author").isNotNull())
-    return activity.top_authors(comments, limit)
+    per_thread = (_comments(spark, base, ["post_id", "author", "score"]).where(F.col("author").isNotNull())
+                  .groupBy("post_id", "author")
+                  .agg(F.count(F.lit(1)).alias("comments"), F.sum(F.col("score").cast("bigint")).alias("total_score")))
+    return activity.top_authors(_with_community(spark, base, per_thread), limit)
+
+
+def author_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Per comment author, comments written and the replies they drew at any depth, to
+    rank the voices that drive discussions."""
+    return threads.author_influence(_comments(spark, base, ["parent_id", "author"]))
 
 
 def author_activity_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -186,9 +200,7 @@ def author_activity_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def comment_thread_depth(spark: SparkSession, base: str) -> DataFrame:
     """Depth and root post of every comment, orphans flagged."""
-    comments = _comments(spark, base, ["post_id", "parent_id"]).select("comment_id", "post_id", "parent_id")
-    depth = threads.resolve_depth(comments.select("comment_id", "parent_id"))
-    return comments.select("comment_id", "post_id").join(depth, "comment_id") \
+    return threads.resolve_depth(_comments(spark, base, ["post_id", "parent_id"]), keep=("post_id",)) \
         .select("comment_id", "post_id", "root_post_id", "depth", "orphan")
 
 
@@ -197,13 +209,23 @@ def comment_subtree_sizes(spark: SparkSession, base: str) -> DataFrame:
     return threads.subtree_sizes(_comments(spark, base, ["parent_id"]).select("comment_id", "parent_id"))
 
 
-def approx_score_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of comment scores per community."""
-    comments = _comments_with_community(spark, base, ["post_id", "score"])
-    q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
-    return comments.groupBy("community").agg(F.count(F.lit(1)).alias("comments"), q.alias("q")) \
-        .select("community", "comments", F.col("q")[0].cast("int").alias("p50"),
-                F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))
+def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of comment scores per community.
+
+    Comments are counted per thread and score first. Each quantile is then the first
+    score whose running count reaches its rank, which is exact; null scores have none.
+    """
+    per_thread = (_comments(spark, base, ["post_id", "score"]).groupBy("post_id", "score")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    scores = _with_community(spark, base, per_thread).groupBy("community", "score").agg(F.sum("n").alias("n"))
+    own = Window.partitionBy("community")
+    scored = F.when(F.col("score").isNotNull(), F.col("n"))
+    ranked = (scores.withColumn("upto", F.sum(scored).over(own.orderBy("score")))
+              .withColumn("scored", F.sum(scored).over(own)))
+    return ranked.groupBy("community").agg(
+        F.sum("n").alias("comments"),
+        *(F.min(F.when(F.col("upto") >= F.ceil(F.col("scored") * F.lit(q)), F.col("score"))).alias(name)
+          for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))))
 
 
 def approx_top_terms(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
@@ -233,23 +255,18 @@ def author_sentiment_profile(spark: SparkSession, base: str) -> DataFrame:
 def thread_sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread and UTC day of comment creation, how the new comments
     split across classes, to follow a thread's mood over time."""
-    posts = _posts(spark, base, ["post_id"]).select("post_id")
-    comments = skew_safe_join(_comments(spark, base, ["post_id", "body", "created_utc"]), posts,
-                              "post_id", "left_semi").withColumn("day", utc_day("created_utc"))
-    scored = add_prediction(comments.select("post_id", "day", "body"), fixed_model(spark, base),
-                            "body", "forum")
-    counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
-    out = scored.groupBy("post_id", "day").agg(F.count(F.lit(1)).alias("comments"), *counts)
-    return out.withColumn("net", F.col("positive") - F.col("negative"))
+    comments = _comments(spark, base, ["post_id", "body", "created_utc"]).withColumn("day", utc_day("created_utc"))
+    scored = add_prediction(comments, fixed_model(spark, base), "body", "forum")
+    return _of_crawled_posts(spark, base, _class_counts(scored, "post_id", "day"))
 
 
 def cross_community_authors(spark: SparkSession, base: str, min_communities: int = 2) -> DataFrame:
     """Comment authors active in at least ``min_communities`` communities, with
     their comment count and the communities, to find cross-community advocates."""
-    comments = _comments_with_community(spark, base, ["post_id", "author"]) \
-        .where(F.col("author").isNotNull())
-    per_author = comments.groupBy("author").agg(
-        F.count(F.lit(1)).alias("comments"),
+    per_thread = (_comments(spark, base, ["post_id", "author"]).where(F.col("author").isNotNull())
+                  .groupBy("post_id", "author").agg(F.count(F.lit(1)).alias("comments")))
+    per_author = _with_community(spark, base, per_thread).groupBy("author").agg(
+        F.sum("comments").alias("comments"),
         F.array_sort(F.collect_set("community")).alias("community_list"))
     return per_author.withColumn("communities", F.size("community_list").cast("bigint")) \
         .where(F.col("communities") >= min_communities) \
@@ -295,15 +312,11 @@ def thread_brand_attribution(spark: SparkSession, base: str) -> DataFrame:
     the thread's items (title or comment) each appears, and its share of all such
     product mentions in the thread."""
     names = _product_names(spark, base)
-    posts = _posts(spark, base, ["title"]).select("post_id", "title")
-    in_titles = _name_mentions(posts, ["post_id"], "title", names) \
-        .select("post_id", "product", F.lit("title").alias("item"))
-    comments = skew_safe_join(_comments(spark, base, ["post_id", "body"]), posts.select("post_id"),
-                              "post_id", "left_semi")
-    in_comments = _name_mentions(comments, ["comment_id", "post_id"], "body", names) \
-        .select("post_id", "product", F.col("comment_id").alias("item"))
-    counts = in_titles.unionByName(in_comments).groupBy("post_id", "product") \
-        .agg(F.count(F.lit(1)).alias("items"))
+    titles = _name_mentions(_posts(spark, base, ["title"]), ["post_id"], "title", names)
+    comments = _name_mentions(_comments(spark, base, ["post_id", "body"]), ["comment_id", "post_id"], "body", names)
+    in_comments = comments.groupBy("post_id", "product").agg(F.count(F.lit(1)).alias("items"))
+    counts = (_of_crawled_posts(spark, base, in_comments).unionByName(titles.withColumn("items", F.lit(1)))
+              .groupBy("post_id", "product").agg(F.sum("items").alias("items")))
     return reports.with_shares(counts, "post_id", "items")
 
 
@@ -311,12 +324,6 @@ def brand_sentiment_by_thread(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread and product named in its comments, how the comments naming
     that product split across sentiment classes, to tell praise of one brand from
     complaints about another in the same discussion."""
-    posts = _posts(spark, base, ["post_id"]).select("post_id")
-    comments = skew_safe_join(_comments(spark, base, ["post_id", "body"]), posts, "post_id", "left_semi")
-    named = _name_mentions(comments, ["comment_id", "post_id"], "body", _product_names(spark, base))
-    scored = add_prediction(comments.select("comment_id", "body"), fixed_model(spark, base), "body",
-                            "forum").select("comment_id", "prediction")
-    counts = [F.count(F.when(F.col("prediction") == c, 1)).alias(c.lower()) for c in CLASS_COLUMNS]
-    out = named.join(scored, "comment_id").groupBy("post_id", "product") \
-        .agg(F.count(F.lit(1)).alias("comments"), *counts)
-    return out.withColumn("net", F.col("positive") - F.col("negative"))
+    scored = add_prediction(_comments(spark, base, ["post_id", "body"]), fixed_model(spark, base), "body", "forum")
+    named = _name_mentions(scored, ["comment_id", "post_id", "prediction"], "body", _product_names(spark, base))
+    return _of_crawled_posts(spark, base, _class_counts(named, "post_id", "product"))

@@ -558,6 +558,12 @@ COMMENT_SUBTREE_SIZES = f"""
          coalesce((SELECT count(*) FROM up WHERE up.anc = c.comment_id), 0) AS descendants
   FROM c"""
 
+# For comments without parent cycles.
+AUTHOR_INFLUENCE = f"""
+  SELECT author, count(*) AS comments, CAST(sum(descendants) AS BIGINT) AS replies_drawn
+  FROM ({_LATEST_COMMENTS}) JOIN ({COMMENT_SUBTREE_SIZES}) USING (comment_id)
+  WHERE author IS NOT NULL GROUP BY author"""
+
 _MENTION_ROWS = f"SELECT * FROM ({_MENTIONS})"
 
 FORUM_CSV_EXPORT = f"""
@@ -668,6 +674,7 @@ REFERENCE_SQL = {
     "stream_score_forum": SCORE_FORUM_TOPIC,
     "stream_sentiment_report": PRODUCT_SENTIMENT_REPORT,
     "comment_subtree_sizes": COMMENT_SUBTREE_SIZES,
+    "author_influence": AUTHOR_INFLUENCE,
     "forum_csv_export": FORUM_CSV_EXPORT,
     "publish_forum_mentions": PUBLISH_FORUM_MENTIONS,
     "backfill_tweet_topic": BACKFILL_TWEET_TOPIC,

@@ -27,7 +27,8 @@ def test_distinct_authors_within_five_percent(spark, sf001):
 
 
 def test_score_quantiles_rank_bounds(spark, sf001):
-    rows = forum._comments_with_community(spark, sf001, ["post_id", "score"]).select("community", "score").collect()
+    posts = forum._posts(spark, sf001, ["community"]).select("post_id", F.lower("community").alias("community"))
+    rows = forum._comments(spark, sf001, ["post_id", "score"]).join(posts, "post_id").collect()
     scores = defaultdict(list)
     for r in rows:
         scores[r.community].append(r.score)

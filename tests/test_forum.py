@@ -87,6 +87,39 @@ def test_subtree_sizes_match_brute_force(spark, sf001):
     assert got == {i: (replies[i], desc[i]) for i in ids}
 
 
+def test_subtree_sizes_of_long_chains_and_cycles(spark):
+    # Made-up threads: 1,000 replies in a chain, and a cycle of three with a chain and a lone reply below it.
+    rows = [("c0", "t3_p", "a")] + [(f"c{i}", f"t1_c{i - 1}", "b") for i in range(1, 1000)]
+    rows += [("x", "t1_z", "u"), ("y", "t1_x", "u"), ("z", "t1_y", None), ("t0", "t1_y", "v"), ("s", "t1_x", "v")]
+    rows += [(f"t{i}", f"t1_t{i - 1}", "v") for i in range(1, 20)] + [("self", "t1_self", "w"), ("o", "t1_gone", "w")]
+    comments = spark.createDataFrame(rows, "comment_id string, parent_id string, author string")
+    got = {r.comment_id: (r.replies, r.descendants) for r in threads.subtree_sizes(comments).collect()}
+    want = {f"c{i}": (int(i < 999), 999 - i) for i in range(1000)} | {f"t{i}": (int(i < 19), 19 - i) for i in range(20)}
+    want |= {"x": (2, 24), "y": (2, 24), "z": (1, 24), "s": (0, 0), "self": (1, 1), "o": (0, 0)}
+    assert got == want
+    drawn = {r.author: (r.comments, r.replies_drawn) for r in threads.author_influence(comments).collect()}
+    assert drawn == {"a": (1, 999), "b": (999, sum(range(999))), "u": (2, 48), "v": (21, sum(range(20))), "w": (2, 1)}
+
+
+def test_the_join_of_a_hot_thread_is_split(spark, sf001):
+    from brandpulse.plans import forum
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "50",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = forum.thread_expand(spark, sf001)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_sessions_match_brute_force_across_buckets(spark):
     # Made-up activity: a long run of comments 20 minutes apart crosses many buckets.
     rows = [("bot", 1000.0 + 1200 * i) for i in range(40)] + [("bot", 1000.0 + 1200 * 39 + 1800)]
