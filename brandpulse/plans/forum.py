@@ -16,9 +16,9 @@ from brandpulse.operators import activity, collection, reports, snapshots, threa
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans import topics
 from brandpulse.plans.topics import fixed_model
-from brandpulse.session import scratch_location
+from brandpulse.session import scratch_location, table_location, topic_location
 from brandpulse.sources.files import forum_csv_roundtrip
-from brandpulse.sources.sinks import save_table
+from brandpulse.sources.sinks import save_table, upsert_current
 from brandpulse.sources.tables import read_table
 from brandpulse.sources.topics import REDDITS, publish, to_message
 
@@ -56,19 +56,19 @@ def _of_crawled_posts(spark: SparkSession, base: str, per_thread: DataFrame) ->
 
 
 def latest_post_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    """The current row of every post, with fetch count and first fetch time, stored."""
+    """The current row of every post, with fetch count and first fetch time, kept in one lasting table."""
     snap = snapshots.post_snapshots(read_table(spark, base, "forum_posts"))
     cols = ["post_id", "community", "title", "selftext", "author", "score", "created_utc",
             "fetched_at", "first_fetched_at", "fetches"]
-    return save_table(snap.select(*cols), scratch_location(spark, "current_posts"))
+    return upsert_current(snap.select(*cols), table_location(spark, "current_posts", base), "post_id")
 
 
 def latest_comment_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    """The current row of every comment, late fetches included, with fetch count, stored."""
+    """The current row of every comment, late fetches included, with fetch count, in one lasting table."""
     snap = snapshots.comment_snapshots(read_table(spark, base, "forum_comments"))
     cols = ["comment_id", "post_id", "parent_id", "body", "author", "score", "created_utc",
             "fetched_at", "fetches"]
-    return save_table(snap.select(*cols), scratch_location(spark, "current_comments"))
+    return upsert_current(snap.select(*cols), table_location(spark, "current_comments", base), "comment_id")
 
 
 def forum_utc_days(spark: SparkSession, base: str) -> DataFrame:
@@ -143,7 +143,7 @@ def publish_forum_mentions(spark: SparkSession, base: str) -> DataFrame:
         "request_id", "position", "item_id", F.lit(REDDITS).alias("topic"),
         to_message("product", "text", "author", "score", "created").alias("value"))
     stored = save_table(messages, scratch_location(spark, "forum_messages"))
-    publish(stored, scratch_location(spark, "reddits_topic"), REDDITS)
+    publish(stored, topic_location(spark, REDDITS), REDDITS)
     return stored
 
 

@@ -14,7 +14,7 @@ from brandpulse.models.stages import TextCleaner
 from brandpulse.operators.messages import FORUM_COLUMNS
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model, topic_records
-from brandpulse.session import scratch_location, table_location
+from brandpulse.session import scratch_location, table_location, topic_location
 from brandpulse.sources import files
 from brandpulse.sources.sinks import append_new_records, read_if_exists, save_table
 from brandpulse.sources.tables import read_table
@@ -241,6 +241,6 @@ def backfill_tweet_topic(spark: SparkSession, base: str, n: int = BACKFILL_N,
     messages = first.select(F.row_number().over(w).cast("int").alias("seq"),
                             F.lit(TWEETS).alias("topic"), to_message("product", "text").alias("value"))
     stored = save_table(messages, scratch_location(spark, "backfill"))
-    publish(stored.orderBy("seq").coalesce(1), scratch_location(spark, "tweets_topic"), TWEETS)
+    publish(stored.orderBy("seq").coalesce(1), topic_location(spark, TWEETS), TWEETS)
     return stored
 

@@ -86,6 +86,11 @@ def table_location(spark: SparkSession, name: str, source: str) -> str:
     return f"{output_root(spark)}/tables/v{LAYOUT_VERSION}/{name}-{digest}"
 
 
+def topic_location(spark: SparkSession, topic: str) -> str:
+    """The one folder that holds the stored messages of ``topic``; jobs append to it."""
+    return f"{output_root(spark)}/topics/{topic}"
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job (never reused, never cleared by path)."""
     return f"{output_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,12 +6,16 @@ the stored rows whose key a batch carries. Topic results are stored
 partitioned by topic, topic partition and offset block, so a load touches only
 the blocks its offsets fall in: the append reads keys from those blocks alone,
 and the merge rewrites only those partitions (dynamic partition overwrite).
+Tables of current rows are stored by a hash of their key instead.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.session import checkpoint_root
@@ -25,6 +29,7 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 OFFSET_BLOCK = 1_000_000
+KEY_BLOCKS = 16
 BLOCK_COLUMNS = ["topic", "partition", "offset_block"]
 
 
@@ -33,6 +38,18 @@ def with_offset_block(df: DataFrame) -> DataFrame:
     return df.withColumn("offset_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("long"))
 
 
+def _touched(df: DataFrame, partition_by: list[str]) -> Column:
+    """The stored partitions that ``df`` falls in, as ranges of the last partition column.
+
+    Literals prune partitions before the table is read, whatever join follows. One row
+    for each value of the other partition columns (topic partitions) reaches the driver.
+    """
+    *lead, last = partition_by
+    ranges = df.groupBy(*lead).agg(F.min(last).alias("low"), F.max(last).alias("high")).collect()
+    return reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(r[c])) for c in lead),
+                               F.col(last).between(r.low, r.high)) for r in ranges), F.lit(False))
+
+
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Append the rows of ``df`` whose key the table at ``path`` lacks; return the table.
@@ -47,8 +64,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     if stored is not None:
         existing = stored
         if partition_by:
-            touched = df.select(*partition_by).distinct()
-            existing = stored.join(touched, partition_by, "left_semi")
+            existing = stored.where(_touched(df, partition_by))
         fresh = df.join(existing.select(*keys), keys, "left_anti")
     writer = fresh.write.mode("append").format(fmt)
     if partition_by:
@@ -64,29 +80,40 @@ def append_new_records(df: DataFrame, path: str, fmt: str = "parquet") -> DataFr
     return stored.drop("offset_block")
 
 
-def merge_records(batch: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Merge a batch of topic records into the table at ``path`` by (topic, partition, offset).
+def merge_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list[str],
+               fmt: str = "parquet") -> DataFrame:
+    """Merge ``batch`` into the table at ``path`` by ``keys``; return the table.
 
     Stored rows whose key the batch carries are replaced and new keys are
-    added. Only the partitions (topic, partition, offset block) the batch
-    touches are read and overwritten; the merged rows are checkpointed first so
-    the overwrite never reads the files it replaces. The batch must hold at
-    most one row per key.
+    added. Only the stored partitions that the batch touches are read and
+    overwritten; the merged rows are checkpointed first so the overwrite never
+    reads the files it replaces. The batch must hold at most one row per key.
     """
     spark = batch.sparkSession
-    keys = ["topic", "partition", "offset"]
-    blocked = with_offset_block(batch)
     stored = read_if_exists(spark, path, fmt)
-    merged = blocked
+    merged = batch
     if stored is not None:
-        touched = blocked.select(*BLOCK_COLUMNS).distinct()
-        kept = stored.join(touched, BLOCK_COLUMNS, "left_semi").join(blocked.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(blocked)
+        touched = batch.select(*partition_by).distinct()
+        kept = (stored.where(_touched(batch, partition_by)).join(touched, partition_by, "left_semi")
+                .join(batch.select(*keys), keys, "left_anti"))
+        merged = kept.unionByName(batch)
     checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.checkpoint(eager=True).hint("rebalance", *(F.col(c) for c in partition_by))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*BLOCK_COLUMNS).format(fmt).save(path))
-    return spark.read.format(fmt).load(path).drop("offset_block")
+     .partitionBy(*partition_by).format(fmt).save(path))
+    return spark.read.format(fmt).load(path)
+
+
+def merge_records(batch: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """``merge_rows`` for topic records keyed by (topic, partition, offset), stored by block."""
+    return merge_rows(with_offset_block(batch), path, ["topic", "partition", "offset"], BLOCK_COLUMNS,
+                      fmt).drop("offset_block")
+
+
+def upsert_current(rows: DataFrame, path: str, key: str, fmt: str = "parquet") -> DataFrame:
+    """``merge_rows`` for a table with one current row per ``key``, stored by a hash of the key."""
+    blocked = rows.withColumn("key_block", F.pmod(F.xxhash64(key), F.lit(KEY_BLOCKS)).cast("int"))
+    return merge_rows(blocked, path, [key], ["key_block"], fmt).select(*rows.columns)
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brandpulse.functions.text import parse_day
+from brandpulse.sources.sinks import read_if_exists
 from brandpulse.sources.tables import spread
 
 TWEETS = "tweets"
@@ -153,8 +154,8 @@ def publish(messages: DataFrame, target: str, topic: str, fmt: str = "parquet",
     """Append keyless messages (a ``value`` string column) to a topic.
 
     With ``fmt="kafka"``, ``target`` is the bootstrap servers. Otherwise the
-    messages are appended to a stored topic folder with Kafka's value and topic
-    columns; the stored copy assigns no offsets, the broker does.
+    messages are appended to a stored topic folder that ``read_topic`` reads: every
+    task writes a topic partition, with offsets above all that are stored.
     """
     out = messages.select(F.lit(None).cast("binary").alias("key"),
                           F.col("value").cast("binary").alias("value"),
@@ -162,5 +163,11 @@ def publish(messages: DataFrame, target: str, topic: str, fmt: str = "parquet",
     if fmt == "kafka":
         (out.write.format("kafka").option("kafka.bootstrap.servers", target)
          .option("topic", topic).options(**(options or {})).save())
-    else:
-        out.write.mode("append").format(fmt).options(**(options or {})).save(target)
+        return
+    stored = read_if_exists(messages.sparkSession, target, fmt)
+    last = stored.agg(F.max("offset")).first()[0] if stored is not None else None
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    out = (out.withColumn("partition", F.spark_partition_id())
+           .withColumn("offset", row_in_task + F.lit(-1 if last is None else last) + 1)
+           .withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0)))
+    out.write.mode("append").format(fmt).options(**(options or {})).save(target)
