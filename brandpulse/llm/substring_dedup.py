@@ -24,28 +24,35 @@ from brandpulse.llm.common import NO_ID, documents
 from brandpulse.llm.repeats import Repeat, keyed, own_spans, repeated_spans
 
 RESULTS = ["n_words", "n_removed", "kept", "factors"]
-WORDS_REMEMBERED = 1 << 20
-
-
-class _WordHashes(dict):
-    """Hash of each word, remembered for the words seen lately."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
+# Random factors for each byte value and for each place in a word; longer words are hashed as a whole.
+_random = np.random.default_rng(11)
+_BYTE, _PLACE = (_random.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2))
+_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def word_symbols(texts: list[bytes]):
     """The words of all texts (runs without ASCII white space) as 64-bit symbols."""
-    words = [t.split() for t in texts]
-    lengths = np.array([len(w) for w in words], np.int64)
-    symbols = np.fromiter((_hashes[w] for own in words for w in own), np.uint64, int(lengths.sum()))
-    return symbols, lengths, lambda i, start, end: b" ".join(words[i][start:end])
+    everything = b"".join(t + b" " for t in texts)
+    data = np.frombuffer(everything, np.uint8)
+    inside = _IN_WORD[data]
+    edges = np.nonzero(np.diff(inside, prepend=False))[0]
+    starts, ends = edges[::2], edges[1::2]
+    first = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+
+    def piece(i: int, start: int, end: int) -> bytes:
+        return b" ".join(everything[starts[first[i] + start]:ends[first[i] + end - 1]].split())
+
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.diff(first), piece
+    sizes = ends - starts
+    begins = np.cumsum(sizes) - sizes
+    letters = data[inside]
+    place = (np.arange(len(letters)) - np.repeat(begins, sizes)).astype(np.uint8)
+    symbols = np.add.reduceat(_BYTE[letters] * _PLACE[place], begins)
+    symbols = (symbols ^ (symbols >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    for i in np.nonzero(sizes > len(_PLACE))[0].tolist():
+        symbols[i] = xxhash.xxh64_intdigest(everything[starts[i]:ends[i]])
+    return symbols ^ (symbols >> np.uint64(32)), np.diff(first), piece
 
 
 def greedy_factors(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
