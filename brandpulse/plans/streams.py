@@ -9,14 +9,17 @@ layout version, which changes whenever a job's state or output schema does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandpulse.operators import reports
 from brandpulse.operators.messages import FORUM_COLUMNS, TWEET_COLUMNS
 from brandpulse.plans.topics import fixed_model
 from brandpulse.session import table_location
 from brandpulse.sources.pages import parse_cards
+from brandpulse.sources.topics import KAFKA_SCHEMA, read_topic
 from brandpulse.streaming import jobs
 
+
 def _topic_source(spark: SparkSession, base: str, kafka_servers: str | None) -> DataFrame:
     """The message stream: Kafka when servers are given, else the stored log under ``base``."""
     if kafka_servers:
@@ -24,6 +27,13 @@ def _topic_source(spark: SparkSession, base: str, kafka_servers: str | None) ->
     return jobs.topic_stream(spark, base)
 
 
+def _stored_messages(spark: SparkSession, base: str, kafka_servers: str | None) -> DataFrame:
+    """The messages of ``_topic_source`` so far, as a bounded table."""
+    if kafka_servers:
+        return read_topic(spark, kafka_servers, "tweets,reddits", "kafka")
+    return spark.read.schema(KAFKA_SCHEMA).parquet(f"{base.rstrip('/')}/topic_records*.parquet")
+
+
 def _locations(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
     root = table_location(spark, f"stream-{name}", base)
     return f"{root}/sink", f"{root}/checkpoint"
@@ -59,13 +69,22 @@ def stream_sentiment_report(spark: SparkSession, base: str, kafka_servers: str |
 
 
 def windowed_sentiment_counts(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
-    """Hourly mention counts per product and class by producer time, late data included."""
+    """Hourly mention counts per product and class by producer time, late data included.
+
+    A window goes to the sink once, when the watermark has closed it. Windows still
+    open, the last few days, are counted from the messages themselves.
+    """
     model = fixed_model(spark, base)
-    changelog, checkpoint = _locations(spark, f"hourly_counts-{model.fingerprint}", base)
+    sink, checkpoint = _locations(spark, f"closed_hours-{model.fingerprint}", base)
     counts = jobs.hourly_counts(_topic_source(spark, base, kafka_servers), model)
-    jobs.update_changelog(counts, changelog, checkpoint)
-    return jobs.current_values(spark.read.parquet(changelog),
-                               ["window_start", "window_end", "product", "prediction"])
+    jobs.append_to_files(counts, sink, checkpoint)
+    closed = spark.read.schema(counts.schema).parquet(sink)
+    # The watermark closes windows in order, so all up to the last one in the sink are there.
+    until = closed.agg(F.max("window_end")).first()[0]
+    recent = _stored_messages(spark, base, kafka_servers)
+    if until is not None:
+        recent = recent.where(F.col("timestamp") >= F.lit(until))
+    return closed.unionByName(jobs.hourly_counts(recent, model))
 
 
 def stream_message_dedup(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:

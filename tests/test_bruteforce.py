@@ -122,3 +122,18 @@ def test_tweet_reports(spark, sf001):
             trends[(r.ts.date(), tag)] += 1
     got = {(r.day, r.tag): r.tweets for r in tweets.hashtag_trends(spark, sf001).collect()}
     assert got == dict(trends)
+
+
+def test_engagement_by_sentiment_adds_up_the_scored_tweets(spark, sf001):
+    from brandpulse.operators.scoring import add_prediction
+    scored = add_prediction(tweets._tweets(spark, sf001), topics.fixed_model(spark, sf001), "content", "tweet")
+    groups = defaultdict(list)
+    for r in scored.select("prediction", display_count("like_cnt").alias("likes"),
+                           display_count("retweet_cnt").alias("retweets")).collect():
+        groups[r.prediction].append(r)
+    got = {r.prediction: tuple(r)[1:] for r in tweets.engagement_by_sentiment(spark, sf001).collect()}
+    assert set(got) == set(groups) and got
+    for name, rows in groups.items():
+        likes = [r.likes for r in rows if r.likes is not None]
+        shared = sum(r.retweets or 0 for r in rows)
+        assert got[name] == (len(rows), sum(likes), shared, sum(likes) / len(likes) if likes else None)

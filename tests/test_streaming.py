@@ -76,6 +76,9 @@ def test_windowed_counts_equal_batch(spark, sf001, feed):
     want = scored.groupBy(F.window("timestamp", "1 hour"), "product", "prediction").count().select(
         F.col("window.start"), F.col("window.end"), "product", "prediction", "count")
     assert spark_rows(got) == spark_rows(want)
+    sink = spark.read.parquet(streams._locations(spark, f"closed_hours-{fixed_model(spark, sf001).fingerprint}", folder)[0])
+    assert sink.count() == sink.select("window_start", "product", "prediction").distinct().count() > 0
+    assert sink.count() < want.count()
 
 
 def test_message_dedup_rules(spark, sf001, feed):
