@@ -68,4 +68,8 @@ def test_csv_round_trips_keep_every_value(spark, sf001):
 def test_compare_classifiers(spark, sf001):
     got = {r.model: r for r in jobs.compare_classifiers(spark, sf001).collect()}
     assert set(got) == {"logistic_regression", "decision_tree", "random_forest"}
-    assert all(0 <= r.accuracy <= 1 and 0 <= r.weighted_f1 <= 1 for r in got.values())
+    labels = [r["count"] for r in jobs.prepare_training_sets(spark, sf001).where("split = 'validation'")
+              .groupBy("label").count().collect()]
+    majority = max(labels) / sum(labels)
+    assert all(majority <= r.accuracy <= 1 and 0 < r.weighted_f1 <= 1 for r in got.values())
+    assert got["logistic_regression"].accuracy >= majority + 0.15
