@@ -29,7 +29,7 @@ from brandpulse.functions.stopwords import MODEL_STOP_WORDS
 from brandpulse.functions.text import clean, split_spaces
 
 # Weight tables up to this many rows are collected to the driver (size-checked);
-# larger ones are scored with a term join (``score_by_join``).
+# larger ones stay a table that is joined on the term (``StoredModel``).
 MAX_INLINE_WEIGHTS = 200_000
 # Up to this many weighted terms the weights become map literals folded by native
 # expressions. Spark looks keys up in a map value by scanning it, so larger
@@ -133,6 +133,50 @@ class LinearModel:
         return F.element_at(F.array(*[F.lit(n) for n in self.class_names]), index + 1)
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """A linear model whose weights stay a table; only names and intercepts are collected."""
+
+    class_names: tuple[str, ...]
+    intercepts: tuple[float, ...]
+    weights: DataFrame
+    fingerprint: str
+
+    @classmethod
+    def from_table(cls, table: DataFrame, stop_words=MODEL_STOP_WORDS) -> "StoredModel":
+        classes = table.where("term is null").orderBy("class_index").collect()
+        mark = table.agg(F.sum(F.xxhash64("class_index", "class_name", "term", "weight").cast("decimal(38,0)"))).first()[0]
+        stop = sorted({w.lower() for w in stop_words})
+        terms = table.where(F.col("term").isNotNull() & ~F.lower("term").isin(stop) & (F.col("weight") != 0))
+        return cls(tuple(r.class_name for r in classes), tuple(float(r.weight) for r in classes),
+                   terms.select("term", "class_index", "weight"),
+                   hashlib.sha1(repr((mark, stop)).encode("utf-8")).hexdigest()[:12])
+
+    def class_name(self, index: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(n) for n in self.class_names]), index + 1)
+
+    def add_margins(self, df: DataFrame, text: str) -> DataFrame:
+        """``df`` with ``__margins`` of the cleaned ``text``; every different text is scored once.
+
+        Weights are added in the order of the text's words, as ``LinearModel`` does.
+        """
+        words = df.select(text).where(F.col(text).isNotNull()).distinct() \
+            .select(text, F.posexplode(split_spaces(F.col(text))).alias("place", "term"))
+        found = words.join(self.weights, "term").groupBy(text).agg(
+            F.array_sort(F.collect_list(F.struct("place", "class_index", "weight"))).alias("__found"))
+        rows = F.coalesce("__found", F.array().cast("array<struct<place:int,class_index:int,weight:double>>"))
+        margins = [F.aggregate(rows, F.lit(start), _class_adder(c)) for c, start in enumerate(self.intercepts)]
+        return df.join(found, text, "left").withColumn(
+            "__margins", F.when(F.col(text).isNotNull(), F.array(*margins))).drop("__found")
+
+
+def load_weights(table: DataFrame, max_rows: int = MAX_INLINE_WEIGHTS) -> LinearModel | StoredModel:
+    """The model of a weight table of any size."""
+    if table.limit(max_rows + 1).count() > max_rows:
+        return StoredModel.from_table(table)
+    return LinearModel.from_table(table, max_rows=max_rows)
+
+
 def _dictionary_margins(model: LinearModel):
     """A pandas function computing margins from a dictionary of term weight vectors."""
     k = model.num_classes
@@ -159,6 +203,12 @@ def _dictionary_margins(model: LinearModel):
     return margins
 
 
+def _class_adder(class_index: int):
+    def add(total: Column, found: Column) -> Column:
+        return F.when(found["class_index"] == class_index, total + found["weight"]).otherwise(total)
+    return add
+
+
 def _adder(weight_map: Column):
     def add(acc: Column, tok: Column) -> Column:
         return acc + F.coalesce(F.try_element_at(weight_map, tok), F.lit(0.0))
@@ -183,7 +233,7 @@ def softmax(margins: Column) -> Column:
     return F.transform(exps, lambda e: e / total)
 
 
-def add_prediction(df: DataFrame, model: LinearModel, text: str, profile: str,
+def add_prediction(df: DataFrame, model: LinearModel | StoredModel, text: str, profile: str,
                    prediction: str = "prediction", with_margins: bool = False) -> DataFrame:
     """Clean ``text`` with ``profile``, split on spaces and add the predicted class name.
 
@@ -192,12 +242,15 @@ def add_prediction(df: DataFrame, model: LinearModel, text: str, profile: str,
     return predict_cleaned(df, model, clean(F.col(text), profile), prediction, with_margins)
 
 
-def predict_cleaned(df: DataFrame, model: LinearModel, cleaned: Column,
+def predict_cleaned(df: DataFrame, model: LinearModel | StoredModel, cleaned: Column,
                     prediction: str = "prediction", with_margins: bool = False) -> DataFrame:
     """Add the predicted class name for already cleaned text split on single spaces."""
     # Tokens are computed once and shared by the per-class folds.
-    out = df.withColumn("__tokens", split_spaces(cleaned))
-    if model.literal:
+    stored = isinstance(model, StoredModel)
+    out = df.withColumn("__cleaned", cleaned) if stored else df.withColumn("__tokens", split_spaces(cleaned))
+    if stored:
+        out = model.add_margins(out, "__cleaned").drop("__cleaned")
+    elif model.literal:
         out = out.withColumn("__hits", model.vocabulary_hits(F.col("__tokens")))
         out = out.withColumn("__margins", model.margins_of_hits(F.col("__hits")))
     else:

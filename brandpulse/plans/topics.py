@@ -13,7 +13,7 @@ from brandpulse.operators import reports
 from brandpulse.operators.messages import (
     FORUM_COLUMNS, TWEET_COLUMNS, score_forum_records, score_tweet_records, scored_forum_days,
     scored_mentions)
-from brandpulse.operators.scoring import LinearModel, term_counts, tokens_expr
+from brandpulse.operators.scoring import LinearModel, StoredModel, load_weights, term_counts, tokens_expr
 from brandpulse.session import scratch_location, table_location
 from brandpulse.sources.sinks import append_new_records, merge_records
 from brandpulse.sources.tables import read_table, table_path
@@ -24,9 +24,9 @@ from brandpulse.sources.topics import (
 LOOKUP_PRODUCT = "Nimbus X2"
 
 
-def fixed_model(spark: SparkSession, base: str) -> LinearModel:
+def fixed_model(spark: SparkSession, base: str) -> LinearModel | StoredModel:
     """The fixed scoring model stored as ``sentiment_weights``."""
-    return LinearModel.from_table(read_table(spark, base, "sentiment_weights", spread_out=False))
+    return load_weights(read_table(spark, base, "sentiment_weights", spread_out=False))
 
 
 def topic_records(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:

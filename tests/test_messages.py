@@ -126,3 +126,16 @@ def test_literal_and_dictionary_scoring_agree_exactly(spark, sf001):
                          _dictionary_margins(model)(F.col("t")).alias("b"))
     rows = both.collect()
     assert rows and all(r.a == r.b for r in rows)
+
+
+def test_weight_tables_of_any_size_score_alike(spark, sf001, tmp_path):
+    from brandpulse.plans import topics
+    # Made-up terms that no message uses bring the table above what is collected.
+    weights = spark.read.parquet(f"{sf001}/sentiment_weights.parquet")
+    unused = spark.range(200_001).select(F.lit(0).alias("class_index"), F.concat(F.lit("unused-term-"), "id").alias("term"),
+                                         F.lit(0.5).alias("weight"))
+    weights.unionByName(unused, allowMissingColumns=True).write.parquet(str(tmp_path / "sentiment_weights.parquet"))
+    spark.read.parquet(f"{sf001}/topic_records.parquet").write.parquet(str(tmp_path / "topic_records.parquet"))
+    for job in (topics.product_sentiment_report, topics.predict_sentiment_margins):
+        got, want = job(spark, str(tmp_path)), job(spark, sf001)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
