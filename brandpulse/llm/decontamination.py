@@ -1,11 +1,11 @@
 """Training passages that come from benchmark items, exact, edited or paraphrased.
 
-1. The words of every item give n-gram *seeds*. How often each occurs in the whole
-   corpus is counted, and an item keeps its rarest ones, at least half, so common
-   phrases seed nothing while an item that leaked a thousand times keeps its seeds.
-2. Seeds join passages to items: where a document holds a seed, the stretch that
-   the item would fill around it becomes a candidate. Neighbouring candidates for
-   one item merge.
+1. The words of every item give n-gram *seeds*. Where a document holds one, the
+   stretch that the item would fill around it becomes a candidate. Neighbouring
+   candidates for one item merge.
+2. A candidate that shares too few words with the item to reach the least score, in
+   whatever order, is left out. Common phrases end here, however often they occur,
+   and a copy never does, however many documents hold it.
 3. Smith-Waterman alignment over words scores each candidate by the share of the
    item it reproduces; substituted, missing and added words cost, but don't end it.
 
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.common import documents
-from brandpulse.session import checkpoint_root
 from brandpulse.sources.tables import read_table
 
 SEED_WORDS = 3
@@ -55,10 +54,8 @@ class Items:
         for i, words in enumerate(self.words):
             for at, key in enumerate(self.keys(words).tolist()):
                 self.seeds[key].append((i, at))
-        self._sort()
-
-    def _sort(self) -> None:
         self.sorted = np.array(sorted(self.seeds), np.int64)
+        self.counts = [np.unique(words, return_counts=True) for words in self.words]
 
     def keys(self, words: np.ndarray) -> np.ndarray:
         """One number for each seed-length run of known words; -1 where a word is unknown."""
@@ -88,20 +85,12 @@ class Items:
         at = at[self.sorted[found] == keys[at]]
         return at, keys[at]
 
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Drop an item's seeds that are more frequent in the corpus than its median seed, twice over."""
-        kept = defaultdict(list)
-        by_item = defaultdict(list)
-        for key, places in self.seeds.items():
-            for item, at in places:
-                by_item[item].append((counts.get(key, 0), key, at))
-        for item, own in by_item.items():
-            limit = 2 * sorted(own)[len(own) // 2][0] + 1
-            for count, key, at in own:
-                if count <= limit:
-                    kept[key].append((item, at))
-        self.seeds = kept
-        self._sort()
+    def most(self, item: int, passage: np.ndarray) -> float:
+        """The score that ``passage`` would have if all words it shares with the item stood in order."""
+        words, counts = self.counts[item]
+        at = np.minimum(np.searchsorted(words, passage), len(words) - 1)
+        shared = np.bincount(at[words[at] == passage], minlength=len(words))
+        return int(np.minimum(shared, counts).sum()) / len(self.words[item])
 
 
 def align(item: np.ndarray, passages: list[np.ndarray]) -> list[tuple[float, int, int]]:
@@ -158,42 +147,18 @@ def passages_for(items: Items, words: np.ndarray) -> dict[int, list[tuple[int, i
     return spans
 
 
-def candidates(docs: DataFrame, shared) -> DataFrame:
-    """``doc_id, item, start, words, seeds``: stretches around seeds, as word numbers."""
+def _aligned(docs: DataFrame, shared, min_score: float) -> DataFrame:
+    """The best place of every item in every document that reproduces it."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
-            rows = []
+            waiting = defaultdict(list)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = items.numbered(text)
                 for item, spans in passages_for(items, words).items():
-                    for start, end in spans:
-                        own = words[start:end]
-                        rows.append((doc_id, item, start, own, np.unique(items.hits(own)[1])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (
-                    pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())))],
-                ["doc_id", "item", "start", "words", "seeds"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, item int, start int, words array<int>, seeds array<long>")
-
-
-def _aligned(passages: DataFrame, shared, min_score: float) -> DataFrame:
-    """The passages with a seed that was kept, aligned with their item."""
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
-        rare = defaultdict(set)
-        for key, places in items.seeds.items():
-            for item, _ in places:
-                rare[item].add(key)
-        for batch in batches:
-            waiting = defaultdict(list)
-            for doc_id, item, start, words, seeds in zip(*(c.to_pylist() for c in batch.columns)):
-                if not rare[item].isdisjoint(seeds):
-                    waiting[item].append((doc_id, start, np.array(words, np.int64)))
+                    waiting[item] += [(doc_id, start, words[start:end]) for start, end in spans
+                                      if items.most(item, words[start:end]) >= min_score]
             rows = []
             for item, places in waiting.items():
                 for i in range(0, len(places), 1024):
@@ -207,7 +172,7 @@ def _aligned(passages: DataFrame, shared, min_score: float) -> DataFrame:
                 ["doc_id", "item_id", "score", "first_word", "last_word"])
 
     best = F.max(F.struct("score", (-F.col("first_word")).alias("back"), "last_word"))
-    return (passages.select("doc_id", "item", "start", "words", "seeds").mapInArrow(match, FOUND)
+    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(match, FOUND)
             .groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", "best.score", (-F.col("best.back")).alias("first_word"), "best.last_word"))
 
@@ -221,18 +186,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: fl
     texts match nothing.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     texts = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     blocks = max(1, -(-texts.count() // ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         items = Items([tuple(r) for r in own])
-        # Texts are read once: both the counts and the alignment work on what was cut out.
-        passages = candidates(docs, spark.sparkContext.broadcast(items)).checkpoint()
-        counts = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").count().collect()
-        items.keep_rarest({r.seed: r["count"] for r in counts})
-        part = _aligned(passages, spark.sparkContext.broadcast(items), min_score)
+        part = _aligned(docs, spark.sparkContext.broadcast(items), min_score)
         found = part if found is None else found.unionByName(part)
     return found
 

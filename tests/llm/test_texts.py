@@ -83,6 +83,19 @@ def test_benchmark_leaks(spark, docs, empty):
     assert find_benchmark_passages(empty, tests).count() == 0 and find_benchmark_passages(docs, tests.limit(0)).count() == 0
 
 
+def test_edited_benchmark_copies_in_many_documents(spark):
+    item = [f"w{n}" for n in range(20)]
+    edited = ["other" if n in (3, 7, 11, 15) else w for n, w in enumerate(item)]
+    one_seed = ["other" if n in (2, 5, 8, 11, 14, 16) else w for n, w in enumerate(item)]
+    rows = [(i, " ".join([f"f{i}"] * 30 + (edited if i < 20 else one_seed) + [f"g{i}"] * 30)) for i in range(40)]
+    # A common phrase of the item is no copy of it.
+    rows += [(i, " ".join(item[:3] + [f"f{i}"] * 30)) for i in range(40, 60)]
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in find_benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), tests).collect()}
+    assert found == {i: 0.7 if i < 20 else 0.55 for i in range(40)}
+
+
 def test_toxicity_on_unseen_texts(spark, empty):
     # Invented examples: "grobb" and "frusk" stand for insults.
     dice = random.Random(8)
