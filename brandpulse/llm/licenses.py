@@ -25,7 +25,8 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-# Label, keyword, identifier, name. Identifiers and names are patterns over plain words.
+# Label, keyword, identifier, name. Identifiers and names are patterns over plain words;
+# whatever a name matches holds its keyword.
 LICENSES = [
     ("afl-3.0", "academic free", "afl 3 0", "academic free license(?: version| v)? ?3 0"),
     ("agpl-3.0", "affero", "agpl 3 0(?: only| or later)?", "gnu affero general public license(?: as published .{0,60}?)?,?(?: version| v)? ?3"),
@@ -33,21 +34,22 @@ LICENSES = [
     ("apache-2.0", "apache", "apache 2 0", "apache(?: software)? license(?: version| v)? ?2 0"),
     ("artistic-2.0", "artistic", "artistic 2 0", "artistic license(?: version| v)? ?2 0"),
     ("blueoak-1.0", "blue oak", "blueoak 1 0 0", "blue oak model license(?: version| v)? ?1 0 0"),
-    ("bsd-2-clause", "bsd", "bsd 2 clause", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) license"),
+    ("bsd-2-clause", "bsd", "bsd 2 clause", "(?:simplified bsd|bsd 2 clause|2 clause bsd) license"),
+    ("bsd-2-clause", "freebsd", "bsd 2 clause", "freebsd license"),
     ("bsd-3-clause", "bsd", "bsd 3 clause", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) license"),
     ("bsd-4-clause", "bsd", "bsd 4 clause", "(?:original bsd|bsd 4 clause|4 clause bsd) license"),
     ("0bsd", "bsd", "0bsd", "(?:zero clause bsd|bsd zero clause) license"),
     ("bsl-1.0", "boost", "bsl 1 0", "boost software license(?: version| v)? ?1 0"),
     ("busl-1.1", "business source", "busl 1 1", "business source license(?: version| v)? ?1 1"),
     ("cc0-1.0", "cc0", "cc0 1 0", "cc0 1 0 universal"),
-    ("cc-by-3.0", "cc by", "cc by 3 0", "creative commons attribution 3 0"),
-    ("cc-by-4.0", "cc by", "cc by 4 0", "creative commons attribution 4 0"),
-    ("cc-by-nc-4.0", "cc by nc", "cc by nc 4 0", "creative commons attribution non ?commercial 4 0"),
-    ("cc-by-nc-nd-4.0", "cc by nc nd", "cc by nc nd 4 0", "creative commons attribution non ?commercial no ?deriv(?:ative)?s 4 0"),
-    ("cc-by-nc-sa-4.0", "cc by nc sa", "cc by nc sa 4 0", "creative commons attribution non ?commercial share ?alike 4 0"),
-    ("cc-by-nd-4.0", "cc by nd", "cc by nd 4 0", "creative commons attribution no ?deriv(?:ative)?s 4 0"),
-    ("cc-by-sa-3.0", "cc by sa", "cc by sa 3 0", "creative commons attribution share ?alike 3 0"),
-    ("cc-by-sa-4.0", "cc by sa", "cc by sa 4 0", "creative commons attribution share ?alike 4 0"),
+    ("cc-by-3.0", "creative commons", "cc by 3 0", "creative commons attribution 3 0"),
+    ("cc-by-4.0", "creative commons", "cc by 4 0", "creative commons attribution 4 0"),
+    ("cc-by-nc-4.0", "creative commons", "cc by nc 4 0", "creative commons attribution non ?commercial 4 0"),
+    ("cc-by-nc-nd-4.0", "creative commons", "cc by nc nd 4 0", "creative commons attribution non ?commercial no ?deriv(?:ative)?s 4 0"),
+    ("cc-by-nc-sa-4.0", "creative commons", "cc by nc sa 4 0", "creative commons attribution non ?commercial share ?alike 4 0"),
+    ("cc-by-nd-4.0", "creative commons", "cc by nd 4 0", "creative commons attribution no ?deriv(?:ative)?s 4 0"),
+    ("cc-by-sa-3.0", "creative commons", "cc by sa 3 0", "creative commons attribution share ?alike 3 0"),
+    ("cc-by-sa-4.0", "creative commons", "cc by sa 4 0", "creative commons attribution share ?alike 4 0"),
     ("cddl-1.0", "common development", "cddl 1 0", "common development and distribution license(?: cddl)?(?: version| v)? ?1 0"),
     ("cecill-2.1", "cecill", "cecill 2 1", "cecill(?: free software)? license(?: agreement)?(?: version| v)? ?2 1"),
     ("cpl-1.0", "common public", "cpl 1 0", "common public license(?: version| v)? ?1 0"),
@@ -79,12 +81,13 @@ LICENSES = [
 
 # Priority and form of the rules made for every license; 1 is the strongest.
 NAME_FORMS = [
-    (1, "(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?(?:{name}|{id})"),
+    (1, "(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?(?:{name})"),
     (1, "(?:subject to|governed by|under) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:{name})"),
     (2, "{name}"),
 ]
 # The same for forms that hold the identifier only.
 IDENTIFIER_FORMS = [
+    (1, "(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?(?:{id})"),
     (1, "spdx license identifier {id}"),
     (2, "{id} license"),
 ]
@@ -115,10 +118,10 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def signature_rules() -> list[dict]:
     """Every rule with its keyword, in order of priority."""
-    named = [(priority, label, word, form.format(id=spdx, name=name))
-             for label, keyword, spdx, name in LICENSES for priority, form in NAME_FORMS
-             for word in ({keyword, "creative commons"} if label.startswith("cc-by") else {keyword})]
-    named += [(priority, label, spdx.split()[0], form.format(id=spdx))
+    named = [(priority, label, keyword, form.format(name=name))
+             for label, keyword, _, name in LICENSES for priority, form in NAME_FORMS]
+    # The keyword of an identifier is the part that it always has.
+    named += [(priority, label, spdx.split("(")[0], form.format(id=spdx))
               for label, _, spdx, _ in LICENSES for priority, form in IDENTIFIER_FORMS]
     rules = sorted({*named, *NOTICES})
     # Places are told apart by whole words: the spaces around a match are not part of it.

@@ -63,6 +63,34 @@ def test_licenses(spark, tmp_path):
     assert got[4] == (2, 0, None, None, "") and got[5] == got[6] == (0, 0, None, None, "")
 
 
+def variants(pattern: str) -> set[str]:
+    """Texts made from a rule's pattern, with each of its alternatives and with and without each optional part."""
+    pattern = re.sub(r"\[(.)-?(.)\]", r"(?:\1|\2)", pattern).replace(".{0,60}?", "by someone")
+    parts = iter(re.findall(r"\(\?:|\)\??|\||.\??", pattern))
+
+    def branches() -> tuple[list[str], str]:
+        done, texts = [], [""]
+        for part in parts:
+            if part[0] == ")":
+                return done + texts, part
+            if part == "|":
+                done, texts = done + texts, [""]
+                continue
+            inner, end = branches() if part == "(?:" else ([part[0]], part)
+            texts = [t + i for t in texts for i in inner + [""] * end.endswith("?")]
+        return done + texts, ""
+
+    return {" ".join(t.split()) for t in branches()[0]}
+
+
+def test_every_alternative_of_a_license_rule_is_found(spark):
+    rows = {(r["label"], text) for r in signature_rules()
+            for text in variants(r["pattern"].removeprefix("(?<= )").removesuffix("(?= )"))}
+    assert {("gpl-3.0", "licensed under gpl 3 0"), ("bsd-2-clause", "freebsd license")} < rows
+    found = scan_licenses(spark.createDataFrame(sorted(rows), "label string, text string").repartition(8))
+    assert not found.where("not exists(detections, d -> d.label = label)").select("label", "text").take(20)
+
+
 def test_benchmark_leaks(spark, docs, empty):
     dice = random.Random(6)
     names = [f"w{n}" for n in range(400)]
