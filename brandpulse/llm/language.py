@@ -38,12 +38,12 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for every value of ``lang``, from a bounded sample of ``text``.
 
     The sample takes the texts with the smallest hashes, so it is the same on
-    every run. Null languages and texts teach nothing.
+    every run. Texts that begin alike count once, however many copies there are. Null languages and texts teach nothing.
     """
     first = W.partitionBy("lang").orderBy("rank", "sample")
     rows = (labelled.where("lang is not null and text is not null")
-            .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("sample"), F.xxhash64("text").alias("rank"))
-            .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
+            .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("sample")).distinct()
+            .withColumn("rank", F.xxhash64("sample")).withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("n", "sample"))).alias("samples")).collect())
     return {r.lang: b" ".join(plain(s.sample) for s in r.samples) for r in rows}
 

@@ -63,6 +63,15 @@ def test_licenses(spark, tmp_path):
     assert got[4] == (2, 0, None, None, "") and got[5] == got[6] == (0, 0, None, None, "")
 
 
+def test_copies_leave_room_in_a_dictionary(spark):
+    # 30 groups of copies, each larger than a sample: whichever comes first, all 30 texts are learned.
+    rows = spark.range(30 * (language.SAMPLE_TEXTS + 1)).selectExpr(
+        "'aa' as lang", "concat('text ', translate(cast(id % 30 as string), '0123456789', 'abcdefghij')) as text")
+    wanted = {r.text for r in rows.distinct().collect()}
+    learned = language.learn(rows)["aa"].decode()
+    assert sorted(learned.replace(" text", "\ntext").split("\n")) == sorted(wanted)
+
+
 def variants(pattern: str) -> set[str]:
     """Texts made from a rule's pattern, with each of its alternatives and with and without each optional part."""
     pattern = re.sub(r"\[(.)-?(.)\]", r"(?:\1|\2)", pattern).replace(".{0,60}?", "by someone")
