@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm import byte_bpe, decontamination, language, simhash, suffix_dedup
@@ -41,9 +41,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that reproduce no benchmark item."""
-    leaks = decontamination.find_benchmark_passages(docs, read_table(spark, tables, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that reproduce no benchmark item; those without an id are told apart by their text."""
+    items = read_table(spark, tables, "benchmark")
+
+    def clean(some: DataFrame, key: Column) -> DataFrame:
+        leaks = decontamination.find_benchmark_passages(some.select(key.alias("doc_id"), "text"), items)
+        return some.join(leaks.select(F.col("doc_id").alias("_leak")).distinct(), key == F.col("_leak"), "left_anti")
+
+    return (clean(docs.where("doc_id is not null"), F.col("doc_id").cast("long"))
+            .unionByName(clean(docs.where("doc_id is null"), F.xxhash64("text"))))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

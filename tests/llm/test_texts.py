@@ -12,6 +12,7 @@ from brandpulse.llm import language, toxicity
 from brandpulse.llm.decontamination import find_benchmark_passages
 from brandpulse.llm.digests import compare_with_next, difference, digest, likeness
 from brandpulse.llm.licenses import document_licenses, scan_licenses, signature_rules
+from corpus_pipeline import without_benchmarks
 
 
 def test_edited_copies(docs, texts, empty):
@@ -133,6 +134,14 @@ def test_edited_benchmark_copies_in_many_documents(spark):
     assert found == {i: 0.7 if i < 20 else 0.55 for i in range(40)}
 
 
+def test_benchmark_copies_without_an_id_are_removed(spark, tmp_path):
+    item = " ".join(f"w{n}" for n in range(20))
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, item), (2, "clean"), (None, f"so {item}"), (None, "clean"), (None, None)]
+    kept = without_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(2, "clean"), (None, "clean"), (None, None)} and len(kept) == 3
+
+
 def test_toxicity_on_unseen_texts(spark, empty):
     # Invented examples: "grobb" and "frusk" stand for insults.
     dice = random.Random(8)
