@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from brandpulse.plans import forum, streams, topics, training, tweets
+from brandpulse.plans import forum, products, streams, topics, training, tweets, watch
 from brandpulse.session import build_session
 
-MODULES = (topics, forum, training, tweets, streams)
+MODULES = (topics, forum, training, tweets, streams, watch, products)
 
 
 def find_job(name: str):

@@ -16,6 +16,7 @@ so a loaded model scores raw text by itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -98,14 +99,13 @@ def fit_vocabulary(docs: DataFrame, tokens: str = "filtered", size: int = VOCAB_
     """Terms in at least ``min_df`` documents, by total count descending then term,
     at most ``size`` of them. Returns term_index, term, doc_freq, term_count.
 
-    Occurrences and document presence are counted in one aggregation of the
-    exploded tokens, computed partially on every task.
+    Each document is tokenized once: its repeated terms become one row with their
+    number, and rows are counted partially on every task.
     """
-    occ = docs.select(F.explode(tokens).alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))
-    pres = docs.select(F.explode(F.array_distinct(tokens)).alias("term"), F.lit(0).alias("occ"),
-                       F.lit(1).alias("doc"))
-    stats = occ.unionByName(pres).groupBy("term").agg(
-        F.sum("doc").cast("bigint").alias("doc_freq"), F.sum("occ").cast("bigint").alias("term_count"))
+    counted = F.transform(F.array_distinct(tokens), lambda t: F.struct(
+        t.alias("term"), F.size(F.filter(tokens, lambda x: x == t)).alias("n")))
+    stats = docs.select(F.inline(counted)).groupBy("term").agg(
+        F.count(F.lit(1)).alias("doc_freq"), F.sum("n").alias("term_count"))
     top = stats.where(F.col("doc_freq") >= min_df).orderBy(F.desc("term_count"), "term").limit(size)
     # At most ``size`` rows remain, so numbering them in one partition is bounded.
     w = Window.orderBy(F.desc("term_count"), "term")
@@ -142,30 +142,68 @@ class TrainedModel:
         return spark.createDataFrame(rows, schema)
 
 
-def train_model(prepared: DataFrame, labels: list[str], profile: str = "training") -> TrainedModel:
+def classifier(reg_param: float = 0.0) -> LogisticRegression:
+    """The production classifier; ``reg_param`` is the strength of its L2 regularization."""
+    return LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=MAX_ITER,
+                              regParam=reg_param, elasticNetParam=0.0, tol=TOLERANCE,
+                              fitIntercept=True, standardization=True, family="multinomial")
+
+
+def vectorizer(docs: DataFrame) -> CountVectorizerModel:
+    """Term counts over the vocabulary fitted on tokenized ``docs``."""
+    vocabulary = [r.term for r in fit_vocabulary(docs).orderBy("term_index").collect()]
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="filtered", outputCol="features")
+
+
+def train_model(prepared: DataFrame, labels: list[str], profile: str = "training",
+                reg_param: float = 0.0) -> TrainedModel:
     """Fit the vocabulary and the classifier on the training split of ``prepared``."""
     train = prepared.where(F.col("split") == "train")
     docs = tokenize(train).select("filtered", "label_index").persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
-        vocab = [r.term for r in fit_vocabulary(docs).orderBy("term_index").collect()]
-        vectorizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="filtered",
-                                                          outputCol="features")
+        counter = vectorizer(docs)
         # The optimizer passes over the count vectors many times; keep them.
-        features = vectorizer.transform(docs).select("features", "label_index") \
+        features = counter.transform(docs).select("features", "label_index") \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=MAX_ITER,
-                                regParam=0.0, elasticNetParam=0.0, tol=TOLERANCE,
-                                fitIntercept=True, standardization=True, family="multinomial")
-        lr_model = lr.fit(features)
+        lr_model = classifier(reg_param).fit(features)
     finally:
         docs.unpersist()
         if features is not None:
             features.unpersist()
     cleaner = TextCleaner(inputCol="text", outputCol="clean_text", profile=profile)
-    stages = [cleaner, tokenizer(), stop_word_remover(), vectorizer, lr_model,
+    stages = [cleaner, tokenizer(), stop_word_remover(), counter, lr_model,
               IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)]
-    return TrainedModel(PipelineModel(stages), labels, vocab)
+    return TrainedModel(PipelineModel(stages), labels, counter.vocabulary)
+
+
+def cross_validate(prepared: DataFrame, reg_params: Sequence[float], folds: int = 3,
+                   group: str = "tweet_id") -> dict[float, float]:
+    """Mean accuracy of each regularization strength over ``folds`` of the training split.
+
+    A fold is a hash of ``group``, so variants of one text are never on both sides.
+    Vocabulary and classifier are fitted without the fold they are measured on. Folds
+    without rows don't count.
+    """
+    fold = F.pmod(F.xxhash64(group), F.lit(folds))
+    docs = tokenize(prepared.where(F.col("split") == "train")).select("filtered", "label_index", fold.alias("fold")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    found: dict[float, list[float]] = {r: [] for r in reg_params}
+    try:
+        for k in range(folds):
+            counter = vectorizer(docs.where(F.col("fold") != k))
+            rows = counter.transform(docs).select("features", "label_index", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+            base = classifier()
+            models = base.fit(rows.where(F.col("fold") != k), [{base.regParam: r} for r in reg_params])
+            for strength, model in zip(reg_params, models):
+                right = model.transform(rows.where(F.col("fold") == k)).agg(
+                    F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0]
+                if right is not None:
+                    found[strength].append(right)
+            rows.unpersist()
+    finally:
+        docs.unpersist()
+    return {r: sum(a) / len(a) if a else 0.0 for r, a in found.items()}
 
 
 def compare_models(prepared: DataFrame, trained: TrainedModel, seed: int = 7) -> list[tuple[str, DataFrame]]:

@@ -38,24 +38,26 @@ def dedup_key(cards: DataFrame) -> Column:
                             F.col("position").cast("string")))
 
 
-def first_sightings(cards: DataFrame) -> DataFrame:
+def first_sightings(cards: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One card per tweet: earliest page fetch, then smallest page id, then position.
 
-    Adds ``sightings``, the number of cards sharing the key.
+    With ``within``, one for each different value of these columns. Adds
+    ``sightings``, the number of cards sharing the key.
     """
     keyed = cards.withColumn("__key", dedup_key(cards))
     order = ["fetched_at", "page_id", "position"]
     rest = [c for c in cards.columns if c not in order]
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("__first")
-    grouped = keyed.groupBy("__key").agg(first, F.count(F.lit(1)).alias("sightings"))
+    grouped = keyed.groupBy("__key", *(F.col(c).alias(f"__{c}") for c in within)).agg(first, F.count(F.lit(1)).alias("sightings"))
     return grouped.select(*[F.col("__first")[c].alias(c) for c in cards.columns], "sightings")
 
 
-def collect_tweets(cards: DataFrame) -> DataFrame:
-    """The tweet table: valid cards, each tweet once, without author details."""
+def collect_tweets(cards: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The tweet table: valid cards, each tweet once (``within`` as in ``first_sightings``), without author details."""
     valid = validity(cards).where(F.col("kept")).drop("kept", "reason")
-    tweets = first_sightings(valid)
+    tweets = first_sightings(valid, within)
     return tweets.select(
+        *within,
         *[c for c in TWEET_COLUMNS if c not in ("user_id", "following_cnt", "followers_cnt")],
         "fetched_at",
         F.lit(None).cast("string").alias("user_id"), F.lit("0").alias("following_cnt"),

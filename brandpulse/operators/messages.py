@@ -41,8 +41,9 @@ def score_forum_records(records: DataFrame, model: LinearModel, keep: list[str]
 
 
 def scored_mentions(records: DataFrame, model: LinearModel,
-                    keep: list[str] | None = None) -> DataFrame:
-    """Both topics scored, as ``product`` (normalized, blank dropped) and ``prediction``.
+                    keep: list[str] | None = None, with_text: bool = False) -> DataFrame:
+    """Both topics scored, as ``product`` (normalized, blank dropped) and ``prediction``,
+    and ``cleaned``, the text that was scored, if asked for.
 
     A tweet message's fields are a subset of a forum message's, so both topics
     are decoded with the forum schema in a single pass over the log, and each
@@ -54,7 +55,8 @@ def scored_mentions(records: DataFrame, model: LinearModel,
     decoded = decoded.withColumn("product", normalized_product("product")) \
         .where(F.col("product").isNotNull())
     cleaned = F.when(F.col("topic") == TWEETS, clean_tweet("text")).otherwise(clean_forum("text"))
-    return predict_cleaned(decoded, model, cleaned).select(*keep, "product", "prediction")
+    scored = predict_cleaned(decoded.withColumn("cleaned", cleaned), model, F.col("cleaned"))
+    return scored.select(*keep, "product", "prediction", *(["cleaned"] if with_text else []))
 
 
 def scored_forum_days(records: DataFrame, model: LinearModel) -> DataFrame:

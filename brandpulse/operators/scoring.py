@@ -45,6 +45,7 @@ class LinearModel:
     intercepts: tuple[float, ...]
     weights: tuple[dict[str, float], ...]
     stop_words: tuple[str, ...] = MODEL_STOP_WORDS
+    per_row = True
 
     @property
     def fingerprint(self) -> str:
@@ -132,24 +133,51 @@ class LinearModel:
     def class_name(self, index: Column) -> Column:
         return F.element_at(F.array(*[F.lit(n) for n in self.class_names]), index + 1)
 
+    def add_margins(self, df: DataFrame, text: str) -> DataFrame:
+        """``df`` with ``__margins`` of the cleaned ``text``, computed row by row."""
+        # Tokens are computed once and shared by the per-class folds.
+        out = df.withColumn("__tokens", split_spaces(text))
+        if self.literal:
+            out = out.withColumn("__hits", self.vocabulary_hits(F.col("__tokens")))
+            out = out.withColumn("__margins", self.margins_of_hits(F.col("__hits")))
+        else:
+            out = out.withColumn("__margins", self.margins(F.col("__tokens")))
+        return out.drop("__tokens", "__hits")
+
+    def term_counts(self, df: DataFrame, keys: list[str], tokens: Column) -> DataFrame:
+        """Occurrences of every term of the vocabulary in ``tokens``, one row per key and term present."""
+        return term_counts(df, keys, tokens, self.vocabulary(), self.stop_words)
+
 
 @dataclass(frozen=True)
 class StoredModel:
-    """A linear model whose weights stay a table; only names and intercepts are collected."""
+    """A linear model whose weights stay a table; only names and intercepts are collected.
+
+    Scoring joins words with the table, which streams can't do between two
+    aggregations: they score one micro-batch at a time (``per_row`` is false).
+    """
 
     class_names: tuple[str, ...]
     intercepts: tuple[float, ...]
+    # Margins of a text without words.
+    empty: tuple[float, ...]
+    terms: DataFrame
     weights: DataFrame
     fingerprint: str
+    per_row = False
 
     @classmethod
     def from_table(cls, table: DataFrame, stop_words=MODEL_STOP_WORDS) -> "StoredModel":
         classes = table.where("term is null").orderBy("class_index").collect()
         mark = table.agg(F.sum(F.xxhash64("class_index", "class_name", "term", "weight").cast("decimal(38,0)"))).first()[0]
         stop = sorted({w.lower() for w in stop_words})
-        terms = table.where(F.col("term").isNotNull() & ~F.lower("term").isin(stop) & (F.col("weight") != 0))
-        return cls(tuple(r.class_name for r in classes), tuple(float(r.weight) for r in classes),
-                   terms.select("term", "class_index", "weight"),
+        terms = table.where(F.col("term").isNotNull() & ~F.lower("term").isin(stop))
+        weights = terms.where("weight != 0").select("term", "class_index", "weight")
+        # The empty text is one empty word, which may have weights: one row per class at most.
+        blank = {r.class_index: float(r.weight) for r in weights.where("term = ''").collect()}
+        intercepts = tuple(float(r.weight) for r in classes)
+        return cls(tuple(r.class_name for r in classes), intercepts,
+                   tuple(b + blank.get(c, 0.0) for c, b in enumerate(intercepts)), terms.select("term").distinct(), weights,
                    hashlib.sha1(repr((mark, stop)).encode("utf-8")).hexdigest()[:12])
 
     def class_name(self, index: Column) -> Column:
@@ -159,15 +187,25 @@ class StoredModel:
         """``df`` with ``__margins`` of the cleaned ``text``; every different text is scored once.
 
         Weights are added in the order of the text's words, as ``LinearModel`` does.
+        Empty texts are very many, so they don't take part in the join.
         """
-        words = df.select(text).where(F.col(text).isNotNull()).distinct() \
+        has_words = F.coalesce(F.col(text) != "", F.lit(False))
+        blank = df.where(~has_words).withColumn(
+            "__margins", F.when(F.col(text).isNotNull(), F.array(*map(F.lit, self.empty))))
+        df = df.where(has_words)
+        words = df.select(text).distinct() \
             .select(text, F.posexplode(split_spaces(F.col(text))).alias("place", "term"))
         found = words.join(self.weights, "term").groupBy(text).agg(
             F.array_sort(F.collect_list(F.struct("place", "class_index", "weight"))).alias("__found"))
         rows = F.coalesce("__found", F.array().cast("array<struct<place:int,class_index:int,weight:double>>"))
         margins = [F.aggregate(rows, F.lit(start), _class_adder(c)) for c, start in enumerate(self.intercepts)]
-        return df.join(found, text, "left").withColumn(
-            "__margins", F.when(F.col(text).isNotNull(), F.array(*margins))).drop("__found")
+        scored = df.join(found, text, "left").withColumn("__margins", F.array(*margins)).drop("__found")
+        return scored.unionByName(blank)
+
+    def term_counts(self, df: DataFrame, keys: list[str], tokens: Column) -> DataFrame:
+        """``LinearModel.term_counts`` by a join with the table's terms."""
+        found = df.select(*keys, F.explode(tokens).alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
+        return found.join(self.terms, "term").select(*keys, "term", "count")
 
 
 def load_weights(table: DataFrame, max_rows: int = MAX_INLINE_WEIGHTS) -> LinearModel | StoredModel:
@@ -245,17 +283,7 @@ def add_prediction(df: DataFrame, model: LinearModel | StoredModel, text: str, p
 def predict_cleaned(df: DataFrame, model: LinearModel | StoredModel, cleaned: Column,
                     prediction: str = "prediction", with_margins: bool = False) -> DataFrame:
     """Add the predicted class name for already cleaned text split on single spaces."""
-    # Tokens are computed once and shared by the per-class folds.
-    stored = isinstance(model, StoredModel)
-    out = df.withColumn("__cleaned", cleaned) if stored else df.withColumn("__tokens", split_spaces(cleaned))
-    if stored:
-        out = model.add_margins(out, "__cleaned").drop("__cleaned")
-    elif model.literal:
-        out = out.withColumn("__hits", model.vocabulary_hits(F.col("__tokens")))
-        out = out.withColumn("__margins", model.margins_of_hits(F.col("__hits")))
-    else:
-        out = out.withColumn("__margins", model.margins(F.col("__tokens")))
-    out = out.drop("__tokens", "__hits")
+    out = model.add_margins(df.withColumn("__cleaned", cleaned), "__cleaned").drop("__cleaned")
     out = out.withColumn("__index", argmax(F.col("__margins")))
     out = out.withColumn(prediction, model.class_name(F.col("__index")))
     if with_margins:

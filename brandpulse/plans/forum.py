@@ -16,7 +16,7 @@ from brandpulse.operators import activity, collection, reports, snapshots, threa
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans import topics
 from brandpulse.plans.topics import fixed_model
-from brandpulse.session import scratch_location, table_location, topic_location
+from brandpulse.session import scratch_location, table_location
 from brandpulse.sources.files import forum_csv_roundtrip
 from brandpulse.sources.sinks import save_table, upsert_current
 from brandpulse.sources.tables import read_table
@@ -29,13 +29,13 @@ POST_COLUMNS = ["community", "title", "selftext", "author", "score", "created_ut
 COMMENT_COLUMNS = ["post_id", "parent_id", "body", "author", "score", "created_utc"]
 
 
-def _posts(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+def current_posts(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """Latest fetch of every post with only ``columns``, so unread text is never scanned."""
     cols = ["post_id", "fetched_at"] + [c for c in (columns or POST_COLUMNS) if c != "post_id"]
     return snapshots.latest_posts(read_table(spark, base, "forum_posts").select(*cols))
 
 
-def _comments(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+def current_comments(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """Latest fetch of every comment with only ``columns``."""
     cols = ["comment_id", "fetched_at"] + [c for c in (columns or COMMENT_COLUMNS) if c != "comment_id"]
     return snapshots.latest_comments(read_table(spark, base, "forum_comments").select(*cols))
@@ -46,13 +46,13 @@ def _with_community(spark: SparkSession, base: str, per_thread: DataFrame) -> Da
 
     Counting comes first, so a thread with a large share of all comments is a few rows here.
     """
-    posts = _posts(spark, base, ["community"]).select("post_id", F.lower("community").alias("community"))
+    posts = current_posts(spark, base, ["community"]).select("post_id", F.lower("community").alias("community"))
     return per_thread.join(posts, "post_id")
 
 
 def _of_crawled_posts(spark: SparkSession, base: str, per_thread: DataFrame) -> DataFrame:
     """Rows counted per ``post_id`` whose post was crawled."""
-    return per_thread.join(_posts(spark, base, ["post_id"]).select("post_id"), "post_id", "left_semi")
+    return per_thread.join(current_posts(spark, base, ["post_id"]).select("post_id"), "post_id", "left_semi")
 
 
 def latest_post_snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -73,10 +73,10 @@ def latest_comment_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 def forum_utc_days(spark: SparkSession, base: str) -> DataFrame:
     """UTC creation day of every post and comment, independent of the session zone."""
-    posts = _posts(spark, base, ["created_utc"]).select(
+    posts = current_posts(spark, base, ["created_utc"]).select(
         F.lit("post").alias("kind"), F.col("post_id").alias("item_id"),
                                        utc_day_string("created_utc").alias("created"))
-    comments = _comments(spark, base, ["created_utc"]).select(F.lit("comment").alias("kind"),
+    comments = current_comments(spark, base, ["created_utc"]).select(F.lit("comment").alias("kind"),
                                              F.col("comment_id").alias("item_id"),
                                              utc_day_string("created_utc").alias("created"))
     return posts.unionByName(comments)
@@ -84,7 +84,7 @@ def forum_utc_days(spark: SparkSession, base: str) -> DataFrame:
 
 def relevance_filter(spark: SparkSession, base: str) -> DataFrame:
     """Whether the collector would keep each comment (no link, emoji, GIF or deletion)."""
-    return _comments(spark, base, ["body"]).select("comment_id", is_relevant("body").alias("relevant"))
+    return current_comments(spark, base, ["body"]).select("comment_id", is_relevant("body").alias("relevant"))
 
 
 def clean_forum_text(spark: SparkSession, base: str) -> DataFrame:
@@ -95,27 +95,27 @@ def clean_forum_text(spark: SparkSession, base: str) -> DataFrame:
 
 def thread_expand(spark: SparkSession, base: str) -> DataFrame:
     """Every comment whose post was crawled, with the post's community and title."""
-    return threads.thread_expand(_comments(spark, base, ["post_id", "body", "author", "score"]),
-                                 _posts(spark, base, ["community", "title"]))
+    return threads.thread_expand(current_comments(spark, base, ["post_id", "body", "author", "score"]),
+                                 current_posts(spark, base, ["community", "title"]))
 
 
 def top_posts_per_community(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
     """The highest-scored posts of each community over the whole crawl."""
-    return collection.top_posts_per_community(_posts(spark, base, ["community", "title", "score"]), limit)
+    return collection.top_posts_per_community(current_posts(spark, base, ["community", "title", "score"]), limit)
 
 
 def keyword_search_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts each watch request's search returns per community entry, before limits."""
     entries = collection.request_entries(read_table(spark, base, "watch_requests", spread_out=False))
-    matches = collection.keyword_matches(entries, _posts(spark, base, ["community", "title", "score",
+    matches = collection.keyword_matches(entries, current_posts(spark, base, ["community", "title", "score",
                                                                        "created_utc", "author"]))
     return matches.select("request_id", "position", "post_id", "title", "score", "created_utc")
 
 
 def forum_mentions(spark: SparkSession, base: str) -> DataFrame:
     requests = read_table(spark, base, "watch_requests", spread_out=False)
-    posts = _posts(spark, base, ["community", "title", "score", "created_utc", "author"])
-    comments = _comments(spark, base, ["post_id", "body", "author", "score", "created_utc"])
+    posts = current_posts(spark, base, ["community", "title", "score", "created_utc", "author"])
+    comments = current_comments(spark, base, ["post_id", "body", "author", "score", "created_utc"])
     return collection.collect_mentions(requests, posts, comments)
 
 
@@ -143,7 +143,7 @@ def publish_forum_mentions(spark: SparkSession, base: str) -> DataFrame:
         "request_id", "position", "item_id", F.lit(REDDITS).alias("topic"),
         to_message("product", "text", "author", "score", "created").alias("value"))
     stored = save_table(messages, scratch_location(spark, "forum_messages"))
-    publish(stored, topic_location(spark, REDDITS), REDDITS)
+    publish(stored, topic=REDDITS, **topic_target(spark, REDDITS))
     return stored
 
 
@@ -155,8 +155,8 @@ def forum_csv_export(spark: SparkSession, base: str) -> DataFrame:
 def community_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Predicted sentiment of all posts and comments per community, with shares."""
     model = fixed_model(spark, base)
-    titles = _posts(spark, base, ["community", "title"]).select(F.lower("community").alias("community"), "title")
-    comments = add_prediction(_comments(spark, base, ["post_id", "body"]), model, "body", "forum")
+    titles = current_posts(spark, base, ["community", "title"]).select(F.lower("community").alias("community"), "title")
+    comments = add_prediction(current_comments(spark, base, ["post_id", "body"]), model, "body", "forum")
     counts = [add_prediction(titles, model, "title", "forum").groupBy("community", "prediction")
               .agg(F.count(F.lit(1)).alias("items")),
               _with_community(spark, base, comments.groupBy("post_id", "prediction")
@@ -167,7 +167,7 @@ def community_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def thread_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread, its comments' split across sentiment classes."""
-    scored = add_prediction(_comments(spark, base, ["post_id", "body"]), fixed_model(spark, base), "body", "forum")
+    scored = add_prediction(current_comments(spark, base, ["post_id", "body"]), fixed_model(spark, base), "body", "forum")
     return _of_crawled_posts(spark, base, _class_counts(scored, "post_id"))
 
 
@@ -180,7 +180,7 @@ def _class_counts(scored: DataFrame, *keys: str) -> DataFrame:
 
 def author_activity(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
     """The most active commenters per community with comment count and total score."""
-    per_thread = (_comments(spark, base, ["post_id", "author", "score"]).where(F.col("author").isNotNull())
+    per_thread = (current_comments(spark, base, ["post_id", "author", "score"]).where(F.col("author").isNotNull())
                   .groupBy("post_id", "author")
                   .agg(F.count(F.lit(1)).alias("comments"), F.sum(F.col("score").cast("bigint")).alias("total_score")))
     return activity.top_authors(_with_community(spark, base, per_thread), limit)
@@ -189,24 +189,24 @@ def author_activity(spark: SparkSession, base: str, limit: int = 10) -> DataFram
 def author_influence(spark: SparkSession, base: str) -> DataFrame:
     """Per comment author, comments written and the replies they drew at any depth, to
     rank the voices that drive discussions."""
-    return threads.author_influence(_comments(spark, base, ["parent_id", "author"]))
+    return threads.author_influence(current_comments(spark, base, ["parent_id", "author"]))
 
 
 def author_activity_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Each author's comments grouped into sessions split by 30 minutes of silence."""
-    comments = _comments(spark, base, ["author", "created_utc"]).where(F.col("author").isNotNull())
+    comments = current_comments(spark, base, ["author", "created_utc"]).where(F.col("author").isNotNull())
     return activity.activity_sessions(comments)
 
 
 def comment_thread_depth(spark: SparkSession, base: str) -> DataFrame:
     """Depth and root post of every comment, orphans flagged."""
-    return threads.resolve_depth(_comments(spark, base, ["post_id", "parent_id"]), keep=("post_id",)) \
+    return threads.resolve_depth(current_comments(spark, base, ["post_id", "parent_id"]), keep=("post_id",)) \
         .select("comment_id", "post_id", "root_post_id", "depth", "orphan")
 
 
 def comment_subtree_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Direct replies and replies at any depth of every comment."""
-    return threads.subtree_sizes(_comments(spark, base, ["parent_id"]).select("comment_id", "parent_id"))
+    return threads.subtree_sizes(current_comments(spark, base, ["parent_id"]).select("comment_id", "parent_id"))
 
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -215,7 +215,7 @@ def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
     Comments are counted per thread and score first. Each quantile is then the first
     score whose running count reaches its rank, which is exact; null scores have none.
     """
-    per_thread = (_comments(spark, base, ["post_id", "score"]).groupBy("post_id", "score")
+    per_thread = (current_comments(spark, base, ["post_id", "score"]).groupBy("post_id", "score")
                   .agg(F.count(F.lit(1)).alias("n")))
     scores = _with_community(spark, base, per_thread).groupBy("community", "score").agg(F.sum("n").alias("n"))
     own = Window.partitionBy("community")
@@ -236,7 +236,7 @@ def approx_top_terms(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """
     stop = sorted({w.lower() for w in MODEL_STOP_WORDS} | {""})
     tokens = F.split(clean_forum("body"), " ", -1)
-    terms = _comments(spark, base, ["body"]).select(F.explode(tokens).alias("term")) \
+    terms = current_comments(spark, base, ["body"]).select(F.explode(tokens).alias("term")) \
         .where(~F.col("term").isin(stop))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("estimate"))
     return counts.orderBy(F.desc("estimate"), "term").limit(n)
@@ -245,7 +245,7 @@ def approx_top_terms(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
 def author_sentiment_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per comment author: comments and the share predicted as each class, to spot
     accounts that are consistently negative or off-topic."""
-    comments = _comments(spark, base, ["author", "body"]).where(F.col("author").isNotNull())
+    comments = current_comments(spark, base, ["author", "body"]).where(F.col("author").isNotNull())
     scored = add_prediction(comments, fixed_model(spark, base), "body", "forum")
     shares = [(F.count(F.when(F.col("prediction") == c, 1)) / F.count(F.lit(1))).alias(
         f"{c.lower()}_share") for c in CLASS_COLUMNS]
@@ -255,7 +255,7 @@ def author_sentiment_profile(spark: SparkSession, base: str) -> DataFrame:
 def thread_sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread and UTC day of comment creation, how the new comments
     split across classes, to follow a thread's mood over time."""
-    comments = _comments(spark, base, ["post_id", "body", "created_utc"]).withColumn("day", utc_day("created_utc"))
+    comments = current_comments(spark, base, ["post_id", "body", "created_utc"]).withColumn("day", utc_day("created_utc"))
     scored = add_prediction(comments, fixed_model(spark, base), "body", "forum")
     return _of_crawled_posts(spark, base, _class_counts(scored, "post_id", "day"))
 
@@ -263,7 +263,7 @@ def thread_sentiment_by_day(spark: SparkSession, base: str) -> DataFrame:
 def cross_community_authors(spark: SparkSession, base: str, min_communities: int = 2) -> DataFrame:
     """Comment authors active in at least ``min_communities`` communities, with
     their comment count and the communities, to find cross-community advocates."""
-    per_thread = (_comments(spark, base, ["post_id", "author"]).where(F.col("author").isNotNull())
+    per_thread = (current_comments(spark, base, ["post_id", "author"]).where(F.col("author").isNotNull())
                   .groupBy("post_id", "author").agg(F.count(F.lit(1)).alias("comments")))
     per_author = _with_community(spark, base, per_thread).groupBy("author").agg(
         F.sum("comments").alias("comments"),
@@ -303,7 +303,7 @@ def comment_product_mentions(spark: SparkSession, base: str) -> DataFrame:
     rest of a name is compared only where its first word occurs, so no comment
     is tested against every name and a name may have any number of words.
     """
-    comments = _comments(spark, base, ["post_id", "body"])
+    comments = current_comments(spark, base, ["post_id", "body"])
     return _name_mentions(comments, ["comment_id", "post_id"], "body", _product_names(spark, base))
 
 
@@ -312,8 +312,8 @@ def thread_brand_attribution(spark: SparkSession, base: str) -> DataFrame:
     the thread's items (title or comment) each appears, and its share of all such
     product mentions in the thread."""
     names = _product_names(spark, base)
-    titles = _name_mentions(_posts(spark, base, ["title"]), ["post_id"], "title", names)
-    comments = _name_mentions(_comments(spark, base, ["post_id", "body"]), ["comment_id", "post_id"], "body", names)
+    titles = _name_mentions(current_posts(spark, base, ["title"]), ["post_id"], "title", names)
+    comments = _name_mentions(current_comments(spark, base, ["post_id", "body"]), ["comment_id", "post_id"], "body", names)
     in_comments = comments.groupBy("post_id", "product").agg(F.count(F.lit(1)).alias("items"))
     counts = (_of_crawled_posts(spark, base, in_comments).unionByName(titles.withColumn("items", F.lit(1)))
               .groupBy("post_id", "product").agg(F.sum("items").alias("items")))
@@ -324,6 +324,6 @@ def brand_sentiment_by_thread(spark: SparkSession, base: str) -> DataFrame:
     """Per crawled thread and product named in its comments, how the comments naming
     that product split across sentiment classes, to tell praise of one brand from
     complaints about another in the same discussion."""
-    scored = add_prediction(_comments(spark, base, ["post_id", "body"]), fixed_model(spark, base), "body", "forum")
+    scored = add_prediction(current_comments(spark, base, ["post_id", "body"]), fixed_model(spark, base), "body", "forum")
     named = _name_mentions(scored, ["comment_id", "post_id", "prediction"], "body", _product_names(spark, base))
     return _of_crawled_posts(spark, base, _class_counts(named, "post_id", "product"))

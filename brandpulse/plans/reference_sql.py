@@ -622,6 +622,74 @@ VALIDATE_TOPIC_MESSAGES = f"""
     FROM r)
   SELECT topic, "partition", "offset", reason, v AS value_text FROM c WHERE reason IS NOT NULL"""
 
+PRODUCT_AUDIENCE_OVERLAP = f"""
+  WITH a AS (SELECT DISTINCT {norm_product_sql('product')} AS product, author FROM ({DECODED_FORUM})
+             WHERE {norm_product_sql('product')} IS NOT NULL AND author <> 'N/A'),
+  n AS (SELECT product, count(*) AS authors FROM a GROUP BY product),
+  s AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS shared_authors
+        FROM a x JOIN a y ON x.author = y.author AND x.product < y.product GROUP BY ALL)
+  SELECT product_a, product_b, na.authors AS authors_a, nb.authors AS authors_b, shared_authors,
+         shared_authors / (na.authors + nb.authors - shared_authors) AS overlap
+  FROM s JOIN n na ON na.product = product_a JOIN n nb ON nb.product = product_b"""
+
+_TOKENS = (f"list_filter(string_split({{clean}}, ' '), lambda t: t <> '' AND NOT list_contains({_STOP_LIST}, t))")
+
+PRODUCT_COMPLAINT_TERMS = f"""
+  WITH m AS (
+    SELECT {norm_product_sql('product')} AS product, prediction, {_TOKENS.format(clean='text')} AS tokens
+    FROM ({SCORED_TWEETS})
+    UNION ALL
+    SELECT {norm_product_sql('product')}, prediction, {_TOKENS.format(clean='clean')} FROM ({SCORED_FORUM})),
+  p AS (SELECT product, count(*) AS n, count(*) FILTER (WHERE prediction = 'Negative') AS negative FROM m GROUP BY product),
+  t AS (SELECT product, prediction, unnest(list_distinct(tokens)) AS term FROM m WHERE product IS NOT NULL)
+  SELECT product, term, count(*) FILTER (WHERE prediction = 'Negative') AS negative_mentions, count(*) AS mentions,
+         (negative_mentions / any_value(negative)) / (count(*) / any_value(n)) AS lift
+  FROM t JOIN p USING (product) GROUP BY product, term HAVING negative_mentions >= 5"""
+
+VOCABULARY_COVERAGE = f"""
+  WITH v AS (SELECT list(term) AS terms FROM ({FIT_VOCABULARY}) WHERE term <> ''),
+  m AS (
+    SELECT topic, CAST("timestamp" AS DATE) AS day, {_TOKENS.format(clean=clean_tweet_sql('text'))} AS tokens
+    FROM ({decoded_sql('tweets', '"timestamp"')})
+    UNION ALL
+    SELECT topic, CAST("timestamp" AS DATE), {_TOKENS.format(clean=clean_forum_sql('text'))}
+    FROM ({decoded_sql('reddits', '"timestamp"')}))
+  SELECT topic, day, count(*) AS messages, CAST(sum(len(tokens)) AS BIGINT) AS tokens,
+         CAST(sum(len(list_filter(tokens, lambda t: list_contains(terms, t)))) AS BIGINT) AS known_tokens,
+         sum(len(list_filter(tokens, lambda t: list_contains(terms, t)))) / nullif(sum(len(tokens)), 0) AS coverage
+  FROM m CROSS JOIN v GROUP BY topic, day"""
+
+
+def _string_of(key: str) -> str:
+    return f"CASE WHEN json_type(v, '$.{key}') = 'VARCHAR' THEN json_extract_string(v, '$.{key}') END"
+
+
+RECOVER_MISREAD_TWEETS = _scored(f"""
+  SELECT topic, "partition", "offset", tweet_id, "user", product, {clean_tweet_sql('coalesce(tweet, other)')} AS text
+  FROM (SELECT topic, "partition", "offset", {_string_of('id')} AS tweet_id, {_string_of('user')} AS "user",
+               {_string_of('product')} AS product, {_string_of('text')} AS read, {_string_of('tweet')} AS tweet,
+               {_string_of('Text')} AS other
+        FROM (SELECT topic, "partition", "offset", decode(value) AS v FROM topic_records WHERE topic = 'tweets')
+        WHERE {_VALID} AND json_type(v) = 'OBJECT')
+  WHERE read IS NULL AND coalesce(tweet, other) IS NOT NULL""", _KEY, "text")
+
+_SCORED_COMMENTS = _scored(
+    f"SELECT *, {clean_forum_sql('body')} AS clean FROM ({_LATEST_COMMENTS})", "comment_id", "clean")
+
+UNANSWERED_COMPLAINTS = f"""
+  SELECT t.request_id, c.comment_id, c.post_id, c.author, c.body, c.score, c.created_utc
+  FROM (SELECT DISTINCT request_id, post_id FROM ({_MATCHES})) t JOIN ({_SCORED_COMMENTS}) c USING (post_id)
+  WHERE c.prediction = 'Negative'
+    AND 't1_' || c.comment_id NOT IN (SELECT parent_id FROM ({_LATEST_COMMENTS}))"""
+
+_SCORED_MENTIONS = _scored(
+    f"SELECT row_number() OVER () AS n, *, {clean_forum_sql('text')} AS clean FROM ({_MENTIONS})", "n", "clean")
+
+WATCH_REQUEST_REPORT = f"""
+  SELECT request_id, product, prediction, count(*) AS mentions,
+         count(*) / sum(count(*)) OVER (PARTITION BY request_id) AS share, CAST(sum(score) AS BIGINT) AS score_sum
+  FROM ({_SCORED_MENTIONS}) GROUP BY request_id, product, prediction"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_tweet_messages": DECODE_TWEET_MESSAGES,
@@ -683,6 +751,12 @@ REFERENCE_SQL = {
     "persist_cleaning_stage": PERSIST_CLEANING_STAGE,
     "approx_top_terms": APPROX_TOP_TERMS,
     "validate_topic_messages": VALIDATE_TOPIC_MESSAGES,
+    "product_audience_overlap": PRODUCT_AUDIENCE_OVERLAP,
+    "product_complaint_terms": PRODUCT_COMPLAINT_TERMS,
+    "vocabulary_coverage": VOCABULARY_COVERAGE,
+    "recover_misread_tweets": RECOVER_MISREAD_TWEETS,
+    "unanswered_complaints": UNANSWERED_COMPLAINTS,
+    "watch_request_report": WATCH_REQUEST_REPORT,
 }
 
 

@@ -39,12 +39,25 @@ def _locations(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
     return f"{root}/sink", f"{root}/checkpoint"
 
 
+def _scored_source(spark: SparkSession, base: str, kafka_servers: str | None, model) -> DataFrame:
+    """Both topics' mentions as a stream of ``timestamp, product, prediction``.
+
+    A model that can't score within a stream scores into files first, which are streamed then.
+    """
+    source = _topic_source(spark, base, kafka_servers)
+    if model.per_row:
+        return jobs.scored_products(source, model, ["timestamp"])
+    sink, checkpoint = _locations(spark, f"scored_products-{model.fingerprint}", base)
+    jobs.score_to_files(source, model, lambda records: jobs.scored_products(records, model, ["timestamp"]), sink, checkpoint)
+    return spark.readStream.schema("timestamp timestamp, product string, prediction string").parquet(sink)
+
+
 def stream_score_tweets(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
     """Score new tweets-topic messages into a checkpointed file sink."""
     model = fixed_model(spark, base)
     sink, checkpoint = _locations(spark, f"scored_tweets-{model.fingerprint}", base)
-    scored = jobs.score_tweets_stream(_topic_source(spark, base, kafka_servers), model)
-    jobs.append_to_files(scored.select(*TWEET_COLUMNS), sink, checkpoint)
+    jobs.score_to_files(_topic_source(spark, base, kafka_servers), model,
+                        lambda records: jobs.score_tweets_stream(records, model).select(*TWEET_COLUMNS), sink, checkpoint)
     return spark.read.parquet(sink).select(*TWEET_COLUMNS)
 
 
@@ -52,9 +65,9 @@ def stream_score_forum(spark: SparkSession, base: str, kafka_servers: str | None
     """Score new reddits-topic messages into a file sink partitioned by created day."""
     model = fixed_model(spark, base)
     sink, checkpoint = _locations(spark, f"scored_forum-{model.fingerprint}", base)
-    scored = jobs.score_forum_stream(_topic_source(spark, base, kafka_servers), model)
-    jobs.append_to_files(scored.select(*FORUM_COLUMNS, "created_day"), sink, checkpoint,
-                         partition_by=["created_day"])
+    jobs.score_to_files(_topic_source(spark, base, kafka_servers), model,
+                        lambda records: jobs.score_forum_stream(records, model).select(*FORUM_COLUMNS, "created_day"),
+                        sink, checkpoint, partition_by=["created_day"])
     return spark.read.parquet(sink).select(*FORUM_COLUMNS)
 
 
@@ -62,7 +75,7 @@ def stream_sentiment_report(spark: SparkSession, base: str, kafka_servers: str |
     """Per-product sentiment totals kept up to date from the message stream."""
     model = fixed_model(spark, base)
     changelog, checkpoint = _locations(spark, f"product_totals-{model.fingerprint}", base)
-    totals = jobs.product_totals(_topic_source(spark, base, kafka_servers), model)
+    totals = jobs.product_totals(_scored_source(spark, base, kafka_servers, model))
     jobs.update_changelog(totals, changelog, checkpoint)
     current = jobs.current_values(spark.read.parquet(changelog), ["product", "prediction"])
     return reports.with_shares(current, "product", "mentions")
@@ -76,7 +89,7 @@ def windowed_sentiment_counts(spark: SparkSession, base: str, kafka_servers: str
     """
     model = fixed_model(spark, base)
     sink, checkpoint = _locations(spark, f"closed_hours-{model.fingerprint}", base)
-    counts = jobs.hourly_counts(_topic_source(spark, base, kafka_servers), model)
+    counts = jobs.hourly_counts(_scored_source(spark, base, kafka_servers, model))
     jobs.append_to_files(counts, sink, checkpoint)
     closed = spark.read.schema(counts.schema).parquet(sink)
     # The watermark closes windows in order, so all up to the last one in the sink are there.
@@ -84,7 +97,7 @@ def windowed_sentiment_counts(spark: SparkSession, base: str, kafka_servers: str
     recent = _stored_messages(spark, base, kafka_servers)
     if until is not None:
         recent = recent.where(F.col("timestamp") >= F.lit(until))
-    return closed.unionByName(jobs.hourly_counts(recent, model))
+    return closed.unionByName(jobs.hourly_counts(jobs.scored_products(recent, model, ["timestamp"])))
 
 
 def stream_message_dedup(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:

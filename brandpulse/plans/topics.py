@@ -13,13 +13,13 @@ from brandpulse.operators import reports
 from brandpulse.operators.messages import (
     FORUM_COLUMNS, TWEET_COLUMNS, score_forum_records, score_tweet_records, scored_forum_days,
     scored_mentions)
-from brandpulse.operators.scoring import LinearModel, StoredModel, load_weights, term_counts, tokens_expr
-from brandpulse.session import scratch_location, table_location
-from brandpulse.sources.sinks import append_new_records, merge_records
+from brandpulse.operators.scoring import LinearModel, StoredModel, add_prediction, load_weights, tokens_expr
+from brandpulse.session import brokers, scratch_location, table_location
+from brandpulse.sources.sinks import append_new_records, merge_records, store_records
 from brandpulse.sources.tables import read_table, table_path
 from brandpulse.sources.topics import (
-    KEY_COLUMNS, REDDITS, TWEETS, decode_forum, decode_tweets, message_errors, payload_text,
-    read_topic)
+    KEY_COLUMNS, REDDITS, TWEETS, decode_forum, decode_tweets, json_fields, json_string,
+    message_errors, payload_text, read_topic)
 
 LOOKUP_PRODUCT = "Nimbus X2"
 
@@ -30,6 +30,9 @@ def fixed_model(spark: SparkSession, base: str) -> LinearModel | StoredModel:
 
 
 def topic_records(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:
+    """All messages so far: of the live topics if the session names brokers, else of the stored log."""
+    if brokers(spark):
+        return read_topic(spark, brokers(spark), topic, "kafka")
     return read_topic(spark, table_path(base, "topic_records"), topic)
 
 
@@ -57,8 +60,7 @@ def score_tweet_topic(spark: SparkSession, base: str) -> DataFrame:
     """
     model = fixed_model(spark, base)
     scored = score_tweet_records(topic_records(spark, base, TWEETS), model)
-    stored = append_new_records(scored.select(*TWEET_COLUMNS),
-                                table_location(spark, f"scored_tweets-{model.fingerprint}", base))
+    stored = store_records(scored.select(*TWEET_COLUMNS), f"scored_tweets-{model.fingerprint}", base)
     return stored.select(*TWEET_COLUMNS)
 
 
@@ -66,8 +68,7 @@ def score_forum_topic(spark: SparkSession, base: str) -> DataFrame:
     """Score the reddits topic with the fixed model, keeping the original fields, and store it."""
     model = fixed_model(spark, base)
     scored = score_forum_records(topic_records(spark, base, REDDITS), model)
-    stored = append_new_records(scored.select(*FORUM_COLUMNS),
-                                table_location(spark, f"scored_forum-{model.fingerprint}", base))
+    stored = store_records(scored.select(*FORUM_COLUMNS), f"scored_forum-{model.fingerprint}", base)
     return stored.select(*FORUM_COLUMNS)
 
 
@@ -108,7 +109,7 @@ def count_vectorize(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each fixed-model vocabulary term per forum message."""
     model = fixed_model(spark, base)
     decoded = decode_forum(topic_records(spark, base, REDDITS))
-    return term_counts(decoded, KEY_COLUMNS, tokens_expr("text", "forum"), model.vocabulary())
+    return model.term_counts(decoded, KEY_COLUMNS, tokens_expr("text", "forum"))
 
 
 def validate_topic_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -118,6 +119,25 @@ def validate_topic_messages(spark: SparkSession, base: str) -> DataFrame:
         *KEY_COLUMNS, "reason", "value_text")
 
 
+def recover_misread_tweets(spark: SparkSession, base: str) -> DataFrame:
+    """Tweets whose text is under another key than ``text``, found, scored and stored.
+
+    The live collector names it ``tweet``, some producers ``Text``. A rerun stores none twice.
+    """
+    named = json_fields(["id", "user", "product", "text", "tweet"])
+    records = topic_records(spark, base, TWEETS).select(*KEY_COLUMNS, named.alias("m"), json_fields(["Text"]).alias("other"))
+    strings = records.select(*KEY_COLUMNS, *(json_string(F.col("m")[f]).alias(n) for f, n in (
+        ("id", "tweet_id"), ("user", "user"), ("product", "product"), ("text", "read"), ("tweet", "tweet"))),
+        json_string(F.col("other.Text")).alias("other"))
+    # An array of one text or none: a filter would be moved to the scan and parse every payload again.
+    found = F.when(F.col("read").isNull(), F.array_compact(F.array(F.coalesce("tweet", "other"))))
+    missed = strings.select(*KEY_COLUMNS, "tweet_id", "user", "product", F.explode(found).alias("text"))
+    model = fixed_model(spark, base)
+    scored = add_prediction(missed.withColumn("text", clean_tweet("text")), model, "text", "tweet")
+    columns = [*KEY_COLUMNS, "tweet_id", "user", "product", "text", "prediction"]
+    return store_records(scored.select(*columns), f"recovered_tweets-{model.fingerprint}", base).select(*columns)
+
+
 def duplicate_topic_messages(spark: SparkSession, base: str) -> DataFrame:
     """Payloads sent more than once to a topic, with their count and first sighting."""
     records = topic_records(spark, base).where(F.col("value").isNotNull())

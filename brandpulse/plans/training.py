@@ -14,7 +14,7 @@ from brandpulse.models.stages import TextCleaner
 from brandpulse.operators.messages import FORUM_COLUMNS
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model, topic_records
-from brandpulse.session import scratch_location, table_location, topic_location
+from brandpulse.session import scratch_location, table_location
 from brandpulse.sources import files
 from brandpulse.sources.sinks import append_new_records, read_if_exists, save_table
 from brandpulse.sources.tables import read_table
@@ -22,6 +22,8 @@ from brandpulse.sources.topics import REDDITS, TWEETS, decode_forum, publish, to
 
 BACKFILL_N = 50
 BACKFILL_CAP = 999
+# Strengths of L2 regularization to choose from.
+REG_PARAMS = (0.0, 0.001, 0.01, 0.1)
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
@@ -126,16 +128,34 @@ def model_location(spark: SparkSession, base: str) -> str:
     return table_location(spark, "sentiment_model", base)
 
 
+def save_model(spark: SparkSession, trained: training.TrainedModel, path: str) -> None:
+    """Save the pipeline, which holds labels and cleaning profile, and the exported weights."""
+    trained.pipeline.write().overwrite().save(f"{path}/pipeline")
+    trained.weights(spark).write.mode("overwrite").parquet(f"{path}/weights")
+
+
 def train_and_save(spark: SparkSession, base: str) -> training.TrainedModel:
     """Train on the training split and save the pipeline, labels, profile and weights."""
     prepared, labels = _prepared(spark, base)
     trained = training.train_model(prepared, labels)
-    path = model_location(spark, base)
-    trained.pipeline.write().overwrite().save(f"{path}/pipeline")
-    trained.weights(spark).write.mode("overwrite").parquet(f"{path}/weights")
+    save_model(spark, trained, model_location(spark, base))
     return trained
 
 
+def tune_sentiment_model(spark: SparkSession, base: str, reg_params: tuple[float, ...] = REG_PARAMS) -> DataFrame:
+    """Choose the regularization by cross-validation, then fit, measure and save the model with the best one."""
+    prepared, labels = _prepared(spark, base)
+    accuracy = training.cross_validate(prepared, reg_params)
+    best = max(sorted(accuracy), key=accuracy.get)
+    trained = training.train_model(prepared, labels, reg_param=best)
+    save_model(spark, trained, table_location(spark, "tuned_sentiment_model", base))
+    matrix = evaluation.confusion_matrix(_predicted(trained, prepared))
+    measured = {r.metric: r.value for r in evaluation.metrics(matrix).collect()}["accuracy"]
+    rows = [(r, a, r == best, measured if r == best else None) for r, a in accuracy.items()]
+    return spark.createDataFrame(
+        rows, "reg_param double, mean_accuracy double, selected boolean, validation_accuracy double")
+
+
 def load_model(spark: SparkSession, base: str) -> PipelineModel:
     """The saved model for ``base``, trained first if none is saved yet."""
     path = f"{model_location(spark, base)}/pipeline"
@@ -150,14 +170,18 @@ def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{model_location(spark, base)}/weights")
 
 
-def _validation_scored(spark: SparkSession, base: str) -> DataFrame:
-    prepared, labels = _prepared(spark, base)
-    trained = training.train_model(prepared, labels)
+def _predicted(trained: training.TrainedModel, prepared: DataFrame) -> DataFrame:
+    """True and predicted label of the validation split."""
     valid = prepared.where(F.col("split") == "validation")
     stages = PipelineModel(trained.pipeline.stages[1:])
     return stages.transform(valid).select("label", F.col("predicted_label").alias("prediction"))
 
 
+def _validation_scored(spark: SparkSession, base: str) -> DataFrame:
+    prepared, labels = _prepared(spark, base)
+    return _predicted(training.train_model(prepared, labels), prepared)
+
+
 def evaluate_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy and weighted precision, recall and F1 of the trained model on validation."""
     return evaluation.metrics(evaluation.confusion_matrix(_validation_scored(spark, base)))
@@ -241,6 +265,6 @@ def backfill_tweet_topic(spark: SparkSession, base: str, n: int = BACKFILL_N,
     messages = first.select(F.row_number().over(w).cast("int").alias("seq"),
                             F.lit(TWEETS).alias("topic"), to_message("product", "text").alias("value"))
     stored = save_table(messages, scratch_location(spark, "backfill"))
-    publish(stored.orderBy("seq").coalesce(1), topic_location(spark, TWEETS), TWEETS)
+    publish(stored.orderBy("seq").coalesce(1), topic=TWEETS, **topic_target(spark, TWEETS))
     return stored
 

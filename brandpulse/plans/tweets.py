@@ -10,7 +10,7 @@ from brandpulse.functions.text import utc_day
 from brandpulse.operators import cards as card_ops
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model
-from brandpulse.session import scratch_location, topic_location
+from brandpulse.session import scratch_location
 from brandpulse.sources import files
 from brandpulse.sources.pages import parse_cards, parse_page_items, parse_profiles
 from brandpulse.sources.sinks import save_table
@@ -169,7 +169,7 @@ def publish_timeline_tweets(spark: SparkSession, base: str, product: str | None
     messages = tweets.select("tweet_id", "page_id", "position", F.lit(TWEETS).alias("topic"),
                              to_message("product", "text").alias("value"))
     stored = save_table(messages, scratch_location(spark, "tweet_messages"))
-    publish(stored, topic_location(spark, TWEETS), TWEETS)
+    publish(stored, topic=TWEETS, **topic_target(spark, TWEETS))
     return stored
 
 

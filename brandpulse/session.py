@@ -19,6 +19,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # stores or of a stream's plan gets a new version, so old state is never reused.
 LAYOUT_VERSION = "5"
 OUTPUT_CONF = "spark.brandpulse.output.dir"
+# Brokers of the live message topics; unset, jobs read and write stored copies.
+BROKERS_CONF = "spark.brandpulse.kafka.servers"
+# Connector of the result store (parquet unless set), the option that names a table there, and
+# one setting per connection option below the prefix.
+STORE_CONF = "spark.brandpulse.store.format"
+STORE_TABLE_CONF = "spark.brandpulse.store.tableOption"
+STORE_OPTION_PREFIX = "spark.brandpulse.store.option."
 
 _local_fallback: dict[str, str] = {}
 
@@ -94,3 +101,13 @@ def topic_location(spark: SparkSession, topic: str) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job (never reused, never cleared by path)."""
     return f"{output_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def brokers(spark: SparkSession) -> str | None:
+    """Addresses of the live topics' brokers, if the session names any."""
+    return spark.conf.get(BROKERS_CONF, None) or None
+
+
+def store_options(spark: SparkSession) -> dict[str, str]:
+    """Connection options of the result store, as the session's settings give them."""
+    return {k[len(STORE_OPTION_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(STORE_OPTION_PREFIX)}

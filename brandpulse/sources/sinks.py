@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.session import checkpoint_root
+from brandpulse.session import STORE_CONF, STORE_TABLE_CONF, checkpoint_root, store_options, table_location
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -80,6 +80,47 @@ def append_new_records(df: DataFrame, path: str, fmt: str = "parquet") -> DataFr
     return stored.drop("offset_block")
 
 
+def store_records(df: DataFrame, name: str, base: str) -> DataFrame:
+    """Add topic records to the session's result store; return the stored table.
+
+    Without settings the store is a Parquet table derived from ``name`` and the input
+    folder ``base``. Otherwise any Spark connector does: its format and options come from the session,
+    and the table is named by the option that the settings say, or else by path.
+    """
+    spark = df.sparkSession
+    fmt = spark.conf.get(STORE_CONF, None)
+    if not fmt:
+        return append_new_records(df, table_location(spark, name, base))
+    options, table_option = store_options(spark), spark.conf.get(STORE_TABLE_CONF, None)
+    if table_option:
+        return append_through_connector(df, fmt, options | {table_option: name.replace("-", "_")})
+    return append_through_connector(df, fmt, options | {"path": table_location(spark, name, base)})
+
+
+def append_through_connector(df: DataFrame, fmt: str, options: dict[str, str]) -> DataFrame:
+    """``append_new_records`` for a table that a connector reads and appends to.
+
+    The offsets that the load covers are given as literal ranges, which connectors hand
+    on to the database. A table without the key columns is taken as empty, and so is a
+    missing one if the connector reports it when it is loaded.
+    """
+    spark, keys = df.sparkSession, ["topic", "partition", "offset"]
+
+    def stored() -> DataFrame:
+        table = spark.read.format(fmt).options(**options).load()
+        return table.select(*(F.col(c).cast(t).alias(c) for c, t in df.dtypes if c in table.columns))
+
+    try:
+        known = stored()
+    except AnalysisException:
+        known = None
+    fresh = df
+    if known is not None and set(keys) <= set(known.columns):
+        fresh = df.join(known.where(_touched(df, keys)).select(*keys), keys, "left_anti").select(*df.columns)
+    fresh.write.mode("append").format(fmt).options(**options).save()
+    return stored()
+
+
 def merge_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list[str],
                fmt: str = "parquet") -> DataFrame:
     """Merge ``batch`` into the table at ``path`` by ``keys``; return the table.

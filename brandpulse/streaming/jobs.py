@@ -21,13 +21,15 @@ allow) and stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brandpulse.operators.messages import score_forum_records, score_tweet_records, scored_mentions
-from brandpulse.operators.scoring import LinearModel
+from brandpulse.operators.scoring import LinearModel, StoredModel
 from brandpulse.functions.text import parse_day
 from brandpulse.sources.topics import KAFKA_SCHEMA
 
@@ -98,6 +100,22 @@ def append_to_files(stream: DataFrame, sink: str, checkpoint: str,
     return run_until_caught_up(writer, checkpoint)
 
 
+def score_to_files(source: DataFrame, model: LinearModel | StoredModel, score: Callable[[DataFrame], DataFrame],
+                   sink: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:
+    """Append ``score(source)`` to a Parquet sink, every message once.
+
+    A model that joins with its weights scores one micro-batch at a time. Each has its
+    own folder, which a repeated batch writes anew.
+    """
+    if model.per_row:
+        return append_to_files(score(source), sink, checkpoint, partition_by)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        score(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return run_until_caught_up(source.writeStream.foreachBatch(write), checkpoint)
+
+
 def _changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
@@ -123,15 +141,14 @@ def scored_products(records: DataFrame, model: LinearModel, keep: list[str]) ->
     return scored_mentions(records, model, keep)
 
 
-def product_totals(records: DataFrame, model: LinearModel) -> DataFrame:
+def product_totals(scored: DataFrame) -> DataFrame:
     """Running mentions per product and class."""
-    return scored_products(records, model, []).groupBy("product", "prediction") \
+    return scored.groupBy("product", "prediction") \
         .agg(F.count(F.lit(1)).alias("mentions"))
 
 
-def hourly_counts(records: DataFrame, model: LinearModel, lateness: str = "4 days") -> DataFrame:
+def hourly_counts(scored: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Mentions per tumbling UTC hour of producer time, product and class."""
-    scored = scored_products(records, model, ["timestamp"])
     return (scored.withWatermark("timestamp", lateness)
             .groupBy(F.window("timestamp", "1 hour"), "product", "prediction")
             .agg(F.count(F.lit(1)).alias("mentions"))

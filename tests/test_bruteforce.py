@@ -27,8 +27,8 @@ def test_distinct_authors_within_five_percent(spark, sf001):
 
 
 def test_score_quantiles_rank_bounds(spark, sf001):
-    posts = forum._posts(spark, sf001, ["community"]).select("post_id", F.lower("community").alias("community"))
-    rows = forum._comments(spark, sf001, ["post_id", "score"]).join(posts, "post_id").collect()
+    posts = forum.current_posts(spark, sf001, ["community"]).select("post_id", F.lower("community").alias("community"))
+    rows = forum.current_comments(spark, sf001, ["post_id", "score"]).join(posts, "post_id").collect()
     scores = defaultdict(list)
     for r in rows:
         scores[r.community].append(r.score)
@@ -44,7 +44,7 @@ def test_score_quantiles_rank_bounds(spark, sf001):
 
 def test_top_terms_error_bounds(spark, sf001):
     from brandpulse.functions.text import clean_forum
-    texts = forum._comments(spark, sf001, ["body"]).select(clean_forum("body").alias("c")).collect()
+    texts = forum.current_comments(spark, sf001, ["body"]).select(clean_forum("body").alias("c")).collect()
     counts = Counter(t for r in texts for t in r.c.split(" ") if t and t not in STOP)
     n_tokens = sum(counts.values())
     got = {r.term: r.estimate for r in forum.approx_top_terms(spark, sf001).collect()}

@@ -133,9 +133,9 @@ def test_sessions_match_brute_force_across_buckets(spark):
 
 def test_hot_key_split_equals_plain_join(spark, sf001):
     from brandpulse.operators.joins import hot_keys, skew_safe_join
-    from brandpulse.plans.forum import _comments, _posts
-    comments = _comments(spark, sf001, ["post_id", "body"])
-    posts = _posts(spark, sf001, ["community"]).select("post_id", "community")
+    from brandpulse.plans.forum import current_comments, current_posts
+    comments = current_comments(spark, sf001, ["post_id", "body"])
+    posts = current_posts(spark, sf001, ["community"]).select("post_id", "community")
     assert "1093ci" in hot_keys(comments, "post_id")
     for how in ("inner", "left_semi"):
         split = skew_safe_join(comments, posts, "post_id", how, force_split=True)
@@ -153,7 +153,7 @@ def test_comment_product_mentions_match_brute_force(spark, sf001):
         if words:
             names.add(" ".join(words))
     want = set()
-    for r in forum._comments(spark, sf001, ["post_id", "body"]).collect():
+    for r in forum.current_comments(spark, sf001, ["post_id", "body"]).collect():
         if r.body is None:
             continue
         words = " ".join(["", *(w for w in re.split(r"[^\w]+|_", r.body.lower()) if w), ""])
@@ -173,12 +173,12 @@ def test_thread_brand_attribution_matches_brute_force(spark, sf001):
         words = [w for w in re.split(r"[^\w]+|_", (text or "").lower()) if w]
         return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)} & names
 
-    posts = {r.post_id: r.title for r in forum._posts(spark, sf001, ["title"]).collect()}
+    posts = {r.post_id: r.title for r in forum.current_posts(spark, sf001, ["title"]).collect()}
     counts = Counter()
     for pid, title in posts.items():
         for p in found(title):
             counts[(pid, p)] += 1
-    for r in forum._comments(spark, sf001, ["post_id", "body"]).collect():
+    for r in forum.current_comments(spark, sf001, ["post_id", "body"]).collect():
         if r.post_id in posts:
             for p in found(r.body):
                 counts[(r.post_id, p)] += 1
@@ -196,10 +196,10 @@ def test_brand_sentiment_by_thread_composes_mentions_and_predictions(spark, sf00
     from brandpulse.plans import forum
     from brandpulse.plans.topics import fixed_model
     mentions = forum.comment_product_mentions(spark, sf001).collect()
-    comments = forum._comments(spark, sf001, ["post_id", "body"])
+    comments = forum.current_comments(spark, sf001, ["post_id", "body"])
     predicted = {r.comment_id: r.prediction for r in add_prediction(
         comments.select("comment_id", "body"), fixed_model(spark, sf001), "body", "forum").collect()}
-    posts = {r.post_id for r in forum._posts(spark, sf001, ["post_id"]).collect()}
+    posts = {r.post_id for r in forum.current_posts(spark, sf001, ["post_id"]).collect()}
     want = Counter()
     for m in mentions:
         if m.post_id in posts:

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from brandpulse.plans import forum, streams, topics, training, tweets
+from brandpulse.plans import forum, products, streams, topics, training, tweets, watch
 from brandpulse.plans.reference_sql import REFERENCE_SQL
 from compare import diff, duck, spark_rows, sql_rows
 
 JOBS = {}
-for module in (topics, forum, training, tweets, streams):
+for module in (topics, forum, training, tweets, streams, watch, products):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators.scoring import LinearModel, argmax
 from brandpulse.plans import forum, streams, training, tweets
-from brandpulse.sources.topics import FORUM_MESSAGE, TWEET_MESSAGE, JSON_OPTIONS
+
+# The messages as their consumers declare them.
+TWEET_MESSAGE = "product string, text string"
+FORUM_MESSAGE = "product string, text string, author string, score int, created string"
 
 
 def _bag(df, cols):
@@ -30,7 +33,7 @@ def test_published_forum_messages_parse_back(spark, sf001):
     mentions = forum.forum_mentions(spark, sf001)
     messages = forum.publish_forum_mentions(spark, sf001)
     parsed = messages.select("request_id", "position", "item_id",
-                             F.from_json("value", FORUM_MESSAGE, JSON_OPTIONS).alias("m")).select(
+                             F.from_json("value", FORUM_MESSAGE).alias("m")).select(
         "request_id", "position", "item_id", "m.*")
     cols = ["request_id", "position", "item_id", "product", "text", "author", "score", "created"]
     assert _bag(parsed, cols) == _bag(mentions, cols)
@@ -41,7 +44,7 @@ def test_published_forum_messages_parse_back(spark, sf001):
 def test_published_tweets_parse_back(spark, sf001):
     table = tweets._tweets(spark, sf001)
     messages = tweets.publish_timeline_tweets(spark, sf001)
-    parsed = messages.select("page_id", "position", F.from_json("value", TWEET_MESSAGE, JSON_OPTIONS).alias("m"))
+    parsed = messages.select("page_id", "position", F.from_json("value", TWEET_MESSAGE).alias("m"))
     assert _bag(parsed.select("page_id", "position", "m.text"), ["page_id", "position", "text"]) == \
         _bag(table.select("page_id", "position", F.col("content").alias("text")), ["page_id", "position", "text"])
     assert all(json.loads(r.value)["product"] is None for r in messages.collect())
