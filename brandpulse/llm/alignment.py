@@ -21,7 +21,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from brandpulse.llm.byte_bpe import SPLIT_PATTERN, encode_word
-from brandpulse.llm.common import documents, groups_by_size, tokenizer_folder
+from brandpulse.llm.common import documents, groups_by_size, has_long_run, tokenizer_folder
 from brandpulse.session import scratch_location
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -49,7 +48,6 @@ LARGE_GROUP = 1 << 10
 FREQUENT_PAIRS = 1 << 20
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs array<long>, links array<long>")
-_SPACE = re.compile(r"\s")
 
 
 def read_byte_vocabulary(path: str) -> dict[bytes, int]:
@@ -66,15 +64,6 @@ def read_byte_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if all(c in letters for c in token)}
 
 
-def _has_long_run(text: str) -> bool:
-    """Whether white space or a word runs on so long that it is slow or too deep for the tokenizer library.
-
-    True from 512 and 4096 characters on, as such a run fills a whole block.
-    """
-    return (any(text[i:i + 256].isspace() for i in range(0, len(text) - 255, 256))
-            or any(not _SPACE.search(text, i, i + 2048) for i in range(0, len(text) - 2047, 2048)))
-
-
 def merge_path(a: np.ndarray, b: np.ndarray, size: int = PIECE) -> np.ndarray:
     """Cuts ``(i, j)`` that split the merge of two sorted arrays into pieces of ``size`` elements.
 
@@ -141,7 +130,7 @@ class Aligner:
         self.names = [np.array([f"{i}{mark}" for i in range(max(size, len(self.length_a)))], object) for mark in ",|;"]
 
     def encode_a(self, text: str) -> np.ndarray:
-        if _has_long_run(text):
+        if has_long_run(text):
             return np.array([i for word in self.words.findall(text) for i in encode_word(word.encode(), self.ranks)])
         return np.array(self.a.encode_ordinary(text))
 

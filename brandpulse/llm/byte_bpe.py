@@ -29,7 +29,8 @@ from brandpulse.llm.common import documents, tokenizer_folder
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-WORDS_REMEMBERED = 1 << 20
+# About 50 MB in each Python worker, which outlives its tasks.
+WORDS_REMEMBERED = 1 << 18
 SHORT = 48
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from brandpulse.sources.tables import read_table
 
 # A missing doc_id counts as larger than every other.
 NO_ID = (1 << 63) - 1
+_SPACE = re.compile(r"\s")
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,6 +43,15 @@ def groups_by_size(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def has_long_run(text: str) -> bool:
+    """Whether white space or a word runs on so long that it is slow or too deep for the tokenizer library.
+
+    True from 512 and 4096 characters on, as such a run fills a whole block.
+    """
+    return (any(text[i:i + 256].isspace() for i in range(0, len(text) - 255, 256))
+            or any(not _SPACE.search(text, i, i + 2048) for i in range(0, len(text) - 2047, 2048)))
+
+
 def tokenizer_folder(folder: str | None = None) -> str:
     """``folder``, or else the one that TOKENIZER_DIR names."""
     return folder or os.environ["TOKENIZER_DIR"]

@@ -26,6 +26,7 @@ LEVEL = 3
 # A lead of fewer bytes than this is no decision.
 MIN_LEAD = 1
 UNKNOWN = "und"
+_LETTER = regex.compile(r"\p{L}")
 _NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
@@ -71,7 +72,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_lead: int = MI
             out = []
             for text in column.to_pylist():
                 body = plain(text or "")
-                if not names or not body.strip():
+                if not names or not _LETTER.search(text or ""):
                     out.append((UNKNOWN, 0.0, True))
                     continue
                 sizes = np.array([len(p.compress(body)) for p in packers])

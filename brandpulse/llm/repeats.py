@@ -89,11 +89,15 @@ def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
 
 def stretches(symbols: np.ndarray, lengths: np.ndarray, window: int, gram: int):
     """Every seed with its stretch: hash, first symbol, end, document (a position in ``lengths``)
-    and a 32-bit hash of the stretch."""
+    and a 40-bit hash of the stretch.
+
+    Seeds have 48 bits, at the upper end of the number: so the zeros of a row lie together and the
+    shuffle packs them.
+    """
     n = len(symbols) - window + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none, none, none.astype(np.int32)
+        return none.astype(np.uint64), none, none, none, none
     grams = gram_hashes(symbols, gram) | np.uint64(1)
     span = window - gram + 1
     smallest = np.zeros(n + 2 * (span - 1), np.uint64)
@@ -112,8 +116,8 @@ def stretches(symbols: np.ndarray, lengths: np.ndarray, window: int, gram: int):
     # The first and the last window overlap or touch, so the two stand for the whole stretch.
     windows = gram_hashes(symbols, window)
     mixed = (windows[first] * np.uint64(0x9E3779B97F4A7C15) + windows[last]) * np.uint64(0xD6E8FEB86659FD93)
-    print32 = ((mixed >> np.uint64(32)).astype(np.uint32) + (last - first).astype(np.uint32)).view(np.int32)
-    return value, first, last + window, np.searchsorted(ends, at, side="right"), print32
+    print40 = ((mixed >> np.uint64(24)).view(np.int64) + last - first) & (1 << 40) - 1
+    return value & ~np.uint64(0xFFFF), first, last + window, np.searchsorted(ends, at, side="right"), print40
 
 
 def _blocks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -140,14 +144,14 @@ def stretch_rows(docs: DataFrame, repeat: Repeat) -> DataFrame:
                     [pa.array(seed[new].view(np.int64)), pa.array(stretch[new]), pa.array(ids[a + owner[new]])],
                     ["seed", "stretch", "doc"])
 
-    return docs.select("doc", "text").mapInArrow(listed, "seed long, stretch int, doc long")
+    return docs.select("doc", "text").mapInArrow(listed, "seed long, stretch long, doc long")
 
 
 def judged(rows: DataFrame) -> DataFrame:
     """``doc, whole, open``: names of a document's stretches that repeat an earlier document's
     as a whole, and of those whose text must be compared."""
     seed, stretch = W.partitionBy("seed"), W.partitionBy("seed", "stretch")
-    name = F.col("seed").bitwiseXOR(F.col("stretch").cast("long"))
+    name = F.col("seed").bitwiseXOR(F.col("stretch"))
     whole = F.col("first") < F.col("doc")
     return (rows.repartition("seed").withColumn("first", F.min("doc").over(stretch))
             .withColumn("least", F.min("stretch").over(seed)).withColumn("most", F.max("stretch").over(seed))
@@ -194,7 +198,7 @@ def passages(docs: DataFrame, judgement: DataFrame, repeat: Repeat) -> DataFrame
 
 
 def _named(seed: np.ndarray, stretch: np.ndarray) -> np.ndarray:
-    return seed ^ stretch.astype(np.int64).view(np.uint64)
+    return seed ^ stretch.view(np.uint64)
 
 
 def _spread(owner: np.ndarray) -> np.ndarray:

@@ -13,13 +13,14 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from brandpulse.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, read_ranks
-from brandpulse.llm.common import documents, tokenizer_folder
+from brandpulse.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, encode_word, read_ranks
+from brandpulse.llm.common import documents, has_long_run, tokenizer_folder
 from brandpulse.session import scratch_location
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -34,8 +35,15 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], tokenizer: str) -> Da
     @F.arrow_udf("long")
     def counted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tiktoken.Encoding(tokenizer, pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        words = regex.compile(SPLIT_PATTERN)
+
+        def size(text: str) -> int:
+            if has_long_run(text):
+                return sum(len(encode_word(w.encode(), shared.value)) for w in words.findall(text))
+            return len(encoding.encode_ordinary(text))
+
         for column in texts:
-            yield pa.array([len(encoding.encode_ordinary(t)) if t else 0 for t in column.to_pylist()], pa.int64())
+            yield pa.array([size(t) if t else 0 for t in column.to_pylist()], pa.int64())
 
     return docs.select(F.col("doc_id").cast("long"), "source", "lang", F.lit(tokenizer).alias("tokenizer"),
                        counted("text").alias("tokens"))

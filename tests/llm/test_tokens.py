@@ -59,3 +59,9 @@ def test_totals_follow_changes_and_commit_once(spark, tmp_path):
 def test_counts(docs, ranks, library, texts):
     found = sum(r.tokens for r in count_tokens(docs, ranks, "v").collect())
     assert found == sum(len(library.encode_ordinary(t or "")) for _, t in texts)
+
+
+def test_long_runs_are_counted(spark, ranks):
+    # A made-up text whose white space is too deep for the library's own split.
+    rows = spark.createDataFrame([(1, " " * 1_000_000 + "x", None, None)], "doc_id long, text string, lang string, source string")
+    assert count_tokens(rows, ranks, "v").first().tokens == encode(rows, ranks).selectExpr("size(ids)").first()[0]
