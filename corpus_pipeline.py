@@ -18,11 +18,23 @@ from brandpulse.llm.common import documents, tokenizer_folder
 from brandpulse.session import scratch_location
 from brandpulse.sources.tables import read_table
 
+# Above all ids that documents have.
+LATER = 1 << 61
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, row``: what an operator reads, and the whole row, so that no result replaces a column."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language is clear; a missing ``lang`` is filled in."""
-    told = language.identify(docs, language.learn(docs)).where("not rejected")
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents whose language is clear; a missing ``lang`` is filled in.
+
+    Null texts, texts without letters and ties are not clear. An empty table stays empty.
+    """
+    told = language.identify(_with_row(docs), language.learn(docs)).where("not rejected")
+    return told.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(
+        *docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,19 +46,32 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Texts without strings that an earlier document has; one that had nothing else is left empty."""
-    text = suffix_dedup.whole_characters("kept")
-    return (suffix_dedup.remove_repeated_bytes(docs).withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    """Texts without strings that an earlier document has; one that had nothing else is left empty.
+
+    Documents that reproduce a benchmark item go in the next stage. They count as later than
+    all others here, so that none takes the last copy of a clean passage with it.
+    """
+    going = _leaks(docs, F.col("doc_id").cast("long"), tables)
+    later = F.when(F.col("_leak").isNotNull(), F.lit(LATER)).otherwise(F.lit(0))
+    ordered = _with_row(docs).join(going, F.col("doc_id") == F.col("_leak"), "left").select(
+        (F.col("doc_id") + later).alias("doc_id"), "text", "row")
+    rest = suffix_dedup.remove_repeated_bytes(ordered).select(
+        "row.*", suffix_dedup.whole_characters("kept").alias("_text"))
+    return (rest.withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("long"))
+            .select(*docs.columns))
+
+
+def _leaks(docs: DataFrame, key: Column, tables: str) -> DataFrame:
+    """``_leak``: the keys of documents that reproduce a benchmark item."""
+    items = read_table(docs.sparkSession, tables, "benchmark")
+    found = decontamination.find_benchmark_passages(docs.select(key.alias("doc_id"), "text"), items)
+    return found.where("doc_id is not null").select(F.col("doc_id").alias("_leak")).distinct()
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that reproduce no benchmark item; those without an id are told apart by their text."""
-    items = read_table(spark, tables, "benchmark")
-
     def clean(some: DataFrame, key: Column) -> DataFrame:
-        leaks = decontamination.find_benchmark_passages(some.select(key.alias("doc_id"), "text"), items)
-        return some.join(leaks.select(F.col("doc_id").alias("_leak")).distinct(), key == F.col("_leak"), "left_anti")
+        return some.join(_leaks(some, key, tables), key == F.col("_leak"), "left_anti")
 
     return (clean(docs.where("doc_id is not null"), F.col("doc_id").cast("long"))
             .unionByName(clean(docs.where("doc_id is null"), F.xxhash64("text"))))
