@@ -6,7 +6,7 @@ sets they form, and a name meets a text only where the text has its first letter
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.operators.collection import broadcast_if_small
@@ -44,9 +44,11 @@ def containing(rows: DataFrame, text: str, keep: list[str], names: DataFrame, le
     the whole name is compared only where its beginning occurs. ``names`` are all different.
     """
     keys = broadcast_if_small(names.select("name", F.substring("name", 1, letters).alias("key")))
-    places = F.sequence(F.lit(1), F.length(text))
+
+    def stretches_of(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(F.col(text), i, F.lit(n)))
+
     # A name may be shorter than a stretch, so shorter ones count too.
-    stretches = F.flatten(F.array(*(F.transform(places, lambda i, n=n: F.substring(F.col(text), i, F.lit(n)))
-                                    for n in range(1, letters + 1))))
+    stretches = F.flatten(F.array(*map(stretches_of, range(1, letters + 1))))
     found = rows.where(F.length(text) > 0).select(*keep, text, F.explode(F.array_distinct(stretches)).alias("key"))
     return found.join(keys, "key").where(F.contains(F.col(text), F.col("name"))).select(*keep, "name")
