@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.operators.joins import skew_safe_join
+from brandpulse.operators.joins import MAX_BROADCAST_ROWS, skew_safe_join
 from brandpulse.session import checkpoint_root, scratch_location
 
 OPEN, DONE, ORPHAN = 0, 1, 2
@@ -80,6 +80,9 @@ def resolve_depth(comments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.col("depth").alias("p_depth"), F.col("root").alias("p_root"),
             F.col("status").alias("p_status"))
         ps = F.col("p_status")
+        if open_count <= MAX_BROADCAST_ROWS:
+            # Few comments are left to settle: only those they point to are shuffled.
+            target = target.join(F.broadcast(open_rows.select("ptr").distinct()), "ptr", "left_semi")
         stepped = _checkpoint(open_rows.join(target, "ptr", "left").select(
             *keep, "id",
             F.when(ps == OPEN, F.col("p_ptr")).alias("ptr"),

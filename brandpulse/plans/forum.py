@@ -20,7 +20,7 @@ from brandpulse.session import scratch_location, table_location
 from brandpulse.sources.files import forum_csv_roundtrip
 from brandpulse.sources.sinks import save_table, upsert_current
 from brandpulse.sources.tables import read_table
-from brandpulse.sources.topics import REDDITS, publish, to_message
+from brandpulse.sources.topics import REDDITS, publish, to_message, topic_target
 
 CLASS_COLUMNS = ["Negative", "Positive", "Neutral", "Irrelevant"]
 
@@ -289,8 +289,9 @@ def _product_names(spark: SparkSession, base: str) -> DataFrame:
 def _name_mentions(rows: DataFrame, keys: list[str], text: str, names: DataFrame) -> DataFrame:
     """(keys, product) for every product name, of any length, that occurs in ``text`` as whole words."""
     words = rows.where(F.col(text).isNotNull()).select(*keys, _words(F.col(text)).alias("w"))
-    starts = words.select(*keys, F.explode(F.array_distinct("w")).alias("word"),
-                          F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")).alias("all_words"))
+    # Joined before the words are told apart, or it would be done again for every word.
+    whole_texts = words.select(*keys, "w", F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")).alias("all_words"))
+    starts = whole_texts.select(*keys, "all_words", F.explode(F.array_distinct("w")).alias("word"))
     whole = F.contains("all_words", F.concat(F.lit(" "), F.col("name"), F.lit(" ")))
     return starts.join(names, "word").where(whole).select(*keys, F.col("name").alias("product")).distinct()
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.counts import display_count
-from brandpulse.functions.text import clean_forum, clean_tweet, normalized_product, split_spaces, utc_day
-from brandpulse.operators import overlap, reports
+from brandpulse.functions.text import clean_forum, clean_tweet, normalized_product, parse_day, split_spaces, utc_day
+from brandpulse.operators import overlap
 from brandpulse.operators.cards import collect_tweets
 from brandpulse.operators.collection import broadcast_if_small
-from brandpulse.operators.messages import scored_mentions
+from brandpulse.operators.messages import score_forum_records, scored_mentions
 from brandpulse.operators.scoring import add_prediction, filter_stop_words
 from brandpulse.plans.topics import fixed_model, topic_records
 from brandpulse.plans.training import fit_vocabulary
@@ -84,3 +84,24 @@ def vocabulary_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.coalesce("place", F.lit(0)) == 0, 1)).alias("messages"), F.count("place").alias("tokens"),
         F.count("known").alias("known_tokens"))
     return counts.withColumn("coverage", F.try_divide(F.col("known_tokens").cast("double"), F.col("tokens")))
+
+
+def opinion_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per product, how opinions of authors who wrote about it more than once changed from first to latest mention.
+
+    A message that was sent again counts once, as its earliest copy.
+    """
+    log = topic_records(spark, base, REDDITS).where(F.col("value").isNotNull())
+    sent = log.groupBy("topic", "value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("sent"))
+    scored = score_forum_records(sent, fixed_model(spark, base), ["sent"]).select(
+        normalized_product("product").alias("product"), "author", "prediction",
+        F.struct(parse_day("created").alias("day"), "sent").alias("at"))
+    told = scored.where(F.col("product").isNotNull() & (F.col("author") != "N/A") & F.col("at.day").isNotNull()
+                        & (F.col("prediction") != "Irrelevant"))
+    authors = told.groupBy("product", "author").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "prediction")).alias("first"),
+        F.max(F.struct("at", "prediction")).alias("latest")).where("n > 1")
+    counts = authors.groupBy("product", F.col("first.prediction").alias("first_prediction"),
+                             F.col("latest.prediction").alias("latest_prediction")).agg(F.count(F.lit(1)).alias("authors"))
+    total = F.sum("authors").over(Window.partitionBy("product", "first_prediction"))
+    return counts.withColumn("share", F.col("authors") / total)

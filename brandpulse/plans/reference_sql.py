@@ -690,6 +690,22 @@ WATCH_REQUEST_REPORT = f"""
          count(*) / sum(count(*)) OVER (PARTITION BY request_id) AS share, CAST(sum(score) AS BIGINT) AS score_sum
   FROM ({_SCORED_MENTIONS}) GROUP BY request_id, product, prediction"""
 
+OPINION_CHANGES = f"""
+  WITH sent AS (
+    SELECT topic, "partition", "offset", "timestamp" FROM topic_records WHERE topic = 'reddits' AND value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1),
+  m AS (
+    SELECT {norm_product_sql('product')} AS product, author, prediction,
+           (TRY_CAST(created AS DATE), "timestamp", "partition", "offset") AS moment
+    FROM ({SCORED_FORUM}) JOIN sent USING (topic, "partition", "offset")
+    WHERE {norm_product_sql('product')} IS NOT NULL AND author <> 'N/A' AND prediction <> 'Irrelevant'
+      AND regexp_full_match(created, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(created AS DATE) IS NOT NULL),
+  a AS (SELECT product, author, arg_min(prediction, moment) AS first_prediction, arg_max(prediction, moment) AS latest_prediction
+        FROM m GROUP BY ALL HAVING count(*) > 1)
+  SELECT product, first_prediction, latest_prediction, count(*) AS authors,
+         count(*) / sum(count(*)) OVER (PARTITION BY product, first_prediction) AS share
+  FROM a GROUP BY product, first_prediction, latest_prediction"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "decode_tweet_messages": DECODE_TWEET_MESSAGES,
@@ -757,6 +773,7 @@ REFERENCE_SQL = {
     "recover_misread_tweets": RECOVER_MISREAD_TWEETS,
     "unanswered_complaints": UNANSWERED_COMPLAINTS,
     "watch_request_report": WATCH_REQUEST_REPORT,
+    "opinion_changes": OPINION_CHANGES,
 }
 
 

@@ -18,7 +18,7 @@ from brandpulse.session import scratch_location, table_location
 from brandpulse.sources import files
 from brandpulse.sources.sinks import append_new_records, read_if_exists, save_table
 from brandpulse.sources.tables import read_table
-from brandpulse.sources.topics import REDDITS, TWEETS, decode_forum, publish, to_message
+from brandpulse.sources.topics import REDDITS, TWEETS, decode_forum, publish, to_message, topic_target
 
 BACKFILL_N = 50
 BACKFILL_CAP = 999

@@ -15,7 +15,7 @@ from brandpulse.sources import files
 from brandpulse.sources.pages import parse_cards, parse_page_items, parse_profiles
 from brandpulse.sources.sinks import save_table
 from brandpulse.sources.tables import read_table
-from brandpulse.sources.topics import TWEETS, publish, to_message
+from brandpulse.sources.topics import TWEETS, publish, to_message, topic_target
 
 SELECTORS = ("user:@techguru", "hashtag:nimbus", "query:nimbus x2")
 TOP_K = 5
