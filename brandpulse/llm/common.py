@@ -16,6 +16,16 @@ NO_ID = (1 << 63) - 1
 _SPACE = re.compile(r"\s")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few hundred at a time, unless the session has a setting of its own.
+
+    A batch is held several times over, and documents can be long.
+    """
+    setting, default = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+    if spark.conf.get(setting, default) == default:
+        spark.conf.set(setting, "500")
+
+
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     """The whole ``documents`` table."""
     return read_table(spark, tables, "documents")
