@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm import byte_bpe, decontamination, language, simhash, suffix_dedup
-from brandpulse.llm.common import documents, tokenizer_folder
+from brandpulse.llm.common import documents, small_batches, tokenizer_folder
 from brandpulse.session import scratch_location
 from brandpulse.sources.tables import read_table
 
@@ -23,8 +23,8 @@ LATER = 1 << 61
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, row``: what an operator reads, and the whole row, so that no result replaces a column."""
-    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    """``doc_id, text, row``: what an operator reads, and all columns but the text, which no result replaces then."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,13 +32,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
     Null texts, texts without letters and ties are not clear. An empty table stays empty.
     """
+    small_batches(spark)
     told = language.identify(_with_row(docs), language.learn(docs)).where("not rejected")
-    return told.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(
-        *docs.columns)
+    return told.select("row.*", "text", F.col("lang_pred").alias("_told")).withColumn(
+        "lang", F.coalesce("lang", "_told")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of near duplicates, the document with the smallest id; texts without an id stay, once each."""
+    small_batches(spark)
     first = (simhash.near_duplicate_groups(docs, words=4, distance=4)
              .where("doc_id = component_id").select("doc_id").distinct())
     return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -51,14 +53,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     Documents that reproduce a benchmark item go in the next stage. They count as later than
     all others here, so that none takes the last copy of a clean passage with it.
     """
+    small_batches(spark)
     going = _leaks(docs, F.col("doc_id").cast("long"), tables)
     later = F.when(F.col("_leak").isNotNull(), F.lit(LATER)).otherwise(F.lit(0))
     ordered = _with_row(docs).join(going, F.col("doc_id") == F.col("_leak"), "left").select(
         (F.col("doc_id") + later).alias("doc_id"), "text", "row")
-    rest = suffix_dedup.remove_repeated_bytes(ordered).select(
-        "row.*", suffix_dedup.whole_characters("kept").alias("_text"))
-    return (rest.withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("long"))
-            .select(*docs.columns))
+    rest = suffix_dedup.remove_repeated_bytes(ordered).select("row.*", suffix_dedup.whole_characters("kept").alias("text"))
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def _leaks(docs: DataFrame, key: Column, tables: str) -> DataFrame:
@@ -70,6 +71,7 @@ def _leaks(docs: DataFrame, key: Column, tables: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that reproduce no benchmark item; those without an id are told apart by their text."""
+    small_batches(spark)
     def clean(some: DataFrame, key: Column) -> DataFrame:
         return some.join(_leaks(some, key, tables), key == F.col("_leak"), "left_anti")
 
@@ -79,6 +81,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    small_batches(spark)
     ranks = byte_bpe.read_ranks(os.path.join(tokenizer_folder(), byte_bpe.RANK_FILE))
     rows = byte_bpe.encode(docs, ranks)
     same = byte_bpe.decode("ids", ranks, spark) == F.coalesce("text", F.lit("")).cast("binary")
