@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brandpulse.llm import byte_bpe, decontamination, language, simhash, suffix_dedup
 from brandpulse.llm.common import documents, small_batches, tokenizer_folder
 from brandpulse.session import scratch_location
+from brandpulse.sources.sinks import save_table
 from brandpulse.sources.tables import read_table
 
 # Above all ids that documents have.
@@ -54,7 +55,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     all others here, so that none takes the last copy of a clean passage with it.
     """
     small_batches(spark)
-    going = _leaks(docs, F.col("doc_id").cast("long"), tables)
+    # Stored, as the operator reads its input several times.
+    going = save_table(_leaks(docs, F.col("doc_id").cast("long"), tables), scratch_location(spark, "leaks"))
     later = F.when(F.col("_leak").isNotNull(), F.lit(LATER)).otherwise(F.lit(0))
     ordered = _with_row(docs).join(going, F.col("doc_id") == F.col("_leak"), "left").select(
         (F.col("doc_id") + later).alias("doc_id"), "text", "row")
@@ -72,6 +74,7 @@ def _leaks(docs: DataFrame, key: Column, tables: str) -> DataFrame:
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that reproduce no benchmark item; those without an id are told apart by their text."""
     small_batches(spark)
+
     def clean(some: DataFrame, key: Column) -> DataFrame:
         return some.join(_leaks(some, key, tables), key == F.col("_leak"), "left_anti")
 
