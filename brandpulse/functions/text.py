@@ -124,7 +124,12 @@ def parse_day(text: Column | str) -> Column:
                   F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def trimmed_product(product: Column | str) -> Column:
+    """A product name in lower case without surrounding white space; null stays null."""
+    return F.lower(F.regexp_replace(_col(product), f"^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+$", ""))
+
+
 def normalized_product(product: Column | str) -> Column:
     """Product names compared without case and surrounding spaces; blank gives null."""
-    p = F.lower(F.regexp_replace(_col(product), f"^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+$", ""))
+    p = trimmed_product(product)
     return F.when(p != F.lit(""), p)

@@ -40,23 +40,32 @@ def score_forum_records(records: DataFrame, model: LinearModel, keep: list[str]
     return add_prediction(decoded, model, "text", "forum", with_margins=with_margins)
 
 
+def decode_messages(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, ``topic`` and the decoded fields of both topics' records.
+
+    A tweet message's fields are a subset of a forum message's, so both topics
+    are decoded with the forum schema in a single pass over the log.
+    """
+    both = records.where(F.col("topic").isin(TWEETS, REDDITS))
+    return decode_forum(both, list(dict.fromkeys(keep + ["topic"])))
+
+
+def score_messages(decoded: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``cleaned``, the text cleaned with its own topic's profile, and its ``prediction``."""
+    cleaned = F.when(F.col("topic") == TWEETS, clean_tweet("text")).otherwise(clean_forum("text"))
+    return predict_cleaned(decoded.withColumn("cleaned", cleaned), model, F.col("cleaned"))
+
+
 def scored_mentions(records: DataFrame, model: LinearModel,
                     keep: list[str] | None = None, with_text: bool = False) -> DataFrame:
     """Both topics scored, as ``product`` (normalized, blank dropped) and ``prediction``,
-    and ``cleaned``, the text that was scored, if asked for.
-
-    A tweet message's fields are a subset of a forum message's, so both topics
-    are decoded with the forum schema in a single pass over the log, and each
-    record is cleaned with its own topic's profile.
+    and, if asked for, the original ``text`` and ``cleaned``, the text that was scored.
     """
     keep = keep if keep is not None else []
-    both = records.where(F.col("topic").isin(TWEETS, REDDITS))
-    decoded = decode_forum(both, list(dict.fromkeys(keep + ["topic"])))
-    decoded = decoded.withColumn("product", normalized_product("product")) \
+    decoded = decode_messages(records, keep).withColumn("product", normalized_product("product")) \
         .where(F.col("product").isNotNull())
-    cleaned = F.when(F.col("topic") == TWEETS, clean_tweet("text")).otherwise(clean_forum("text"))
-    scored = predict_cleaned(decoded.withColumn("cleaned", cleaned), model, F.col("cleaned"))
-    return scored.select(*keep, "product", "prediction", *(["cleaned"] if with_text else []))
+    return score_messages(decoded, model).select(
+        *keep, "product", "prediction", *(["text", "cleaned"] if with_text else []))
 
 
 def scored_forum_days(records: DataFrame, model: LinearModel) -> DataFrame:

@@ -18,7 +18,7 @@ def sentiment_by_product(scored: DataFrame, product: str = "product",
     return with_shares(counts, product, "mentions")
 
 
-def with_shares(counts: DataFrame, group: str, count: str) -> DataFrame:
+def with_shares(counts: DataFrame, group: str | list[str], count: str) -> DataFrame:
     """Add ``share``: each row's ``count`` over the total of its ``group``."""
     total = F.sum(count).over(Window.partitionBy(group))
     return counts.withColumn("share", F.col(count) / total)

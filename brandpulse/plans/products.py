@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.counts import display_count
-from brandpulse.functions.text import clean_forum, clean_tweet, normalized_product, parse_day, split_spaces, utc_day
+from brandpulse.functions.text import (
+    clean_forum, clean_tweet, normalized_product, parse_day, split_spaces, trimmed_product, utc_day)
+from brandpulse.models import issues
 from brandpulse.operators import overlap
 from brandpulse.operators.cards import collect_tweets
 from brandpulse.operators.collection import broadcast_if_small
-from brandpulse.operators.messages import score_forum_records, scored_mentions
+from brandpulse.operators.correction import corrected_shares, mistake_rates
+from brandpulse.operators.messages import (
+    decode_messages, score_forum_records, score_messages, scored_forum_days, scored_mentions)
+from brandpulse.operators.phases import share_phases
 from brandpulse.operators.scoring import add_prediction, filter_stop_words
 from brandpulse.plans.topics import fixed_model, topic_records
-from brandpulse.plans.training import fit_vocabulary
+from brandpulse.plans.training import confusion_matrix_fixed, fit_vocabulary
+from brandpulse.session import scratch_location
+from brandpulse.sources.sinks import note_latest, save_table
 from brandpulse.sources.pages import parse_cards
 from brandpulse.sources.tables import read_table
-from brandpulse.sources.topics import REDDITS, TWEETS, decode_forum
+from brandpulse.sources.topics import KEY_COLUMNS, REDDITS, TWEETS, decode_forum
 
 MIN_COMPLAINTS = 5
+ISSUES = 20
 
 
 def product_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -105,3 +113,44 @@ def opinion_changes(spark: SparkSession, base: str) -> DataFrame:
                              F.col("latest.prediction").alias("latest_prediction")).agg(F.count(F.lit(1)).alias("authors"))
     total = F.sum("authors").over(Window.partitionBy("product", "first_prediction"))
     return counts.withColumn("share", F.col("authors") / total)
+
+
+def corrected_sentiment_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Sentiment shares per product, as counted and corrected for the mistakes the model makes on labelled rows."""
+    model = fixed_model(spark, base)
+    names = list(model.class_names)
+    seen = {(r.label, r.prediction): r.rows for r in confusion_matrix_fixed(spark, base).collect()}
+    mentions = scored_mentions(topic_records(spark, base), model).groupBy("product").agg(
+        F.array(*[F.count(F.when(F.col("prediction") == n, 1)) for n in names]).alias("counts"))
+    both = mentions.withColumn("corrected", corrected_shares(F.col("counts"), mistake_rates(seen, names)))
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    classes = F.arrays_zip(F.array(*map(F.lit, names)).alias("name"), "counts", "corrected")
+    return both.select("product", total.alias("total"), F.inline(classes)).select(
+        "product", F.col("name").alias("class_name"), F.col("counts").alias("mentions"),
+        (F.col("counts") / F.col("total")).alias("counted_share"), F.col("corrected").alias("corrected_share"))
+
+
+def opinion_phases(spark: SparkSession, base: str) -> DataFrame:
+    """Per product, the periods in which its share of negative forum mentions was steady."""
+    days = scored_forum_days(topic_records(spark, base, REDDITS), fixed_model(spark, base))
+    return share_phases(days.groupBy("product", "day").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count(F.when(F.col("prediction") == "Negative", 1)).alias("negative")))
+
+
+def complaint_issues(spark: SparkSession, base: str, count: int = ISSUES) -> DataFrame:
+    """Every negative message with the issue it is about, one of ``count`` found by the words of all of them.
+
+    A table of the issues is stored as well: their most typical terms, and their complaints
+    per product. Its folder is noted as the latest ``complaint_issue_terms``.
+    """
+    decoded = decode_messages(topic_records(spark, base), KEY_COLUMNS)
+    negative = score_messages(decoded, fixed_model(spark, base)).where(F.col("prediction") == "Negative")
+    words = F.array_remove(filter_stop_words(split_spaces("cleaned")), "")
+    folder = scratch_location(spark, "complaint_issues")
+    complaints = save_table(negative.select(*KEY_COLUMNS, trimmed_product("product").alias("product"), words.alias("words")),
+                            f"{folder}/complaints")
+    found = issues.add_issue(complaints, "words", issues.fit_issues(complaints, "words", count))
+    sizes = found.where("issue is not null").groupBy("issue", "product").agg(F.count(F.lit(1)).alias("complaints"))
+    sizes.join(issues.typical_terms(found, "words"), "issue", "left").write.parquet(f"{folder}/issues")
+    note_latest(spark, "complaint_issue_terms", base, f"{folder}/issues")
+    return found.select(*KEY_COLUMNS, "product", "issue")

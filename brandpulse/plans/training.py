@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from brandpulse.functions.text import clean_training
 from brandpulse.models import evaluation, training
 from brandpulse.models.stages import TextCleaner
-from brandpulse.operators.messages import FORUM_COLUMNS
+from brandpulse.operators.messages import FORUM_COLUMNS, scored_mentions
+from brandpulse.operators.reports import with_shares
 from brandpulse.operators.scoring import add_prediction
 from brandpulse.plans.topics import fixed_model, topic_records
 from brandpulse.session import scratch_location, table_location
 from brandpulse.sources import files
-from brandpulse.sources.sinks import append_new_records, read_if_exists, save_table
-from brandpulse.sources.tables import read_table
+from brandpulse.sources.sinks import append_new_records, latest_folder, note_latest, read_if_exists, save_table
+from brandpulse.sources.tables import read_table, table_path
 from brandpulse.sources.topics import REDDITS, TWEETS, decode_forum, publish, to_message, topic_target
 
 BACKFILL_N = 50
@@ -123,23 +124,24 @@ def top_terms_per_class(spark: SparkSession, base: str, n: int = 20) -> DataFram
             .select("label", F.col("rank").cast("int").alias("rank"), "term", "occurrences"))
 
 
-def model_location(spark: SparkSession, base: str) -> str:
-    """Where the model trained on ``base`` is saved."""
-    return table_location(spark, "sentiment_model", base)
+def model_location(spark: SparkSession, base: str, name: str = "sentiment_model") -> str | None:
+    """The folder of the model last trained on ``base`` and saved as ``name``, if any."""
+    return latest_folder(spark, name, base)
 
 
-def save_model(spark: SparkSession, trained: training.TrainedModel, path: str) -> None:
-    """Save the pipeline, which holds labels and cleaning profile, and the exported weights."""
-    trained.pipeline.write().overwrite().save(f"{path}/pipeline")
-    trained.weights(spark).write.mode("overwrite").parquet(f"{path}/weights")
+def save_model(spark: SparkSession, base: str, trained: training.TrainedModel, name: str = "sentiment_model") -> str:
+    """Save the pipeline, which holds labels and cleaning profile, and the exported weights in a new folder."""
+    folder = scratch_location(spark, name)
+    trained.pipeline.write().save(f"{folder}/pipeline")
+    trained.weights(spark).write.parquet(f"{folder}/weights")
+    note_latest(spark, name, base, folder)
+    return folder
 
 
-def train_and_save(spark: SparkSession, base: str) -> training.TrainedModel:
-    """Train on the training split and save the pipeline, labels, profile and weights."""
+def train_and_save(spark: SparkSession, base: str) -> str:
+    """Train on the training split and save the pipeline, labels, profile and weights; returns their folder."""
     prepared, labels = _prepared(spark, base)
-    trained = training.train_model(prepared, labels)
-    save_model(spark, trained, model_location(spark, base))
-    return trained
+    return save_model(spark, base, training.train_model(prepared, labels))
 
 
 def tune_sentiment_model(spark: SparkSession, base: str, reg_params: tuple[float, ...] = REG_PARAMS) -> DataFrame:
@@ -148,9 +150,8 @@ def tune_sentiment_model(spark: SparkSession, base: str, reg_params: tuple[float
     accuracy = training.cross_validate(prepared, reg_params)
     best = max(sorted(accuracy), key=accuracy.get)
     trained = training.train_model(prepared, labels, reg_param=best)
-    save_model(spark, trained, table_location(spark, "tuned_sentiment_model", base))
-    matrix = evaluation.confusion_matrix(_predicted(trained, prepared))
-    measured = {r.metric: r.value for r in evaluation.metrics(matrix).collect()}["accuracy"]
+    save_model(spark, base, trained, "tuned_sentiment_model")
+    measured = _accuracy(_predicted(trained, prepared))
     rows = [(r, a, r == best, measured if r == best else None) for r, a in accuracy.items()]
     return spark.createDataFrame(
         rows, "reg_param double, mean_accuracy double, selected boolean, validation_accuracy double")
@@ -158,16 +159,18 @@ def tune_sentiment_model(spark: SparkSession, base: str, reg_params: tuple[float
 
 def load_model(spark: SparkSession, base: str) -> PipelineModel:
     """The saved model for ``base``, trained first if none is saved yet."""
-    path = f"{model_location(spark, base)}/pipeline"
-    if read_if_exists(spark, f"{model_location(spark, base)}/weights") is None:
-        train_and_save(spark, base)
-    return PipelineModel.load(path)
+    folder = model_location(spark, base) or train_and_save(spark, base)
+    return PipelineModel.load(f"{folder}/pipeline")
 
 
 def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     """Train and save the sentiment model; returns its exported weights table."""
-    train_and_save(spark, base)
-    return spark.read.parquet(f"{model_location(spark, base)}/weights")
+    return spark.read.parquet(f"{train_and_save(spark, base)}/weights")
+
+
+def _accuracy(scored: DataFrame) -> float | None:
+    """Share of rows whose ``prediction`` is their ``label``; null without rows."""
+    return {r.metric: r.value for r in evaluation.metrics(evaluation.confusion_matrix(scored)).collect()}["accuracy"]
 
 
 def _predicted(trained: training.TrainedModel, prepared: DataFrame) -> DataFrame:
@@ -202,6 +205,36 @@ def evaluate_fixed_model(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.metrics(evaluation.confusion_matrix(_fixed_validation(spark, base)))
 
 
+def model_switch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Train a new model and count, per product, the stored messages by what both models say of them.
+
+    The new model is saved. It is marked as the one to use (see ``weights_in_use``) only if it
+    is more accurate on the validation rows than the fixed one.
+    """
+    prepared, labels = _prepared(spark, base)
+    trained = training.train_model(prepared, labels)
+    folder = save_model(spark, base, trained, "candidate_model")
+    new, current = _accuracy(_predicted(trained, prepared)), _accuracy(_fixed_validation(spark, base))
+    better = new is not None and new > (current or 0.0)
+    decision = spark.createDataFrame(
+        [(folder, new, current, f"{folder}/weights" if better else table_path(base, "sentiment_weights"))],
+        "candidate string, candidate_accuracy double, current_accuracy double, weights_in_use string")
+    decision.withColumn("decided_at", F.current_timestamp()).coalesce(1) \
+        .write.mode("append").parquet(table_location(spark, "model_decisions", base))
+    messages = scored_mentions(topic_records(spark, base), fixed_model(spark, base), with_text=True).select(
+        "product", F.col("prediction").alias("current_prediction"), F.coalesce("text", F.lit("")).alias("text"))
+    judged = trained.pipeline.transform(messages).withColumnRenamed("predicted_label", "new_prediction")
+    counts = judged.groupBy("product", "current_prediction", "new_prediction").agg(F.count(F.lit(1)).alias("mentions"))
+    return with_shares(counts, ["product", "current_prediction"], "mentions")
+
+
+def weights_in_use(spark: SparkSession, base: str) -> DataFrame:
+    """The weight table of the model last marked for use; the fixed one before any decision."""
+    decisions = read_if_exists(spark, table_location(spark, "model_decisions", base))
+    last = None if decisions is None else decisions.orderBy(F.desc("decided_at")).first()
+    return spark.read.parquet(last.weights_in_use if last else table_path(base, "sentiment_weights"))
+
+
 def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
     """Logistic regression, a decision tree and a random forest on the same features."""
     prepared, labels = _prepared(spark, base)

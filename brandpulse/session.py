@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Names the layout of stored results and stream state; a change of what a job
 # stores or of a stream's plan gets a new version, so old state is never reused.
-LAYOUT_VERSION = "5"
+LAYOUT_VERSION = "6"
 OUTPUT_CONF = "spark.brandpulse.output.dir"
 # Brokers of the live message topics; unset, jobs read and write stored copies.
 BROKERS_CONF = "spark.brandpulse.kafka.servers"

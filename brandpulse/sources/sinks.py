@@ -28,6 +28,19 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         return None
 
 
+def note_latest(spark: SparkSession, name: str, source: str, folder: str) -> None:
+    """Note that ``folder`` holds the newest ``name`` made from ``source``; older ones stay as they are."""
+    noted = spark.range(1).select(F.current_timestamp().alias("noted_at"), F.lit(folder).alias("folder"))
+    noted.coalesce(1).write.mode("append").parquet(table_location(spark, name, source))
+
+
+def latest_folder(spark: SparkSession, name: str, source: str) -> str | None:
+    """The folder last noted for ``name``, if any."""
+    noted = read_if_exists(spark, table_location(spark, name, source))
+    last = None if noted is None else noted.orderBy(F.desc("noted_at")).first()
+    return last.folder if last else None
+
+
 OFFSET_BLOCK = 1_000_000
 KEY_BLOCKS = 16
 BLOCK_COLUMNS = ["topic", "partition", "offset_block"]

@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from brandpulse.operators import overlap, scoring
 from brandpulse.operators.cards import collect_tweets
 from brandpulse.plans import products, topics, training
-from brandpulse.session import table_location
 from brandpulse.sources.pages import parse_cards
 from brandpulse.sources.tables import read_table
 
@@ -63,6 +62,6 @@ def test_tuned_model_is_measured_and_saved(spark, sf001):
     valid = read_table(spark, sf001, "labelled_tweets").where("split = 'validation' and text is not null").select("label", "text")
     labels = Counter(r.label for r in valid.collect())
     assert best[0].validation_accuracy >= max(labels.values()) / sum(labels.values()) + 0.15
-    saved = PipelineModel.load(table_location(spark, "tuned_sentiment_model", sf001) + "/pipeline")
+    saved = PipelineModel.load(training.model_location(spark, sf001, "tuned_sentiment_model") + "/pipeline")
     right = saved.transform(valid).where("label = predicted_label").count()
     assert abs(right / valid.count() - best[0].validation_accuracy) < 1e-9
