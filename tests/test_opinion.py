@@ -87,13 +87,12 @@ def test_phases_cover_every_mention(spark, sf001):
     assert {p: sum(r.mentions for r in rows) for p, rows in phases.items()} == {p: sum(d.values()) for p, d in daily.items()}
 
 
-def test_complaints_are_nearest_to_their_own_issue(spark, data_root):
-    base = f"{data_root}/sf0.1"
-    found = products.complaint_issues(spark, base)
+def test_complaints_are_nearest_to_their_own_issue(spark, sf001):
+    found = products.complaint_issues(spark, sf001)
     rows = {(r.topic, r.partition, r.offset): r.issue for r in found.collect()}
-    again = {(r.topic, r.partition, r.offset): r.issue for r in products.complaint_issues(spark, base).collect()}
+    again = {(r.topic, r.partition, r.offset): r.issue for r in products.complaint_issues(spark, sf001).collect()}
     assert rows == again
-    folder = latest_folder(spark, "complaint_issue_terms", base)
+    folder = latest_folder(spark, "complaint_issue_terms", sf001)
     words = {(r.topic, r.partition, r.offset): Counter(r.words)
              for r in spark.read.parquet(folder.replace("/issues", "/complaints")).collect()} if folder else {}
     assert set(words) == set(rows)
