@@ -52,14 +52,15 @@ class Items:
                 self.words.append(np.array(words, np.int64))
         self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, words in enumerate(self.words):
-            for at, key in enumerate(self.keys(words).tolist()):
+            for at, key in enumerate(self.keys(words, min(SEED_WORDS, len(words))).tolist()):
                 self.seeds[key].append((i, at))
+        # Items shorter than a seed are their own seed.
+        self.lengths = sorted({min(SEED_WORDS, len(words)) for words in self.words})
         self.sorted = np.array(sorted(self.seeds), np.int64)
         self.counts = [np.unique(words, return_counts=True) for words in self.words]
 
-    def keys(self, words: np.ndarray) -> np.ndarray:
-        """One number for each seed-length run of known words; -1 where a word is unknown."""
-        n = min(SEED_WORDS, len(words)) if len(words) else SEED_WORDS
+    def keys(self, words: np.ndarray, n: int) -> np.ndarray:
+        """One number for each run of ``n`` known words, different for every run; -1 where a word is unknown."""
         size = len(words) - n + 1
         if size <= 0:
             return np.zeros(0, np.int64)
@@ -76,14 +77,16 @@ class Items:
         return np.fromiter((known(w, -1) for w in words), np.int64, len(words))
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and keys of seeds in a document."""
-        keys = self.keys(words)
-        at = np.nonzero(keys >= 0)[0]
-        if not len(at) or not len(self.sorted):
-            return at[:0], keys[:0]
-        found = np.minimum(np.searchsorted(self.sorted, keys[at]), len(self.sorted) - 1)
-        at = at[self.sorted[found] == keys[at]]
-        return at, keys[at]
+        """Positions and keys of seeds in a document, in order for seeds of one length."""
+        places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for n in self.lengths:
+            keys = self.keys(words, n)
+            at = np.nonzero(keys >= 0)[0]
+            near = np.minimum(np.searchsorted(self.sorted, keys[at]), len(self.sorted) - 1)
+            at = at[self.sorted[near] == keys[at]]
+            places.append(at)
+            found.append(keys[at])
+        return np.concatenate(places), np.concatenate(found)
 
     def most(self, item: int, passage: np.ndarray) -> float:
         """The score that ``passage`` would have if all words it shares with the item stood in order."""

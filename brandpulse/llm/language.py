@@ -1,7 +1,7 @@
 """Language identification by compression.
 
 Every language has a dictionary of raw sample text. A document is compressed once
-with each; the language whose dictionary leaves the fewest bytes wins. Where the
+with each, piece by piece; the language whose dictionary leaves the fewest bytes wins. Where the
 best two are too close to call, the document is rejected.
 """
 
@@ -23,8 +23,12 @@ from brandpulse.llm.common import documents, id_remainder
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 500
 LEVEL = 3
-# A lead of fewer bytes than this is no decision.
-MIN_LEAD = 1
+# A lead of less than this share of the compressed size is no decision. Of texts in a learned
+# language under one in a thousand is so close, of texts that mix two languages one in ten.
+MIN_LEAD = 0.01
+# Texts are compressed in pieces of so many bytes. A longer piece would mostly repeat itself, and the
+# dictionaries would count for less the longer a text is.
+PIECE = 2000
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 _NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
@@ -49,13 +53,13 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     return {r.lang: b" ".join(plain(s.sample) for s in r.samples) for r in rows}
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_lead: int = MIN_LEAD) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_lead: float = MIN_LEAD) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``.
 
     ``lang_pred`` is ``und`` (score 0) where the text is null or has no letter, or
     nothing was learned. ``score`` grows with the lead over the second language.
-    ``rejected`` marks those and every document whose lead is under ``min_lead``
-    bytes; equal sizes go to the first language by name. Columns of these three
+    ``rejected`` marks those and every document whose lead is nothing or under ``min_lead``
+    of the best size; equal sizes go to the first language by name. Columns of these three
     names in the input are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sorted(dictionaries.items()))
@@ -75,10 +79,12 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_lead: int = MI
                 if not names or not _LETTER.search(text or ""):
                     out.append((UNKNOWN, 0.0, True))
                     continue
-                sizes = np.array([len(p.compress(body)) for p in packers])
+                pieces = [body[i:i + PIECE] for i in range(0, len(body), PIECE)]
+                sizes = np.array([sum(len(p.compress(piece)) for piece in pieces) for p in packers])
                 best = int(sizes.argmin())
                 lead = int(np.delete(sizes, best).min() - sizes[best]) if len(sizes) > 1 else len(body)
-                out.append((names[best], 1 - 1 / (len(sizes) * 2.0 ** min(lead / 4, 50)), lead < min_lead))
+                out.append((names[best], 1 - 1 / (len(sizes) * 2.0 ** min(lead / 4, 50)),
+                            lead == 0 or lead < min_lead * int(sizes[best])))
             yield pa.StructArray.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else ((), (), ()),
                                                 (pa.string(), pa.float64(), pa.bool_()))],

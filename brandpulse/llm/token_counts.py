@@ -29,7 +29,7 @@ DELTA = "source string, lang string, tokenizer string, documents long, tokens lo
 
 
 def count_tokens(docs: DataFrame, ranks: dict[bytes, int], tokenizer: str) -> DataFrame:
-    """``doc_id, source, lang, tokenizer, tokens`` of every row; a null text has no tokens."""
+    """``doc_id, source, lang, tokenizer, tokens`` of every row, and ``deleted`` if there; a null text has no tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("long")
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], tokenizer: str) -> Da
             yield pa.array([size(t) if t else 0 for t in column.to_pylist()], pa.int64())
 
     return docs.select(F.col("doc_id").cast("long"), "source", "lang", F.lit(tokenizer).alias("tokenizer"),
-                       counted("text").alias("tokens"))
+                       counted("text").alias("tokens"), *(["deleted"] if "deleted" in docs.columns else []))
 
 
 class TokenTotals:
@@ -61,24 +61,20 @@ class TokenTotals:
         files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not files.exists(root):
             return []
-        return sorted(s.getPath().getName() for s in files.listStatus(root)
+        return sorted(s.getPath().getName().removeprefix("batch=") for s in files.listStatus(root)
                       if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
 
     def _read(self, kind: str, batches: list[str], schema: str) -> DataFrame:
         if not batches:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{kind}/{b}" for b in batches))
+            return self.spark.createDataFrame([], f"{schema}, batch string")
+        folder = f"{self.path}/{kind}"
+        return self.spark.read.schema(f"{schema}, batch string").option("basePath", folder).parquet(
+            *(f"{folder}/batch={b}" for b in batches))
 
     def known(self, before: str | None = None) -> DataFrame:
         """The latest entry of every document and tokenizer, deleted ones included."""
         batches = [b for b in self._committed() if before is None or b < before]
-        frames = [self._read("entries", [b], ENTRY).withColumn("batch", F.lit(b)) for b in batches]
-        if not frames:
-            return self._read("entries", [], ENTRY)
-        rows = frames[0]
-        for frame in frames[1:]:
-            rows = rows.unionByName(frame)
-        return (rows.groupBy("doc_id", "tokenizer")
+        return (self._read("entries", batches, ENTRY).groupBy("doc_id", "tokenizer")
                 .agg(F.max_by(F.struct("source", "lang", "tokens", "live"), "batch").alias("last"))
                 .select("doc_id", "last.source", "last.lang", "tokenizer", "last.tokens", "last.live"))
 
@@ -103,15 +99,15 @@ class TokenTotals:
         first = W.partitionBy("doc_id", "tokenizer").orderBy("live", F.desc("tokens"), "source", "lang")
         named = (rows.where("doc_id is not null").withColumn("n", F.row_number().over(first)).where("n = 1").drop("n"))
         named.unionByName(rows.where("doc_id is null and live")).write.mode("overwrite").parquet(
-            f"{self.path}/entries/{batch}")
-        new = self._read("entries", [batch], ENTRY)
+            f"{self.path}/entries/batch={batch}")
+        new = self._read("entries", [batch], ENTRY).drop("batch")
         old = self.known(before=batch).where("live and doc_id is not null").join(
             new.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi") if done else new.limit(0)
         signed = new.where("live").withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         (signed.groupBy(*KEYS).agg(F.sum("sign").cast("long").alias("documents"),
                                    F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
          .where("documents != 0 or tokens != 0").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/deltas/{batch}"))
+            f"{self.path}/deltas/batch={batch}"))
         return True
 
     def totals(self) -> DataFrame:
@@ -121,10 +117,15 @@ class TokenTotals:
                 .where("documents != 0 or tokens != 0"))
 
 
-def corpus_token_totals(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a first load of all documents."""
+def commit_documents(store: TokenTotals, batch: str, docs: DataFrame, tokenizers: str | None = None) -> bool:
+    """Count the tokens of ``docs`` and commit them as one batch; rows whose ``deleted`` is true leave the totals."""
     name = RANK_FILE.split(".")[0]
     ranks = read_ranks(os.path.join(tokenizer_folder(tokenizers), RANK_FILE))
+    return store.commit(batch, count_tokens(docs, ranks, name))
+
+
+def corpus_token_totals(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a first load of all documents."""
     store = TokenTotals(spark, scratch_location(spark, "token_totals"))
-    store.commit("first_load", count_tokens(documents(spark, tables), ranks, name))
+    commit_documents(store, "first_load", documents(spark, tables), tokenizers)
     return store.totals()

@@ -49,6 +49,19 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"}
 
 
+def test_close_calls_are_rejected_at_any_length(spark):
+    # Made-up languages of 300 words each, and texts that mix them word by word.
+    dice = random.Random(8)
+    words = {k: ["".join(dice.choices(k, k=7)) for _ in range(300)] for k in ("abcdefgh", "mnopqrst")}
+    rows = [(k, " ".join(dice.choices(v, k=40))) for k, v in words.items() for _ in range(60)]
+    known = language.learn(spark.createDataFrame(rows, "lang string, text string"))
+    one, other = words.values()
+    texts = [text for n in (40, 400, 20_000) for text in (
+        " ".join(dice.choices(one, k=n)), " ".join(w for pair in zip(dice.choices(one, k=n), dice.choices(other, k=n)) for w in pair))]
+    told = language.identify(spark.createDataFrame([(t,) for t in texts], "text string"), known, min_lead=0.1).collect()
+    assert [r.rejected for r in told] == [False, True] * 3
+
+
 def test_licenses(spark, tmp_path):
     assert len(signature_rules()) > 200
     lines = ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: GPL-3.0-or-later",
@@ -121,6 +134,14 @@ def test_benchmark_leaks(spark, docs, empty):
     assert find_benchmark_passages(empty, tests).count() == 0 and find_benchmark_passages(docs, tests.limit(0)).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    rows = spark.createDataFrame([(1, "the answer is forty two of course"), (2, "two forty"), (3, "forty, two"), (4, "yes"),
+                                  (5, "eyes")], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "Forty two"), (2, "yes"), (3, "what is the answer")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.score, r.first_word, r.last_word) for r in find_benchmark_passages(rows, tests).collect()}
+    assert found == {(1, 1): (1, 3, 4), (3, 1): (1, 0, 1), (4, 2): (1, 0, 0)}
+
+
 def test_edited_benchmark_copies_in_many_documents(spark):
     item = [f"w{n}" for n in range(20)]
     edited = ["other" if n in (3, 7, 11, 15) else w for n, w in enumerate(item)]
