opinion_changes: parse every message once, after copies are removed

Symptom: opinion_changes spent 3113 CPU seconds per GB of messages, nearly all in the stage that only removes repeated messages.
Evidence: The filter on product, author, day and prediction depends on the message value alone, so Spark moved it to the scan, where every copy was parsed, cleaned and scored again for each condition.
Fix: Mentions that don't count are now left out of the count per author instead of being filtered, so the filter at the scan holds only topic and missing values.
Effect: at 1 GB of input CPU 2136 -> 506 s, shuffle 0.24 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 173 -> 28 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 10864 -> 1463 s, shuffle 1.49 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 393 -> 57 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2126 -> 542 s, shuffle 0.24 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 168 -> 30 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -104,10 +104,12 @@ def opinion_changes(spark: SparkSession, base: str) -> DataFrame:
     scored = score_forum_records(sent, fixed_model(spark, base), ["sent"]).select(
         normalized_product("product").alias("product"), "author", "prediction",
         F.struct(parse_day("created").alias("day"), "sent").alias("at"))
-    told = scored.where(F.col("product").isNotNull() & (F.col("author") != "N/A") & F.col("at.day").isNotNull()
-                        & (F.col("prediction") != "Irrelevant"))
-    authors = told.groupBy("product", "author").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "prediction")).alias("first"),
+    told = (F.col("product").isNotNull() & (F.col("author") != "N/A") & F.col("at.day").isNotNull()
+            & (F.col("prediction") != "Irrelevant"))
+    # Other mentions lose their author and are not counted. A filter on them would be moved to
+    # the scan, as all of this comes from the value, and parse every copy again for each condition.
+    authors = scored.withColumn("author", F.when(told, F.col("author"))).groupBy("product", "author").agg(
+        F.count("author").alias("n"), F.min(F.struct("at", "prediction")).alias("first"),
         F.max(F.struct("at", "prediction")).alias("latest")).where("n > 1")
     counts = authors.groupBy("product", F.col("first.prediction").alias("first_prediction"),
                              F.col("latest.prediction").alias("latest_prediction")).agg(F.count(F.lit(1)).alias("authors"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +18,7 @@ from brandpulse.operators.scoring import LinearModel, argmax
 from brandpulse.models import training as models
 from brandpulse.plans import products, topics, training
 from brandpulse.sources.sinks import latest_folder
+from brandpulse.sources.topics import KAFKA_SCHEMA
 
 
 def short_of_best(counted, shares, rates) -> float:
@@ -138,3 +141,22 @@ def test_model_switch_counts_and_decision(spark, sf001):
     used = training.weights_in_use(spark, sf001).count()
     fixed = training.read_table(spark, sf001, "sentiment_weights").count()
     assert used == (weights.count() if accuracy["new"] > accuracy["fixed"] else fixed)
+
+
+def test_opinion_changes_leaves_out_unusable_mentions(spark, tmp_path):
+    """Made-up messages: repeated ones, some without an author, product, valid day or opinion, and one author with two opinions."""
+    weights = [(i, name, None, 0.5 * (name == "Neutral")) for i, name in enumerate(["Negative", "Positive", "Neutral", "Irrelevant"])]
+    weights += [(0, "Negative", "awful", 2.0), (1, "Positive", "great", 2.0), (3, "Irrelevant", "unrelated", 2.0)]
+    spark.createDataFrame(weights, "class_index int, class_name string, term string, weight double").write.parquet(
+        f"{tmp_path}/sentiment_weights.parquet")
+    said = [("Nimbus", "awful", "ann", "2024-01-02"), (" nimbus ", "great", "ann", "2024-01-01"), ("nimbus", "unrelated", "ann", "2024-01-03"),
+            ("nimbus", "great", "ann", "2024-02-30"), ("nimbus", "awful", "bob", "2024-01-01"), ("nimbus", "unrelated", "bob", "2024-01-02"),
+            *((product, text, author, "2024-01-01") for text in ("awful", "great")
+              for product, author in (("nimbus", None), ("nimbus", "N/A"), (None, "cat"), (" ", "cat"))),
+            ("orion", None, "", "2024-01-01"), ("orion", "great", "", "2024-01-01")]
+    values = [json.dumps(dict(zip(("product", "text", "author", "created"), row))).encode() for row in said] + [None, None, b"{"]
+    # All are sent twice, the second time in reverse order.
+    rows = [(None, v, "reddits", 0, i, datetime(2024, 1, 1), 0) for i, v in enumerate(values + values[::-1])]
+    spark.createDataFrame(rows, KAFKA_SCHEMA).write.parquet(f"{tmp_path}/topic_records.parquet")
+    found = {tuple(r) for r in products.opinion_changes(spark, str(tmp_path)).collect()}
+    assert found == {("nimbus", "Positive", "Negative", 1, 1.0), ("orion", "Neutral", "Positive", 1, 1.0)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from brandpulse.plans import forum, topics, tweets
+from brandpulse.plans import forum, products, topics, tweets
 
 
 def _plan(df) -> str:
@@ -33,3 +33,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = topics.decode_forum_messages(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,reddits)]" in plan
     assert "timestampType" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_opinion_changes_parses_no_message_in_a_filter(spark, sf001):
+    plan = products.opinion_changes(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter " in line]
+    assert "from_json" in plan and filters and not any("from_json" in line for line in filters)
