op6_licenses: find the keywords of a text in one pass

Symptom: op6_licenses spent 615 CPU seconds per GB of documents, all in its single scan stage.
Evidence: A text with any keyword was searched again for the keyword of each of the 304 rules, and every rule that passed ran its pattern three times, matching or not. The keyword "mit" alone lets many German texts through.
Fix: One pass lists the keywords that a text holds. Rules are looked up by keyword, and places are worked out only for rules whose pattern matches.
Effect: at 0.6 GB of input CPU 1187 -> 577 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 95 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10233 -> 3901 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 238 -> 90 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 340 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,8 @@
 
 A text is reduced to its words in lower case, one space apart, so a rule need not
 care for punctuation or line breaks. Every rule has a keyword; its pattern runs
-only on texts that hold the keyword, and most texts hold none. Detections are then
+only on texts that hold the keyword, and most texts hold none. One pass over a text
+finds the keywords it holds. Detections are then
 resolved by their place: one that lies inside another of the same or a stronger
 priority is dropped, so "apache license version 2.0" does not also count as
 "apache license".
@@ -11,6 +12,7 @@ priority is dropped, so "apache license version 2.0" does not also count as
 from __future__ import annotations
 
 import json
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,6 +180,21 @@ def _resolved(places: Column) -> Column:
     return F.aggregate(F.array_sort(places), start, step, lambda state: state["out"])
 
 
+def rules_by_stem(rules: list[dict]) -> dict[str, dict]:
+    """``rules`` by the shortest keyword that theirs begins with, and a pattern that finds a match of any of them.
+
+    No stem begins with another, so a word of a text begins at most one.
+    """
+    groups, stem = {}, None
+    for rule in sorted(rules, key=lambda r: r["keyword"]):
+        keyword = rule["keyword"][1:]
+        if stem is None or not keyword.startswith(stem):
+            stem = keyword
+            groups[stem] = []
+        groups[stem].append(rule)
+    return {stem: {"pattern": "|".join(r["pattern"] for r in same), "rules": same} for stem, same in groups.items()}
+
+
 def scan_licenses(docs: DataFrame, rules: list[dict] | None = None) -> DataFrame:
     """``docs`` with ``words`` (the plain text scanned) and ``detections``.
 
@@ -185,16 +202,19 @@ def scan_licenses(docs: DataFrame, rules: list[dict] | None = None) -> DataFrame
     and ``label``; they come by place. A null text has none. Columns of these
     names in the input are replaced, all others stay.
     """
-    rules = signature_rules() if rules is None else rules
-    table = F.from_json(F.lit(json.dumps(rules)),
-                        "array<struct<priority:int,label:string,keyword:string,pattern:string>>")
-    keywords = sorted({r["keyword"][1:] for r in rules})
-    any_keyword = F.col("words").rlike(f" (?:{'|'.join(keywords)})")
-    gated = F.filter(table, lambda r: F.contains(F.col("words"), r["keyword"]))
-    found = _resolved(F.flatten(F.transform(gated, lambda r: _places(F.col("words"), r))))
-    none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")
+    groups = rules_by_stem(signature_rules() if rules is None else rules)
+    rule = "struct<priority:int,label:string,keyword:string,pattern:string>"
+    table = F.from_json(F.lit(json.dumps(groups)), f"map<string,struct<pattern:string,rules:array<{rule}>>>")
+    words = F.col("words")
+    # Alternatives by their first letter: few are tried at each word.
+    stems = "|".join(f"{letter}(?:{'|'.join(stem[1:] for stem in same)})"
+                     for letter, same in groupby(groups, key=lambda stem: stem[:1]))
+    held = F.array_distinct(F.regexp_extract_all(words, F.lit(f" (?=({stems}))"), F.lit(1)))
+    likely = F.filter(F.transform(held, lambda stem: table[stem]), lambda group: F.rlike(words, group["pattern"]))
+    matching = F.filter(F.flatten(F.transform(likely, lambda group: group["rules"])),
+                        lambda r: F.contains(words, r["keyword"]) & F.rlike(words, r["pattern"]))
     return (docs.withColumn("words", plain_words(F.col("text")))
-            .withColumn("detections", F.when(any_keyword, found).otherwise(none)))
+            .withColumn("detections", _resolved(F.flatten(F.transform(matching, lambda r: _places(words, r))))))
 
 
 def _joined(labels: Column) -> Column:

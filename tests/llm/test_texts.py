@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brandpulse.llm import language, toxicity
 from brandpulse.llm.decontamination import find_benchmark_passages
 from brandpulse.llm.digests import compare_with_next, difference, digest, likeness
-from brandpulse.llm.licenses import document_licenses, scan_licenses, signature_rules
+from brandpulse.llm.licenses import document_licenses, rules_by_stem, scan_licenses, signature_rules
 from corpus_pipeline import without_benchmarks
 
 
@@ -77,6 +77,20 @@ def test_licenses(spark, tmp_path):
     assert got[4] == (2, 0, None, None, "") and got[5] == got[6] == (0, 0, None, None, "")
 
 
+def test_license_keywords_that_overlap(spark):
+    rules = signature_rules()
+    groups = rules_by_stem(rules)
+    assert sorted(map(str, rules)) == sorted(str(r) for group in groups.values() for r in group["rules"])
+    assert not any(a != b and b.startswith(a) for a in groups for b in groups)
+    # Made-up rules whose keywords begin with each other or share a word; the last one lacks its keyword.
+    rules = [{"priority": 1, "label": word, "keyword": f" {word}", "pattern": f"(?<= ){word}(?= )"} for word in ("one", "one two", "two three")]
+    rules.append({"priority": 1, "label": "four", "keyword": " five", "pattern": "(?<= )four(?= )"})
+    texts = ["one two three four", "ones", "one", "One, one", "two three", "", None, "one", "none two"]
+    found = scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), rules).collect()
+    assert [[d.label for d in r.detections] for r in found] == [
+        ["one two", "two three"], [], ["one"], ["one", "one"], ["two three"], [], [], ["one"], []]
+
+
 def test_copies_leave_room_in_a_dictionary(spark):
     # 30 groups of copies, each larger than a sample: whichever comes first, all 30 texts are learned.
     rows = spark.range(30 * (language.SAMPLE_TEXTS + 1)).selectExpr(
